@@ -1,8 +1,10 @@
 """Predicting a name's gender from its spelling with Spark ML.
 
-Names become bags of spelling features (lower-cased letters, boundary-marked
-bigrams, prefixes and suffixes up to three letters), hashed into a sparse
-vector and fed to a weighted logistic regression.  Training rows are first
+A name's endings carry its gender far better than the rest of it, and
+features of the whole spelling let the model memorise frequent names
+instead of learning endings that carry over to unseen names.  So a name
+becomes its lower-cased suffixes of one to three letters, hashed into a
+sparse vector for a weighted logistic regression.  Training rows are first
 collapsed to one row per (name, gender) weighted by its row count, so the
 model sees the data's distribution at a fraction of its size.
 """
@@ -16,19 +18,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURE_BITS = 18
+FEATURE_BITS = 16
+SUFFIX_LENGTHS = (1, 2, 3)
 
 
 def spelling_features(name: Column) -> Column:
-    """Array of spelling features of a name."""
+    """Array of suffix features of a name (``s1:a``, ``s2:ka``, ``s3:aka``)."""
     s = F.lower(F.trim(name))
-    padded = F.concat(F.lit("^"), s, F.lit("$"))
-    n = F.length(padded)
-    bigrams = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                          lambda i: F.concat(F.lit("b:"), F.substring(padded, i, 2)))
-    affixes = [F.concat(F.lit(f"s{k}:"), F.substring(s, -k, k)) for k in (1, 2, 3)] + \
-              [F.concat(F.lit(f"p{k}:"), F.substring(s, 1, k)) for k in (1, 2, 3)]
-    return F.concat(bigrams, F.array(*affixes))
+    return F.array(*[F.concat(F.lit(f"s{k}:"), F.substring(s, -k, k)) for k in SUFFIX_LENGTHS])
 
 
 def labelled_names(rows: DataFrame) -> DataFrame:
@@ -38,7 +35,7 @@ def labelled_names(rows: DataFrame) -> DataFrame:
             .select("name", (F.col("gender") == "F").cast("double").alias("label"), "weight"))
 
 
-def train(labelled: DataFrame, reg: float = 0.001, iterations: int = 60) -> PipelineModel:
+def train(labelled: DataFrame, reg: float = 0.01, iterations: int = 30) -> PipelineModel:
     data = labelled.withColumn("tokens", spelling_features(F.col("name")))
     pipe = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << FEATURE_BITS),

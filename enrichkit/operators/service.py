@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import atexit
 import sys
+import types
 from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1
 
-_CLIENTS: dict[Any, Any] = {}
+_CACHE_MODULE = "_enrichkit_worker_clients"
 
 
 class LookupClient(Protocol):
@@ -37,25 +38,39 @@ class LookupClient(Protocol):
     def close(self) -> None: ...
 
 
-def _close_all() -> None:
-    for client in _CLIENTS.values():
+def _worker_clients() -> dict:
+    """Clients of this Python worker process.
+
+    Held in a module registered in ``sys.modules`` so that they outlive a
+    task: a reused worker finds the client an earlier task created, even
+    though each task unpickles its own copy of this package's functions.
+    """
+    mod = sys.modules.get(_CACHE_MODULE)
+    if mod is None:
+        mod = types.ModuleType(_CACHE_MODULE)
+        mod.clients = {}
+        sys.modules[_CACHE_MODULE] = mod
+        atexit.register(_close_all, mod.clients)
+    return mod.clients
+
+
+def _close_all(clients: dict) -> None:
+    for client in clients.values():
         try:
             client.close()
         except Exception:
             pass
-    _CLIENTS.clear()
-
-
-atexit.register(_close_all)
+    clients.clear()
 
 
 def shared_client(factory: Callable[[], Any]) -> Any:
     """The worker's client for ``factory``, created on first use."""
-    key = getattr(factory, "cache_key", None) or id(factory)
-    client = _CLIENTS.get(key)
+    clients = _worker_clients()
+    key = getattr(factory, "cache_key", None) or repr(factory)
+    client = clients.get(key)
     if client is None:
         client = factory()
-        _CLIENTS[key] = client
+        clients[key] = client
     return client
 
 

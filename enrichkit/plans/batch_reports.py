@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import batching, cells as C, joins
 from ..sources import tables
+from .shared_sql import BATCHES_CTES, LOOKUP_ROWS_CTES, with_ctes
 
 
 def _batched(spark: SparkSession, tables_dir: str, size: int) -> DataFrame:
@@ -58,3 +59,47 @@ def lossy_mode_row_diff(spark: SparkSession, tables_dir: str,
                  F.sum(F.col("rows") * F.col("last_number")).alias("sum_last_repeated"),
                  F.count("*").alias("rows_last_once"),
                  F.sum("last_number").alias("sum_last_once")))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+STATE_BATCHES_SQL = with_ctes(BATCHES_CTES) + """
+SELECT state, batch_id, count(*) AS rows, sum(number) AS sum_number FROM batched GROUP BY state, batch_id
+"""
+
+STATE_BATCHES_NESTED_SQL = with_ctes(BATCHES_CTES) + """
+SELECT state, batch_id,
+       list({'gender': gender, 'year': year, 'name': name, 'number': number} ORDER BY pos) AS items
+FROM batched GROUP BY state, batch_id
+"""
+
+BATCH_LAST_ROWS_SQL = with_ctes(BATCHES_CTES) + """
+SELECT state, batch_id, gender, year, name, number, n AS rows FROM last_rows
+"""
+
+REPEATED_KEYS_IN_BATCHES_SQL = with_ctes(BATCHES_CTES) + """
+SELECT state, batch_id, name, year, count(*) AS rows, count(DISTINCT gender) AS genders
+FROM batched WHERE name IS NOT NULL AND year IS NOT NULL
+GROUP BY state, batch_id, name, year HAVING count(*) >= 2
+"""
+
+LOSSY_MODE_ROW_DIFF_SQL = with_ctes(LOOKUP_ROWS_CTES, BATCHES_CTES) + """
+, groups AS (
+  SELECT b.state, b.batch_id, b.name, b.year, count(*) AS rows, sum(b.number) AS sum_number,
+         max(l.number) AS last_number
+  FROM batched b JOIN last_rows l
+    ON b.state = l.state AND b.batch_id = l.batch_id AND b.name = l.name AND b.year = l.year
+  WHERE EXISTS (SELECT 1 FROM row_key_lookup k WHERE k.name = b.name AND k.year = b.year)
+  GROUP BY b.state, b.batch_id, b.name, b.year)
+SELECT state, CAST(sum(rows) AS BIGINT) AS rows_each, CAST(sum(sum_number) AS BIGINT) AS sum_each,
+       CAST(sum(rows * last_number) AS BIGINT) AS sum_last_repeated, count(*) AS rows_last_once,
+       CAST(sum(last_number) AS BIGINT) AS sum_last_once
+FROM groups GROUP BY state
+"""
+
+SERVICE_BATCH_CALLS_SQL = with_ctes(LOOKUP_ROWS_CTES, BATCHES_CTES) + """
+SELECT b.state, b.batch_id, count(*) AS keys, count(k.ref) AS hits
+FROM batched b LEFT JOIN row_key_lookup k ON b.name = k.name AND b.year = k.year
+WHERE b.name IS NOT NULL AND b.year BETWEEN -2147483648 AND 2147483647
+GROUP BY b.state, b.batch_id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import codec, keys
 from ..operators import cells as C, entities as E
 from ..sources import tables
+from .shared_sql import ENTITY_NUMBERS_CTES, LOAD_WINNERS_CTES, LOOKUP_ROWS_CTES, with_ctes
 
 
 def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,3 +146,99 @@ def store_consistency_cells_entities(spark: SparkSession, tables_dir: str) -> Da
     ents = (E.valid_entities(tables.name_entities(spark, tables_dir))
             .select("key", F.col("row_number").alias("entity_ref"), F.lit(1).alias("_r")))
     return _compare(cells, ents, "cells_ref", "entity_ref", "cells_only", "entities_only")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+CELLS_LATEST_VALUES_SQL = """
+SELECT hex(row_key) AS row_key_hex, family, qualifier, max(ts) AS ts,
+       hex(arg_max(value, ts)) AS value_hex, count(DISTINCT ts) AS versions
+FROM name_cells GROUP BY row_key, family, qualifier
+"""
+
+CELLS_DECODED_SQL = with_ctes(LOOKUP_ROWS_CTES) + """
+SELECT hex(row_key) AS row_key_hex, name, year, ref, key_agrees FROM lookup
+"""
+
+CELLS_DECODE_ERRORS_SQL = """
+WITH all_keys AS (
+  SELECT row_key,
+         arg_max(value, ts) FILTER (WHERE family = 'cf1' AND qualifier = 'name') AS n,
+         arg_max(value, ts) FILTER (WHERE family = 'cf1' AND qualifier = 'year') AS y,
+         arg_max(value, ts) FILTER (WHERE family = 'cf1' AND qualifier = 'refnumber') AS r
+  FROM name_cells GROUP BY row_key),
+reasons AS (
+  SELECT hex(row_key) AS row_key_hex,
+         CASE WHEN n IS NULL OR octet_length(n) = 0 THEN 'name_missing'
+              WHEN y IS NULL OR octet_length(y) = 0 THEN 'year_missing'
+              WHEN octet_length(y) < 4 THEN 'year_short'
+              WHEN r IS NULL OR octet_length(r) = 0 THEN 'ref_missing'
+              WHEN octet_length(r) < 8 THEN 'ref_short' END AS reason
+  FROM all_keys)
+SELECT row_key_hex, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+CELLS_PROFILE_BY_QUALIFIER_SQL = """
+WITH d AS (SELECT family, qualifier, row_key, ts, min(octet_length(value)) AS len
+           FROM name_cells GROUP BY family, qualifier, row_key, ts)
+SELECT family, qualifier, count(*) AS cells, count(DISTINCT row_key) AS row_keys,
+       CAST(sum(CASE WHEN len = 0 THEN 1 ELSE 0 END) AS BIGINT) AS empty,
+       CAST(min(len) AS INTEGER) AS min_len, CAST(max(len) AS INTEGER) AS max_len
+FROM d GROUP BY family, qualifier
+"""
+
+ROW_KEY_MISMATCH_CELLS_SQL = with_ctes(LOOKUP_ROWS_CTES) + """
+SELECT hex(row_key) AS row_key_hex, name, year, ref FROM lookup WHERE NOT key_agrees
+"""
+
+STALE_CELL_VERSIONS_SQL = """
+WITH refs AS (
+  SELECT DISTINCT row_key, ts,
+         CAST(CASE WHEN r >= 9223372036854775808 THEN CAST(r AS HUGEINT) - 18446744073709551616
+                   ELSE r END AS BIGINT) AS ref
+  FROM (SELECT row_key, ts, CAST('0x' || substr(hex(value), 1, 16) AS UBIGINT) AS r
+        FROM name_cells
+        WHERE family = 'cf1' AND qualifier = 'refnumber' AND octet_length(value) >= 8))
+SELECT hex(row_key) AS row_key_hex, count(DISTINCT ts) AS versions,
+       arg_max(ref, ts) AS newest_ref, arg_min(ref, ts) AS oldest_ref
+FROM refs GROUP BY row_key HAVING count(DISTINCT ts) >= 2
+"""
+
+UNUSED_LOOKUP_KEYS_SQL = with_ctes(LOOKUP_ROWS_CTES) + """
+SELECT hex(l.row_key) AS row_key_hex, l.name, l.year, l.ref FROM lookup l
+WHERE l.key_agrees AND NOT EXISTS (
+  SELECT 1 FROM name_counts s WHERE s.name = l.name AND s.year = l.year)
+"""
+
+NAMES_TO_CELLS_SQL = with_ctes(LOAD_WINNERS_CTES) + """
+, keys AS (SELECT * FROM load_winners
+           WHERE row_number IS NOT NULL AND year BETWEEN -2147483648 AND 2147483647)
+SELECT hex(encode(key)) AS row_key_hex, 'cf1' AS family, 'name' AS qualifier,
+       hex(encode(name)) AS value_hex FROM keys
+UNION ALL
+SELECT hex(encode(key)), 'cf1', 'year', lpad(hex(year & 4294967295), 8, '0') FROM keys
+UNION ALL
+SELECT hex(encode(key)), 'cf1', 'refnumber', lpad(hex(row_number), 16, '0') FROM keys
+"""
+
+LOAD_FILE_VS_CELLS_DIFF_SQL = with_ctes(LOOKUP_ROWS_CTES, LOAD_WINNERS_CTES) + """
+, load_side AS (SELECT key, row_number AS load_ref FROM load_winners WHERE row_number IS NOT NULL),
+cells_side AS (SELECT name || '|' || CAST(year AS VARCHAR) AS key, ref AS cells_ref
+               FROM lookup WHERE key_agrees)
+SELECT coalesce(l.key, c.key) AS key, l.load_ref, c.cells_ref,
+       CASE WHEN c.key IS NULL THEN 'load_only' WHEN l.key IS NULL THEN 'cells_only'
+            ELSE 'differ' END AS status
+FROM load_side l FULL OUTER JOIN cells_side c ON l.key = c.key
+WHERE l.load_ref IS DISTINCT FROM c.cells_ref
+"""
+
+STORE_CONSISTENCY_CELLS_ENTITIES_SQL = with_ctes(LOOKUP_ROWS_CTES, ENTITY_NUMBERS_CTES) + """
+, cells_side AS (SELECT name || '|' || CAST(year AS VARCHAR) AS key, ref AS cells_ref
+                 FROM lookup WHERE key_agrees),
+ent_side AS (SELECT key, row_number AS entity_ref FROM entity_numbers WHERE row_number IS NOT NULL)
+SELECT coalesce(c.key, e.key) AS key, c.cells_ref, e.entity_ref,
+       CASE WHEN e.key IS NULL THEN 'cells_only' WHEN c.key IS NULL THEN 'entities_only'
+            ELSE 'differ' END AS status
+FROM cells_side c FULL OUTER JOIN ent_side e ON c.key = e.key
+WHERE c.cells_ref IS DISTINCT FROM e.entity_ref
+"""

@@ -26,6 +26,7 @@ from ..operators.quality import year_out_of_range
 from ..sources import tables
 from ..sources.tables import ENRICHED_FIELDS, SOURCE_FIELDS
 from .common import output_folder, publish_enriched
+from .shared_sql import BATCHES_CTES, ENTITY_NUMBERS_CTES, LOOKUP_ROWS_CTES, with_ctes
 
 log = logging.getLogger(__name__)
 
@@ -190,3 +191,68 @@ def export_enriched_by_state(spark: SparkSession, tables_dir: str,
     return (back.groupBy("state")
             .agg(F.count("*").alias("rows"),
                  F.sum(F.col("refNumber").cast("decimal(38,0)")).cast("decimal(38,0)").alias("sum_ref")))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_ENRICHED = "s.state, s.gender, s.year, s.name, s.number"
+
+ENRICH_JOIN_CELLS_SQL = with_ctes(LOOKUP_ROWS_CTES) + f"""
+SELECT {_ENRICHED}, l.ref AS refNumber
+FROM name_counts s JOIN lookup l ON s.name = l.name AND s.year = l.year
+"""
+
+ENRICH_JOIN_CELLS_ESCAPED_SQL = with_ctes(LOOKUP_ROWS_CTES, r"""
+escaped AS (
+  SELECT array_to_string(list_transform(range(0, octet_length(name_b)), lambda i:
+           CASE WHEN substr(hex(name_b), 2 * i + 1, 2) BETWEEN '20' AND '7E'
+                     AND substr(hex(name_b), 2 * i + 1, 2) <> '5C'
+                THEN chr(CAST('0x' || substr(hex(name_b), 2 * i + 1, 2) AS INTEGER))
+                ELSE '\x' || substr(hex(name_b), 2 * i + 1, 2) END), '') AS name,
+         year, ref
+  FROM lookup)
+""") + f"""
+SELECT {_ENRICHED}, l.ref AS refNumber
+FROM name_counts s JOIN escaped l ON s.name = l.name AND s.year = l.year
+"""
+
+ENRICH_KEEP_ALL_SQL = with_ctes(LOOKUP_ROWS_CTES) + f"""
+SELECT {_ENRICHED}, k.ref AS refNumber
+FROM name_counts s JOIN row_key_lookup k ON s.name = k.name AND s.year = k.year
+"""
+
+ENRICH_BATCH_CELLS_SQL = with_ctes(LOOKUP_ROWS_CTES, BATCHES_CTES) + """
+SELECT state, gender, year, name, number, refNumber FROM (
+  SELECT l.state, l.gender, l.year, l.name, l.number, k.ref AS refNumber, unnest(range(l.n)) AS copy
+  FROM last_rows l JOIN row_key_lookup k ON l.name = k.name AND l.year = k.year)
+"""
+
+ENRICH_ENTITIES_SQL = with_ctes(BATCHES_CTES, ENTITY_NUMBERS_CTES) + """
+SELECT l.state, l.gender, l.year, l.name, l.number, e.row_number AS refNumber
+FROM last_rows l JOIN entity_numbers e ON e.key = l.name || '|' || CAST(l.year AS VARCHAR)
+WHERE e.row_number IS NOT NULL
+"""
+
+ENRICH_ENTITIES_KEEP_ALL_SQL = with_ctes(ENTITY_NUMBERS_CTES) + f"""
+SELECT {_ENRICHED}, e.row_number AS refNumber
+FROM name_counts s JOIN entity_numbers e ON e.key = s.name || '|' || CAST(s.year AS VARCHAR)
+WHERE e.row_number IS NOT NULL
+"""
+
+ENRICH_SERVICE_SQL = with_ctes(LOOKUP_ROWS_CTES) + f"""
+SELECT {_ENRICHED}, k.ref AS refNumber
+FROM name_counts s JOIN row_key_lookup k ON s.name = k.name AND s.year = k.year
+WHERE s.year BETWEEN -2147483648 AND 2147483647
+"""
+
+ENRICH_WITH_COUNTERS_SQL = with_ctes(LOOKUP_ROWS_CTES) + """
+SELECT (SELECT count(*) FROM name_counts) AS rows_in,
+       (SELECT count(*) FROM name_counts s JOIN row_key_lookup k
+          ON s.name = k.name AND s.year = k.year) AS rows_out
+"""
+
+EXPORT_ENRICHED_BY_STATE_SQL = with_ctes(LOOKUP_ROWS_CTES) + """
+SELECT s.state, count(*) AS rows, CAST(sum(k.ref) AS DECIMAL(38, 0)) AS sum_ref
+FROM name_counts s JOIN row_key_lookup k ON s.name = k.name AND s.year = k.year
+GROUP BY s.state
+"""

@@ -11,6 +11,8 @@ from ..functions import keys
 from ..operators import cells as C, entities as E, quality
 from ..sources import tables, workspace
 from .common import output_folder
+from .shared_sql import (ENTITY_NUMBERS_CTES, FLAT_ENTITIES_CTES, LOAD_WINNERS_CTES,
+                         LOOKUP_ROWS_CTES, with_ctes)
 
 FLAT_STORE_COLUMNS = ["kind", "key", "name", "year", "row_number", "n_properties"]
 
@@ -180,3 +182,86 @@ def entity_load_replay(spark: SparkSession, tables_dir: str, output_dir: str | N
     for r in report[1:]:
         out = out.unionByName(r)
     return out
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+ENTITIES_FROM_NAMES_SQL = """
+SELECT 'DistinctNames' AS kind, name || '|' || CAST(year AS VARCHAR) AS key, name, year,
+       row_number, ['rowNumber'] AS unindexed
+FROM ref_names
+"""
+
+ENTITY_VALID_NUMBERS_SQL = with_ctes(ENTITY_NUMBERS_CTES) + """
+SELECT key, row_number FROM entity_numbers WHERE row_number IS NOT NULL
+"""
+
+ENTITY_EXPORT_FLAT_SQL = with_ctes(FLAT_ENTITIES_CTES) + """
+SELECT kind, key, name, year, row_number, row_number_state, n_properties, n_unindexed
+FROM flat_entities
+"""
+
+ENTITY_TOP_K_SQL = with_ctes(FLAT_ENTITIES_CTES) + """
+SELECT CAST(row_number() OVER (ORDER BY name, year DESC, key) AS INTEGER) AS rank,
+       key, name, year, row_number
+FROM flat_entities
+WHERE kind = 'DistinctNames' AND name IS NOT NULL AND year IS NOT NULL
+  AND NOT list_contains(unindexed, 'name') AND NOT list_contains(unindexed, 'year')
+ORDER BY rank LIMIT 100
+"""
+
+LOAD_ENTITIES_SQL = with_ctes(FLAT_ENTITIES_CTES, LOAD_WINNERS_CTES) + """
+SELECT f.kind, f.key, f.name, f.year, f.row_number, f.n_properties, false AS loaded
+FROM flat_entities f
+WHERE NOT (f.kind = 'DistinctNames' AND f.key IN (SELECT key FROM load_winners))
+UNION ALL
+SELECT 'DistinctNames', key, name, year, row_number, 3, true FROM load_winners
+"""
+
+LOAD_ENTITIES_CHANGE_REPORT_SQL = with_ctes(FLAT_ENTITIES_CTES, LOAD_WINNERS_CTES) + """
+SELECT status, count(*) AS keys FROM (
+  SELECT CASE WHEN f.key IS NULL THEN 'added'
+              WHEN f.row_number IS NOT NULL AND f.row_number = w.row_number THEN 'same'
+              ELSE 'changed' END AS status
+  FROM load_winners w LEFT JOIN flat_entities f ON f.kind = 'DistinctNames' AND f.key = w.key)
+GROUP BY status
+"""
+
+CELLS_TO_ENTITIES_MIGRATION_SQL = with_ctes(LOOKUP_ROWS_CTES, FLAT_ENTITIES_CTES) + """
+, migrated AS (SELECT name || '|' || CAST(year AS VARCHAR) AS key, name, CAST(year AS BIGINT) AS year,
+                      ref FROM lookup WHERE key_agrees)
+SELECT f.kind, f.key, f.name, f.year, f.row_number, f.n_properties, false AS migrated
+FROM flat_entities f
+WHERE NOT (f.kind = 'DistinctNames' AND f.key IN (SELECT key FROM migrated))
+UNION ALL
+SELECT 'DistinctNames', key, name, year, ref, 3, true FROM migrated
+"""
+
+KEY_CONFLICTS_IN_LOAD_SQL = """
+SELECT name, year, count(DISTINCT row_number) AS numbers, count(DISTINCT src_file) AS files,
+       first(row_number ORDER BY src_file DESC, row_number DESC NULLS LAST) AS winner
+FROM ref_names GROUP BY name, year HAVING count(DISTINCT row_number) >= 2
+"""
+
+VALIDATE_REF_NAMES_SQL = """
+SELECT name, year, row_number, src_file, reason IS NULL AS valid, reason FROM (
+  SELECT *, CASE WHEN name IS NULL OR year IS NULL OR row_number IS NULL THEN 'null_field'
+                 WHEN trim(name) = '' THEN 'empty_name'
+                 WHEN year NOT BETWEEN -2147483648 AND 2147483647 THEN 'bad_year'
+                 WHEN row_number <= 0 THEN 'bad_number' END AS reason
+  FROM ref_names)
+"""
+
+ENTITY_LOAD_REPLAY_SQL = """
+WITH file_keys AS (SELECT DISTINCT src_file, name || '|' || CAST(year AS VARCHAR) AS key FROM ref_names),
+first_file AS (SELECT key, min(src_file) AS first FROM file_keys GROUP BY key),
+existing AS (SELECT key FROM name_entities WHERE kind = 'DistinctNames'),
+per_file AS (
+  SELECT fk.src_file, count(*) AS keys,
+         count(*) FILTER (WHERE fk.key IN (SELECT key FROM existing) OR ff.first < fk.src_file) AS replaced,
+         count(*) FILTER (WHERE ff.first = fk.src_file AND fk.key NOT IN (SELECT key FROM existing)) AS added
+  FROM file_keys fk JOIN first_file ff USING (key) GROUP BY fk.src_file)
+SELECT src_file, keys, replaced,
+       CAST((SELECT count(*) FROM name_entities) + sum(added) OVER (ORDER BY src_file) AS BIGINT) AS entities
+FROM per_file
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import cells as C, entities as E, joins, quality
 from ..sources import avro, tables
 from ..sources.tables import SOURCE_SCHEMA
+from .shared_sql import ENTITY_NUMBERS_CTES, LOOKUP_ROWS_CTES, with_ctes
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +130,81 @@ def escaped_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
                .groupBy("name", "year").agg(F.count("*").alias("rows")))
     lookup = C.scanned_lookup(tables.name_cells(spark, tables_dir)).select(*joins.KEY)
     return weights.join(lookup, joins.KEY, "left_semi").select("name", "year", "rows")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+READ_NAME_COUNTS_AVRO_SQL = "SELECT state, gender, year, name, number FROM name_counts"
+
+PROFILE_NAME_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count(*) AS rows, count(*) - count({c}) AS nulls,
+               count(DISTINCT {c}) AS distinct_values FROM name_counts"""
+    for c in ("state", "gender", "year", "name", "number", "src_file", "landed_at"))
+
+DIRTY_VALUE_REPORT_SQL = """
+SELECT 'state' AS "column", state AS value, count(*) AS rows FROM name_counts
+WHERE state IS NULL OR NOT regexp_full_match(state, '[A-Z]{2}') GROUP BY state
+UNION ALL
+SELECT 'gender', gender, count(*) FROM name_counts
+WHERE gender IS NULL OR gender NOT IN ('F', 'M') GROUP BY gender
+"""
+
+SOURCE_EXACT_DUPLICATES_SQL = """
+SELECT state, gender, year, name, number, src_file, landed_at, count(*) AS copies
+FROM name_counts GROUP BY ALL HAVING count(*) >= 2
+"""
+
+YEAR_OVERFLOW_ROWS_SQL = """
+SELECT state, gender, year, name, number FROM name_counts
+WHERE year IS NOT NULL AND year NOT BETWEEN -2147483648 AND 2147483647
+"""
+
+VALIDATE_NAME_COUNTS_SQL = """
+SELECT state, gender, year, name, number, reason IS NULL AS valid, reason FROM (
+  SELECT *, CASE WHEN state IS NULL OR gender IS NULL OR year IS NULL OR name IS NULL
+                      OR number IS NULL THEN 'null_field'
+                 WHEN trim(name) = '' THEN 'empty_name'
+                 WHEN year NOT BETWEEN -2147483648 AND 2147483647 THEN 'bad_year' END AS reason
+  FROM name_counts)
+"""
+
+TOP_SOURCE_KEYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, name, year) AS INTEGER) AS rank,
+       name, year, rows, states
+FROM (SELECT name, year, count(*) AS rows, count(DISTINCT state) AS states FROM name_counts
+      WHERE name IS NOT NULL AND year IS NOT NULL GROUP BY name, year)
+ORDER BY rank LIMIT 100
+"""
+
+UNMATCHED_SOURCE_KEYS_SQL = with_ctes(LOOKUP_ROWS_CTES) + """
+SELECT s.name, s.year, count(*) AS rows, sum(s.number) AS total_number
+FROM name_counts s
+WHERE s.name IS NOT NULL AND s.year IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM row_key_lookup k WHERE k.name = s.name AND k.year = s.year)
+GROUP BY s.name, s.year
+"""
+
+MATCH_RATE_BY_STATE_SQL = with_ctes(LOOKUP_ROWS_CTES, ENTITY_NUMBERS_CTES) + """
+SELECT state, count(*) AS rows, count(k.ref) AS matched_cells, count(e.row_number) AS matched_entities,
+       count(k.ref) / count(*) AS rate_cells
+FROM name_counts s
+LEFT JOIN row_key_lookup k ON s.name = k.name AND s.year = k.year
+LEFT JOIN (SELECT * FROM entity_numbers WHERE row_number IS NOT NULL) e
+       ON e.key = s.name || '|' || CAST(s.year AS VARCHAR)
+GROUP BY state
+"""
+
+ENRICHMENT_SUMMARY_BY_YEAR_SQL = with_ctes(LOOKUP_ROWS_CTES) + """
+SELECT s.year, count(*) AS rows, count(k.ref) AS matched, sum(s.number) AS sum_number,
+       sum(CASE WHEN k.ref IS NOT NULL THEN s.number END) AS matched_number
+FROM name_counts s LEFT JOIN row_key_lookup k ON s.name = k.name AND s.year = k.year
+WHERE s.year IS NOT NULL GROUP BY s.year
+"""
+
+ESCAPED_NAME_MISMATCH_SQL = with_ctes(LOOKUP_ROWS_CTES) + r"""
+SELECT s.name, s.year, count(*) AS rows FROM name_counts s
+WHERE s.name IS NOT NULL AND s.year IS NOT NULL
+  AND regexp_matches(s.name, '[^\x20-\x7E]|\\')
+  AND EXISTS (SELECT 1 FROM lookup l WHERE l.name = s.name AND l.year = s.year)
+GROUP BY s.name, s.year
+"""

@@ -14,19 +14,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DataType, DoubleType,
+                               IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
-SOURCE_SCHEMA = StructType.fromDDL(
+_TYPES: dict[str, DataType] = {
+    "string": StringType(), "bigint": LongType(), "int": IntegerType(), "binary": BinaryType(),
+    "timestamp": TimestampType(), "boolean": BooleanType(), "double": DoubleType(),
+    "array<string>": ArrayType(StringType()),
+}
+
+
+def extend(base: StructType, ddl: str) -> StructType:
+    """A new schema: ``base`` followed by the fields of ``ddl`` (``base`` unchanged)."""
+    return StructType(list(base.fields) + list(schema(ddl).fields))
+
+
+def schema(ddl: str) -> StructType:
+    """A flat schema from ``"name type, ..."`` text, without needing a session."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name]))
+    return StructType(fields)
+
+
+SOURCE_SCHEMA = schema(
     "state string, gender string, year bigint, name string, number bigint")
-LANDED_SCHEMA = StructType.fromDDL(
+LANDED_SCHEMA = schema(
     "state string, gender string, year bigint, name string, number bigint, "
     "src_file string, landed_at timestamp")
-LOAD_SCHEMA = StructType.fromDDL("name string, year bigint, row_number bigint, src_file string")
-CELL_SCHEMA = StructType.fromDDL(
+LOAD_SCHEMA = schema("name string, year bigint, row_number bigint, src_file string")
+CELL_SCHEMA = schema(
     "row_key binary, family string, qualifier string, ts bigint, value binary")
-ENTITY_SCHEMA = StructType.fromDDL(
+ENTITY_SCHEMA = schema(
     "kind string, key string, properties string, unindexed array<string>")
-ENRICHED_SCHEMA = StructType.fromDDL(
+ENRICHED_SCHEMA = schema(
     "state string, gender string, year bigint, name string, number bigint, refNumber bigint")
 
 SOURCE_FIELDS = [f.name for f in SOURCE_SCHEMA.fields]

@@ -100,3 +100,17 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Sub-folders directly inside ``folder``."""
+    fs, p = _hadoop(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time (orders files for the file stream source)."""
+    fs, p = _hadoop(spark, path)
+    fs.setTimes(p, millis, millis)

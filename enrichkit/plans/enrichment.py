@@ -16,20 +16,15 @@ split for skew.  Only the per-batch variants pay for batch numbering.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import batching, cells as C, entities as E, joins, service
+from ..operators import batching, cells as C, entities as E, joins, service, tap
 from ..operators.quality import year_out_of_range
 from ..sources import tables
-from ..sources.tables import ENRICHED_FIELDS, SOURCE_FIELDS
 from .common import output_folder, publish_enriched
-from .shared_sql import BATCHES_CTES, ENTITY_NUMBERS_CTES, LOOKUP_ROWS_CTES, with_ctes
-
-log = logging.getLogger(__name__)
-
+from .shared_sql import (BATCHES_CTES, ENTITY_NUMBERS_CTES, LOAD_WINNERS_CTES, LOOKUP_ROWS_CTES,
+                         with_ctes)
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.name_counts(spark, tables_dir, landed=False)
@@ -86,6 +81,17 @@ def enrich_batch_cells(spark: SparkSession, tables_dir: str, output_dir: str | N
     return publish_enriched(enriched, folder)
 
 
+def enrich_load_file(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Plain-table lookup: enrich every name-count row from the load file itself,
+    using each key's winning row (latest file, then largest number) and
+    skipping keys whose winning number is null.  Publishes ``out.avro``."""
+    folder = output_folder(spark, "enrich_load_file", output_dir)
+    winners = E.latest_load_rows(tables.ref_names(spark, tables_dir))
+    lookup = (winners.where(F.col("row_number").isNotNull())
+              .select("name", "year", F.col("row_number").alias("ref")))
+    return publish_enriched(joins.enrich(_source(spark, tables_dir), lookup), folder)
+
+
 def _entity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.keyed_numbers(tables.name_entities(spark, tables_dir))
 
@@ -157,14 +163,12 @@ def enrich_with_counters(spark: SparkSession, tables_dir: str, output_dir: str |
     logs a preview of at most ``preview_rows`` rows, and returns the counters
     as one row ``(rows_in, rows_out)``."""
     folder = output_folder(spark, "enrich_with_counters", output_dir)
-    seen_in, seen_out = Observation("rows_in"), Observation("rows_out")
-    source = _source(spark, tables_dir).observe(seen_in, F.count(F.lit(1)).alias("n"))
+    source, seen_in = tap.debug_tap(_source(spark, tables_dir), "rows_in")
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
-    enriched = joins.enrich(source, lookup).observe(seen_out, F.count(F.lit(1)).alias("n"))
+    enriched, seen_out = tap.debug_tap(joins.enrich(source, lookup), "rows_out")
     written = publish_enriched(enriched, folder)
-    for row in written.limit(preview_rows).collect():
-        log.info("enriched row: %s", row.asDict())
-    return spark.createDataFrame([(int(seen_in.get["n"]), int(seen_out.get["n"]))],
+    tap.log_preview(written, "enriched row", preview_rows)
+    return spark.createDataFrame([(int(seen_in.get["rows"]), int(seen_out.get["rows"]))],
                                  "rows_in bigint, rows_out bigint")
 
 
@@ -251,6 +255,12 @@ SELECT (SELECT count(*) FROM name_counts) AS rows_in,
           ON s.name = k.name AND s.year = k.year) AS rows_out
 """
 
+ENRICH_LOAD_FILE_SQL = with_ctes(LOAD_WINNERS_CTES) + f"""
+SELECT {_ENRICHED}, w.row_number AS refNumber
+FROM name_counts s JOIN load_winners w ON s.name = w.name AND s.year = w.year
+WHERE w.row_number IS NOT NULL
+"""
+
 EXPORT_ENRICHED_BY_STATE_SQL = with_ctes(LOOKUP_ROWS_CTES) + """
 SELECT s.state, count(*) AS rows, CAST(sum(k.ref) AS DECIMAL(38, 0)) AS sum_ref
 FROM name_counts s JOIN row_key_lookup k ON s.name = k.name AND s.year = k.year

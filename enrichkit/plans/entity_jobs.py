@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import keys
 from ..operators import cells as C, entities as E, quality
 from ..sources import tables, workspace
 from .common import output_folder

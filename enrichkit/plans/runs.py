@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..operators import batching, cells as C, joins, service
+from ..operators import batching, joins, service
 from ..sources import avro, tables, workspace
 from ..sources.tables import ENRICHED_FIELDS, ENRICHED_SCHEMA, SOURCE_FIELDS
 from . import enrichment

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from ..operators import cells as C, entities as E, joins, quality, service
 from ..sources import tables, workspace
-from ..sources.tables import ENRICHED_FIELDS, LANDED_SCHEMA, LOAD_SCHEMA, SOURCE_FIELDS
+from ..sources.tables import LANDED_SCHEMA, LOAD_SCHEMA, SOURCE_FIELDS
 
 BATCH_COL = "batch"
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from enrichkit.operators import batching, cells as C, joins
+from enrichkit.operators import batching, joins
 
 SOURCE = "state string, gender string, year long, name string, number long"
 

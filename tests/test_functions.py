@@ -1,7 +1,6 @@
 import struct
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from enrichkit.functions import codec, keys, properties as P
 

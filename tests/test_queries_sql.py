@@ -56,6 +56,7 @@ CASES = [
     (enrichment.enrich_with_counters, enrichment.ENRICH_WITH_COUNTERS_SQL),
     (enrichment.export_enriched_by_state, enrichment.EXPORT_ENRICHED_BY_STATE_SQL),
     (runs.enrich_entry, enrichment.ENRICH_BATCH_CELLS_SQL),
+    (enrichment.enrich_load_file, enrichment.ENRICH_LOAD_FILE_SQL),
 ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,10 @@ def gender_from_name_model(spark: SparkSession, tables_dir: str, output_dir: str
     rows = tables.name_counts(spark, tables_dir, landed=False)
     labelled = name_gender.labelled_names(rows)
     held = holdout(F.col("name"))
-    model = name_gender.train(labelled.where(~held))
-    model.write().save(f"{folder}/model")
+    name_gender.train(labelled.where(~held)).write().save(f"{folder}/model")
+    # Score with the saved model: a freshly fitted one carries its training
+    # summary, which ties it to the session and cannot go into tasks.
+    model = PipelineModel.load(f"{folder}/model")
 
     names = rows.where(F.col("name").isNotNull()).select("name").distinct()
     scored = name_gender.score(model, names)

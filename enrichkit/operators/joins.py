@@ -44,8 +44,13 @@ def enrich_last_in_batch(source: DataFrame, lookup: DataFrame, repeat: bool,
     The lookup side must be unique per key.
     """
     batched = batching.assign_batches(source.select(*SOURCE_FIELDS), size)
-    collapsed = batching.last_per_key(batched, repeat)
-    return enrich(collapsed, lookup)
+    # Join once per (batch, key) group, then expand: the join never sees the
+    # copies, and each group expands to at most the batch size.
+    groups = batching.batch_key_groups(batched).join(lookup, KEY, "inner")
+    if repeat:
+        groups = groups.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int"))))
+    return groups.select("state", F.col("last_gender").alias("gender"), "year", "name",
+                         F.col("last_number").alias("number"), F.col("ref").alias("refNumber"))
 
 
 def matched_flags(keys_df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:

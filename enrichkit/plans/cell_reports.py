@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import codec, keys
 from ..operators import cells as C, entities as E
 from ..sources import tables
+from .common import output_folder
 from .shared_sql import ENTITY_NUMBERS_CTES, LOAD_WINNERS_CTES, LOOKUP_ROWS_CTES, with_ctes
 
 
@@ -91,8 +92,9 @@ def names_to_cells(spark: SparkSession, tables_dir: str, output_dir: str | None
     (name, year, refnumber) from each key's winning load row.
 
     Keys whose winner has no number, or whose year does not fit 32 bits, get
-    no cells.  When ``output_dir`` is given the cells are also written there
-    as a table with version ``version_ts`` (microseconds; default now).
+    no cells.  The cells are written as a table ``name_cells`` under the
+    output folder with version ``version_ts`` (microseconds; default: the
+    time of the run).  Returns the cells with bytes shown as hex.
     """
     from ..operators.quality import year_out_of_range
     winners = E.latest_load_rows(tables.ref_names(spark, tables_dir))
@@ -104,11 +106,11 @@ def names_to_cells(spark: SparkSession, tables_dir: str, output_dir: str | None
         F.struct(F.lit("refnumber").alias("qualifier"), codec.int64_bytes("row_number").alias("value")))
     cells = ok.select(row_key.alias("row_key"), F.lit(C.RECORD_FAMILY).alias("family"),
                       F.inline(triples))
-    if output_dir:
-        ts = F.lit(version_ts) if version_ts is not None else \
-            F.unix_micros(F.current_timestamp())
-        cells.select("row_key", "family", "qualifier", ts.cast("long").alias("ts"), "value") \
-            .write.parquet(f"{output_dir.rstrip('/')}/name_cells")
+    folder = output_folder(spark, "names_to_cells", output_dir)
+    ts = F.lit(version_ts) if version_ts is not None else F.unix_micros(F.current_timestamp())
+    cells.select("row_key", "family", "qualifier", ts.cast("long").alias("ts"), "value") \
+        .write.parquet(f"{folder}/name_cells")
+    cells = spark.read.parquet(f"{folder}/name_cells")
     return cells.select(codec.hex_upper("row_key").alias("row_key_hex"), "family", "qualifier",
                         codec.hex_upper("value").alias("value_hex"))
 

@@ -134,12 +134,11 @@ def key_conflicts_in_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_ref_names(spark: SparkSession, tables_dir: str,
                        output_dir: str | None = None) -> DataFrame:
     """Mark each load-file row valid or give the first rule it breaks; the
-    quarantined rows are also written with their reason when ``output_dir``
-    is given."""
+    quarantined rows are written with their reason to ``quarantine``."""
+    base = output_folder(spark, "validate_ref_names", output_dir)
     checked = quality.with_verdict(tables.ref_names(spark, tables_dir), quality.load_rules())
     out = checked.select("name", "year", "row_number", "src_file", "valid", "reason")
-    if output_dir:
-        out.where(~F.col("valid")).write.parquet(f"{output_dir.rstrip('/')}/quarantine")
+    out.where(~F.col("valid")).write.parquet(f"{base}/quarantine")
     return out
 
 

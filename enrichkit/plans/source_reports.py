@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import cells as C, entities as E, joins, quality
 from ..sources import avro, tables
 from ..sources.tables import SOURCE_SCHEMA
+from .common import output_folder
 from .shared_sql import ENTITY_NUMBERS_CTES, LOOKUP_ROWS_CTES, with_ctes
 
 
@@ -57,14 +58,15 @@ def year_overflow_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_name_counts(spark: SparkSession, tables_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     """Split rows into those fit for the non-null output record and a
-    quarantine with the first failing rule.  With ``output_dir`` the two
-    parts are written as separate tables (``valid`` and ``quarantine``)."""
+    quarantine with the first failing rule.  The two parts are written as
+    separate tables (``valid`` and ``quarantine``) from one pass over a
+    written copy of the checked rows, which is returned."""
+    base = output_folder(spark, "validate_name_counts", output_dir)
     checked = quality.with_verdict(_record(spark, tables_dir), quality.source_rules())
-    out = checked.select(*tables.SOURCE_FIELDS, "valid", "reason")
-    if output_dir:
-        base = output_dir.rstrip("/")
-        out.where("valid").select(*tables.SOURCE_FIELDS).write.parquet(f"{base}/valid")
-        out.where(~F.col("valid")).write.parquet(f"{base}/quarantine")
+    checked.select(*tables.SOURCE_FIELDS, "valid", "reason").write.parquet(f"{base}/checked")
+    out = spark.read.parquet(f"{base}/checked")
+    out.where("valid").select(*tables.SOURCE_FIELDS).write.parquet(f"{base}/valid")
+    out.where(~F.col("valid")).write.parquet(f"{base}/quarantine")
     return out
 
 

@@ -6,9 +6,10 @@ checkpoint folder, so a stopped job restarts where it left off.  Per-batch
 work reuses the batch operators through ``foreachBatch``; every micro-batch
 is published as its own folder ``batch=<id>`` by an atomic rename, and an
 already published batch is skipped on replay, so a restart neither loses
-nor repeats rows.  Stateful jobs (windows, per-file totals, de-duplication)
-keep their state in the checkpoint and publish each batch's updated groups;
-readers take each group's latest version.
+nor repeats rows.  Landing-hour counts keep window state in the checkpoint
+and publish each batch's updated windows (readers take each window's latest
+version); de-duplication uses the published output itself as its memory, and
+per-file totals are summed over the batches that carried a file.
 
 A landed file is read whole within one micro-batch, and a row's
 ``src_file`` names the file it landed in.
@@ -153,7 +154,9 @@ def stream_late_rows(spark: SparkSession, landing_dir: str, out_dir: str, checkp
     their file, with the delay in whole seconds.  A landed file arrives whole
     within one micro-batch, so each file's earliest row is in the batch."""
     def each(batch: DataFrame) -> DataFrame:
-        first = batch.groupBy("src_file").agg(F.min("landed_at").alias("_first"))
+        # One row per landed file of this micro-batch: bounded by the files
+        # per trigger, so broadcasting it keeps a large file's rows spread.
+        first = F.broadcast(batch.groupBy("src_file").agg(F.min("landed_at").alias("_first")))
         delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("_first")) / 1_000_000)
         return (batch.join(first, "src_file")
                 .withColumn("delay_seconds", delay.cast("long"))
@@ -164,19 +167,31 @@ def stream_late_rows(spark: SparkSession, landing_dir: str, out_dir: str, checkp
 
 
 def stream_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                 lateness: str | None = None, **kw) -> StreamingQuery:
-    """Pass each distinct landed row on once.
-
-    Seen rows are state in the checkpoint, so duplicates are dropped across
-    micro-batches and restarts.  With ``lateness`` (for example '7 days')
-    state older than the watermark on ``landed_at`` is evicted, bounding it,
-    at the price of dropping rows that land later than that.
+                 **kw) -> StreamingQuery:
+    """Pass each distinct landed row on once, across micro-batches and restarts.
+
+    The rows already passed on are the output itself, so no separate state is
+    kept: each micro-batch is first made distinct (an aggregation with
+    partial aggregation, so a row landed many times never crowds one task),
+    then anti-joined with earlier output.  Copies share ``landed_at``, so only
+    earlier output within the batch's landing-time range is read (file and
+    row-group pruning on that column).
     """
-    stream = landed(spark, landing_dir, **kw)
-    if lateness:
-        stream = stream.withWatermark("landed_at", lateness)
-    distinct = stream.dropDuplicates(list(LANDED_SCHEMA.fieldNames()))
-    return _start(distinct, lambda b: b, out_dir, checkpoint)
+    cols = list(LANDED_SCHEMA.fieldNames())
+
+    def each(batch: DataFrame) -> DataFrame:
+        distinct = batch.select(*cols).dropDuplicates()
+        if not workspace.exists(spark, out_dir):
+            return distinct
+        lo, hi = distinct.agg(F.min("landed_at"), F.max("landed_at")).first()
+        if lo is None:
+            return distinct
+        seen = (read_appended(spark, out_dir, LANDED_SCHEMA)
+                .where(F.col("landed_at").between(F.lit(lo), F.lit(hi))))
+        same = [distinct[c].eqNullSafe(seen[c]) for c in cols]
+        return distinct.join(seen, same, "left_anti")
+
+    return _start(landed(spark, landing_dir, **kw), each, out_dir, checkpoint)
 
 
 def stream_hourly_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
@@ -192,14 +207,39 @@ def stream_hourly_counts(spark: SparkSession, landing_dir: str, out_dir: str, ch
 def stream_match_rate_by_file(spark: SparkSession, landing_dir: str, cells: DataFrame,
                               out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
     """Per landed file: rows, rows the wide-column store enriches, and first and
-    last landing time, published as updates."""
+    last landing time.
+
+    Each micro-batch is aggregated per file and key before the lookup join (so
+    a hot key or a large file never lands in one task), then per file; a
+    file's totals are the sums over the batches that carried its rows
+    (:func:`read_file_totals`).
+    """
     lookup = materialise_lookup(C.row_key_lookup(cells).select(*joins.KEY), f"{checkpoint}/lookup")
-    stream = landed(spark, landing_dir, **kw)
-    flagged = stream.join(lookup.withColumn("_hit", F.lit(1)), joins.KEY, "left")
-    per_file = (flagged.groupBy("src_file")
-                .agg(F.count("*").alias("rows"), F.count("_hit").alias("matched"),
-                     F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")))
-    return _start(per_file, lambda b: b, out_dir, checkpoint, mode="update")
+
+    def each(batch: DataFrame) -> DataFrame:
+        per_key = (batch.groupBy("src_file", *joins.KEY)
+                   .agg(F.count("*").alias("rows"), F.min("landed_at").alias("first_landed"),
+                        F.max("landed_at").alias("last_landed")))
+        flagged = joins.matched_flags(per_key, {"hit": lookup})
+        return (flagged.groupBy("src_file")
+                .agg(F.sum("rows").alias("rows"),
+                     F.sum(F.when(F.col("hit"), F.col("rows")).otherwise(0)).alias("matched"),
+                     F.min("first_landed").alias("first_landed"),
+                     F.max("last_landed").alias("last_landed")))
+
+    return _start(landed(spark, landing_dir, **kw), each, out_dir, checkpoint)
+
+
+FILE_TOTALS_SCHEMA = tables.schema(
+    "src_file string, rows bigint, matched bigint, first_landed timestamp, last_landed timestamp")
+
+
+def read_file_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per-file totals over all published micro-batches of the match-rate job."""
+    parts = read_appended(spark, out_dir, FILE_TOTALS_SCHEMA)
+    return (parts.groupBy("src_file")
+            .agg(F.sum("rows").cast("long").alias("rows"), F.sum("matched").cast("long").alias("matched"),
+                 F.min("first_landed").alias("first_landed"), F.max("last_landed").alias("last_landed")))
 
 
 def stream_entity_upsert(spark: SparkSession, landing_dir: str, initial_store: DataFrame,

@@ -59,3 +59,14 @@ def test_checks_streams_match_brute_force(spark, scratch):
     for s, _, _, _, num, _, t in rows:
         expected[(s, t.replace(minute=0, second=0))] += 1
     assert {(r.state, r.window_start): r.rows for r in hourly} == dict(expected)
+
+
+def test_dedup_drops_a_file_delivered_again_in_a_later_batch(spark, scratch):
+    landing, out, chk = f"{scratch}/landing", f"{scratch}/dedup", f"{scratch}/chk"
+    _land(spark, landing, 0)
+    jobs.stream_dedup(spark, landing, out, chk).awaitTermination()
+    _land(spark, landing, 0)  # the same file's rows land once more
+    _land(spark, landing, 1)
+    jobs.stream_dedup(spark, landing, out, chk).awaitTermination()
+    got = jobs.read_appended(spark, out, tables.LANDED_SCHEMA).collect()
+    assert sorted(map(tuple, got)) == sorted(set(_file_rows(0)) | set(_file_rows(1)))

@@ -15,7 +15,7 @@ earlier partitions.  Those counts come from a small table of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources import workspace
@@ -124,7 +124,3 @@ def flatten_batches(nested: DataFrame, col: str = "items") -> DataFrame:
     """One row per array element (an empty array gives none)."""
     keep = [c for c in nested.columns if c != col]
     return nested.select(*keep, F.inline(col))
-
-
-def chunk_ids(position: Column, size: int) -> Column:
-    return F.floor((position - 1) / size).cast("long")

@@ -81,7 +81,7 @@ def ship_package() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
 
 
-def sendable(year: str = "year", name: str = "name"):
+def sendable(name: str = "name", year: str = "year"):
     """Rows a 32-bit service can be asked about: name and year set, year in range."""
     y = F.col(year)
     return F.col(name).isNotNull() & y.isNotNull() & y.between(INT32_MIN, INT32_MAX)

@@ -14,6 +14,15 @@ def test_single_file_round_trip(spark, scratch):
         avro.write_single_avro(df, scratch)
 
 
+def test_sharded_output_reads_back_whole(spark, scratch):
+    df = spark.range(0, 500, numPartitions=5).selectExpr(
+        "'CA' AS state", "'F' AS gender", "1990L AS year", "cast(id AS string) AS name",
+        "id AS number", "id * 2 AS refNumber")
+    folder = avro.write_avro(df, f"{scratch}/sharded")
+    back = avro.read_avro(spark, f"{folder}/*.avro", tables.ENRICHED_SCHEMA)
+    assert sorted(r.number for r in back.collect()) == list(range(500))
+
+
 def test_empty_result_still_writes_a_readable_file(spark, scratch):
     empty = spark.createDataFrame([], tables.ENRICHED_SCHEMA)
     path = avro.write_single_avro(empty, scratch)

@@ -64,6 +64,16 @@ def test_repeated_keys_under_each_behaviour(spark):
         assert _enriched(joins.enrich_last_in_batch(src, _lookup(spark), repeat, 1)) == each
 
 
+def test_last_per_key_once_or_repeated(spark):
+    batched = batching.assign_batches(spark.createDataFrame(ROWS, SOURCE), 1000)
+    once = sorted(map(tuple, batching.last_per_key(batched, repeat=False).collect()), key=repr)
+    assert once == sorted([("CA", "M", 1990, "Alex", 20), ("NY", "F", 1990, "Alex", 5),
+                           ("CA", "F", 1991, "Bo", 1)], key=repr)
+    repeated = sorted(map(tuple, batching.last_per_key(batched, repeat=True).collect()), key=repr)
+    assert repeated == sorted([("CA", "M", 1990, "Alex", 20)] * 2 + [("NY", "F", 1990, "Alex", 5),
+                                                                    ("CA", "F", 1991, "Bo", 1)], key=repr)
+
+
 def test_flattening_undoes_nesting(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["CA", "NY"]), rnd.choice(["F", None]), rnd.choice([1990, None]),

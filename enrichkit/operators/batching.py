@@ -23,8 +23,10 @@ from ..sources import workspace
 BATCH_SIZE = 1000
 BATCH_GROUP = ("state",)
 BATCH_ORDER = ("name", "year", "gender", "number")
-# Spans tables up to this many rows are broadcast to the numbering join.
-SPAN_BROADCAST_ROWS = 2_000_000
+# Span tables up to this many rows (a few tens of MB) are broadcast to the
+# numbering join; a span table has one row per (partition, group) pair, so it
+# stays near the partition count unless there are very many groups.
+SPAN_BROADCAST_ROWS = 500_000
 
 
 def check_batch_size(size: int) -> int:

@@ -61,7 +61,7 @@ def lossy_mode_row_diff(spark: SparkSession, tables_dir: str,
                  F.sum("last_number").alias("sum_last_once")))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, stated as DuckDB SQL
 
 STATE_BATCHES_SQL = with_ctes(BATCHES_CTES) + """
 SELECT state, batch_id, count(*) AS rows, sum(number) AS sum_number FROM batched GROUP BY state, batch_id

@@ -150,7 +150,7 @@ def store_consistency_cells_entities(spark: SparkSession, tables_dir: str) -> Da
     return _compare(cells, ents, "cells_ref", "entity_ref", "cells_only", "entities_only")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, stated as DuckDB SQL
 
 CELLS_LATEST_VALUES_SQL = """
 SELECT hex(row_key) AS row_key_hex, family, qualifier, max(ts) AS ts,

@@ -197,7 +197,7 @@ def export_enriched_by_state(spark: SparkSession, tables_dir: str,
                  F.sum(F.col("refNumber").cast("decimal(38,0)")).cast("decimal(38,0)").alias("sum_ref")))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, stated as DuckDB SQL
 
 _ENRICHED = "s.state, s.gender, s.year, s.name, s.number"
 

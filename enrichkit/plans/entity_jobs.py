@@ -182,7 +182,7 @@ def entity_load_replay(spark: SparkSession, tables_dir: str, output_dir: str | N
     return out
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, stated as DuckDB SQL
 
 ENTITIES_FROM_NAMES_SQL = """
 SELECT 'DistinctNames' AS kind, name || '|' || CAST(year AS VARCHAR) AS key, name, year,

@@ -134,7 +134,7 @@ def escaped_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weights.join(lookup, joins.KEY, "left_semi").select("name", "year", "rows")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, stated as DuckDB SQL
 
 READ_NAME_COUNTS_AVRO_SQL = "SELECT state, gender, year, name, number FROM name_counts"
 

@@ -102,3 +102,23 @@ def test_bad_options_exit_before_reading(argv):
 def test_options_default_to_batch():
     opts = runs.parse_options(["--input", "/nowhere"])
     assert (opts.operation, opts.batch_size, opts.fill_datastore) == ("batch", 1000, False)
+
+
+@pytest.mark.parametrize("operation,job", [("join", "enrich_join_cells"), ("batch", "enrich_batch_cells"),
+                                           ("rest", "enrich_service"), ("grpc", "enrich_service"),
+                                           ("datastore", "enrich_entities")])
+def test_each_mode_runs_its_job(spark, data_dir, operation, job):
+    from enrichkit.plans import enrichment
+    tables_dir = f"{data_dir}/sf0.001"
+    got = runs.run(spark, runs.parse_options(["--operation", operation, "--input", tables_dir]))
+    want = getattr(enrichment, job)(spark, tables_dir)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_load_flag_loads_the_store_and_returns_no_rows(spark, data_dir, scratch):
+    from enrichkit.plans import entity_jobs
+    opts = runs.parse_options(["--operation", "datastore", "--fill-datastore",
+                               "--input", f"{data_dir}/sf0.001", "--output", scratch])
+    assert runs.run(spark, opts).count() == 0
+    loaded = spark.read.parquet(f"{scratch}/snapshot")
+    assert loaded.count() == entity_jobs.load_entities(spark, f"{data_dir}/sf0.001").count()

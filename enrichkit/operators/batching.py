@@ -36,12 +36,15 @@ def check_batch_size(size: int) -> int:
 
 
 def number_within(df: DataFrame, by: tuple[str, ...], order: tuple[str, ...],
-                  col: str = "position") -> DataFrame:
+                  col: str = "position", scratch: str | None = None) -> DataFrame:
     """Add ``col``: 1, 2, ... within each group of ``by`` in ``order``
     (ascending, nulls first, strings by code point).
 
     Rows equal in all order columns are told apart by their input order,
     which makes the sort total and the numbering deterministic on rerun.
+    The sorted copy goes to ``scratch`` (default: a new folder under the
+    checkpoint root); the result reads it lazily, so a caller that passes
+    ``scratch`` may delete it once everything built on the result is written.
     """
     spark = df.sparkSession
     tie = "_tie"
@@ -52,7 +55,7 @@ def number_within(df: DataFrame, by: tuple[str, ...], order: tuple[str, ...],
               .withColumn("_idx", F.monotonically_increasing_id()))
     # Written once: partition ids and indices must not change between the
     # two reads below, and the columnar copy lets the spans scan read 3 columns.
-    path = workspace.run_folder(spark, "numbered")
+    path = scratch or workspace.run_folder(spark, "numbered")
     ranked.write.parquet(path)
     ranked = spark.read.parquet(path)
 
@@ -70,10 +73,10 @@ def number_within(df: DataFrame, by: tuple[str, ...], order: tuple[str, ...],
 
 
 def assign_batches(df: DataFrame, size: int = BATCH_SIZE, by: tuple[str, ...] = BATCH_GROUP,
-                   order: tuple[str, ...] = BATCH_ORDER) -> DataFrame:
+                   order: tuple[str, ...] = BATCH_ORDER, scratch: str | None = None) -> DataFrame:
     """Add ``position`` within the group and ``batch_id`` of at most ``size`` rows."""
     check_batch_size(size)
-    numbered = number_within(df, by, order)
+    numbered = number_within(df, by, order, scratch=scratch)
     return numbered.withColumn("batch_id", F.floor((F.col("position") - 1) / size).cast("long"))
 
 

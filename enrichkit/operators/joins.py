@@ -35,15 +35,16 @@ def enrich(source: DataFrame, lookup: DataFrame, on: list[str] = KEY) -> DataFra
 
 
 def enrich_last_in_batch(source: DataFrame, lookup: DataFrame, repeat: bool,
-                         size: int = batching.BATCH_SIZE) -> DataFrame:
+                         size: int = batching.BATCH_SIZE, scratch: str | None = None) -> DataFrame:
     """Batched lookups that key a per-batch map by the lookup key.
 
     Within a batch of a state, rows sharing ``(name, year)`` collapse to the
     last one (greatest position): ``repeat=True`` keeps n copies of it (one
     result per get), ``repeat=False`` keeps it once (gets de-duplicated).
-    The lookup side must be unique per key.
+    The lookup side must be unique per key.  ``scratch`` is passed on to
+    the batch numbering.
     """
-    batched = batching.assign_batches(source.select(*SOURCE_FIELDS), size)
+    batched = batching.assign_batches(source.select(*SOURCE_FIELDS), size, scratch=scratch)
     # Join once per (batch, key) group, then expand: the join never sees the
     # copies, and each group expands to at most the batch size.
     groups = batching.batch_key_groups(batched).join(lookup, KEY, "inner")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators import batching, cells as C, entities as E, joins, service, tap
 from ..operators.quality import year_out_of_range
-from ..sources import tables
+from ..sources import tables, workspace
 from .common import output_folder, publish_enriched
 from .shared_sql import (BATCHES_CTES, ENTITY_NUMBERS_CTES, LOAD_WINNERS_CTES, LOOKUP_ROWS_CTES,
                          with_ctes)
@@ -77,8 +77,11 @@ def enrich_batch_cells(spark: SparkSession, tables_dir: str, output_dir: str | N
     batching.check_batch_size(batch_size)
     folder = output_folder(spark, "enrich_batch_cells", output_dir)
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
-    enriched = joins.enrich_last_in_batch(_source(spark, tables_dir), lookup, True, batch_size)
-    return publish_enriched(enriched, folder)
+    scratch = workspace.run_folder(spark, "numbered")
+    enriched = joins.enrich_last_in_batch(_source(spark, tables_dir), lookup, True, batch_size, scratch)
+    published = publish_enriched(enriched, folder)
+    workspace.remove_own(spark, scratch)
+    return published
 
 
 def enrich_load_file(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,9 +116,12 @@ def enrich_entities(spark: SparkSession, tables_dir: str, output_dir: str | None
     folder = output_folder(spark, "enrich_entities", output_dir)
     entities = tables.name_entities(spark, tables_dir)
     non_integer_numbers(entities).write.parquet(f"{folder}/non_integer_numbers")
+    scratch = workspace.run_folder(spark, "numbered")
     enriched = joins.enrich_last_in_batch(_source(spark, tables_dir),
-                                          E.keyed_numbers(entities), False, batch_size)
-    return publish_enriched(enriched, folder)
+                                          E.keyed_numbers(entities), False, batch_size, scratch)
+    published = publish_enriched(enriched, folder)
+    workspace.remove_own(spark, scratch)
+    return published
 
 
 def enrich_entities_keep_all(spark: SparkSession, tables_dir: str,

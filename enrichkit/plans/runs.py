@@ -157,7 +157,9 @@ def retry_failed_batches(spark: SparkSession, tables_dir: str, output_dir: str |
     results = spark.read.parquet(f"{folder}/_results")
     results.where(F.col("record") == "call").select("call_id", "keys", "attempts") \
         .write.parquet(f"{folder}/attempts")
-    return publish_enriched(results.where(F.col("record") == "row").select(*ENRICHED_FIELDS), folder)
+    published = publish_enriched(results.where(F.col("record") == "row").select(*ENRICHED_FIELDS), folder)
+    workspace.remove_own(spark, f"{folder}/_results")
+    return published
 
 
 # ---------------------------------------------------------------- unit runs

@@ -1,3 +1,5 @@
+# Names, numbers and files in these rows are made up for the tests.
+
 import struct
 
 from enrichkit.operators import cells as C

@@ -1,3 +1,5 @@
+# Names, numbers and files in these rows are made up for the tests.
+
 from pyspark.sql import functions as F
 
 from enrichkit.operators import entities as E

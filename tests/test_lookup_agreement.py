@@ -1,5 +1,7 @@
 """With every stored key unique, the lookup sides agree row for row."""
 
+# Names, numbers and files in these rows are made up for the tests.
+
 import sys
 
 from hypothesis import given, settings, strategies as st

@@ -95,6 +95,22 @@ def enrich_load_file(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return publish_enriched(joins.enrich(_source(spark, tables_dir), lookup), folder)
 
 
+def enrich_batch_cells_last_once(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                                 batch_size: int = batching.BATCH_SIZE) -> DataFrame:
+    """Per-batch row-key multi-get whose keys are de-duplicated within a batch:
+    a key repeated in a batch yields its last row once.  Together with
+    ``enrich_batch_cells`` (n copies of the last row) and the keep-all lookup
+    it shows the three repeated-key behaviours on the same store."""
+    batching.check_batch_size(batch_size)
+    folder = output_folder(spark, "enrich_batch_cells_last_once", output_dir)
+    lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
+    scratch = workspace.run_folder(spark, "numbered")
+    enriched = joins.enrich_last_in_batch(_source(spark, tables_dir), lookup, False, batch_size, scratch)
+    published = publish_enriched(enriched, folder)
+    workspace.remove_own(spark, scratch)
+    return published
+
+
 def _entity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.keyed_numbers(tables.name_entities(spark, tables_dir))
 
@@ -237,6 +253,11 @@ SELECT state, gender, year, name, number, refNumber FROM (
   FROM last_rows l JOIN row_key_lookup k ON l.name = k.name AND l.year = k.year)
 """
 
+ENRICH_BATCH_CELLS_LAST_ONCE_SQL = with_ctes(LOOKUP_ROWS_CTES, BATCHES_CTES) + """
+SELECT l.state, l.gender, l.year, l.name, l.number, k.ref AS refNumber
+FROM last_rows l JOIN row_key_lookup k ON l.name = k.name AND l.year = k.year
+"""
+
 ENRICH_ENTITIES_SQL = with_ctes(BATCHES_CTES, ENTITY_NUMBERS_CTES) + """
 SELECT l.state, l.gender, l.year, l.name, l.number, e.row_number AS refNumber
 FROM last_rows l JOIN entity_numbers e ON e.key = l.name || '|' || CAST(l.year AS VARCHAR)

@@ -57,6 +57,7 @@ CASES = [
     (enrichment.export_enriched_by_state, enrichment.EXPORT_ENRICHED_BY_STATE_SQL),
     (runs.enrich_entry, enrichment.ENRICH_BATCH_CELLS_SQL),
     (enrichment.enrich_load_file, enrichment.ENRICH_LOAD_FILE_SQL),
+    (enrichment.enrich_batch_cells_last_once, enrichment.ENRICH_BATCH_CELLS_LAST_ONCE_SQL),
 ]
 
 

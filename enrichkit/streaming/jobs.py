@@ -63,11 +63,15 @@ def _start(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], out_dir: str
     return writer.start()
 
 
-def read_appended(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """All rows a job appended (every published batch)."""
+def read_appended(spark: SparkSession, out_dir: str, schema: StructType,
+                  with_batch: bool = False) -> DataFrame:
+    """All rows a job appended (every published batch), optionally with the
+    id of the micro-batch that published each row."""
+    full = tables.extend(schema, f"{BATCH_COL} bigint")
     if not workspace.exists(spark, out_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(tables.extend(schema, f"{BATCH_COL} bigint")).parquet(out_dir).select(*schema.fieldNames())
+        return spark.createDataFrame([], full if with_batch else schema)
+    rows = spark.read.schema(full).parquet(out_dir)
+    return rows if with_batch else rows.select(*schema.fieldNames())
 
 
 def read_latest(spark: SparkSession, out_dir: str, schema: StructType, key: list[str]) -> DataFrame:
@@ -242,27 +246,34 @@ def read_file_totals(spark: SparkSession, out_dir: str) -> DataFrame:
                  F.min("first_landed").alias("first_landed"), F.max("last_landed").alias("last_landed")))
 
 
-def stream_entity_upsert(spark: SparkSession, landing_dir: str, initial_store: DataFrame,
-                         store_dir: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Apply load files to the entity store as they land, one snapshot per
-    micro-batch (``store_dir/batch=<id>``), each key replaced whole by its
-    latest row.  Files are taken one per micro-batch in arrival order."""
+def stream_entity_upsert(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint: str,
+                         **kw) -> StreamingQuery:
+    """Apply load files to the entity store as they land.
+
+    Each micro-batch publishes only the entities its files bring (one per
+    key: the row of the latest file, then the largest number), so a batch
+    costs what its files hold, not what the store holds.  The store itself is
+    :func:`entity_store_view`: the base snapshot with every key replaced whole
+    by its latest published change.  Files are taken one per micro-batch in
+    arrival order, so a later file wins over an earlier one.
+    """
     kw.setdefault("files_per_trigger", 1)
 
     def each(batch: DataFrame) -> DataFrame:
-        current = latest_store(spark, store_dir, initial_store)
-        return E.upsert(current, E.to_entities(E.latest_load_rows(batch)))
-
-    return _start(landed(spark, landing_dir, LOAD_SCHEMA, **kw), each, store_dir, checkpoint)
-
-
-def latest_store(spark: SparkSession, store_dir: str, initial_store: DataFrame) -> DataFrame:
-    """The newest published snapshot of a streamed entity store."""
-    if not workspace.exists(spark, store_dir):
-        return initial_store
-    batches = [int(p.rsplit("=", 1)[1]) for p in workspace.list_folders(spark, store_dir)
-               if f"/{BATCH_COL}=" in p]
-    if not batches:
-        return initial_store
-    return spark.read.parquet(f"{store_dir}/{BATCH_COL}={max(batches)}")
-
+        return E.to_entities(E.latest_load_rows(batch))
+
+    return _start(landed(spark, landing_dir, LOAD_SCHEMA, **kw), each, changes_dir, checkpoint)
+
+
+def entity_store_view(spark: SparkSession, changes_dir: str, base: DataFrame) -> DataFrame:
+    """The entity store after the streamed changes: ``base`` with each
+    ``(kind, key)`` replaced by its change from the latest micro-batch.
+    Write it out (``plans.entity_jobs.write_store``) to compact the changes
+    into a new base snapshot."""
+    if not workspace.exists(spark, changes_dir):
+        return base
+    changes = read_appended(spark, changes_dir, tables.ENTITY_SCHEMA, with_batch=True)
+    latest = (changes.groupBy("kind", "key")
+              .agg(F.max_by(F.struct("properties", "unindexed"), BATCH_COL).alias("_v"))
+              .select("kind", "key", "_v.properties", "_v.unindexed"))
+    return E.upsert(base, latest)

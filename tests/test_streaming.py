@@ -72,3 +72,21 @@ def test_dedup_drops_a_file_delivered_again_in_a_later_batch(spark, scratch):
     jobs.stream_dedup(spark, landing, out, chk).awaitTermination()
     got = jobs.read_appended(spark, out, tables.LANDED_SCHEMA).collect()
     assert sorted(map(tuple, got)) == sorted(set(_file_rows(0)) | set(_file_rows(1)))
+
+
+def test_streamed_upserts_keep_the_later_file_and_apply_each_once(spark, scratch):
+    from enrichkit.operators import entities as E
+    landing, changes, chk = f"{scratch}/landing", f"{scratch}/changes", f"{scratch}/chk"
+    base = spark.createDataFrame([("DistinctNames", "Ana|1990", '{"name": "Ana", "year": 1990, "rowNumber": 1}',
+                                   ["rowNumber"]),
+                                  ("NameNote", "Ana|1990", '{"note": "kept"}', [])], tables.ENTITY_SCHEMA)
+    first = [("Ana", 1990, 5, "loads/a"), ("Bo", 1991, 6, "loads/a")]
+    second = [("Ana", 1990, 9, "loads/b")]
+    for rows in (first, second):
+        spark.createDataFrame(rows, tables.LOAD_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        jobs.stream_entity_upsert(spark, landing, changes, chk).awaitTermination()
+    jobs.stream_entity_upsert(spark, landing, changes, chk).awaitTermination()  # nothing new
+    store = E.flat_entities(jobs.entity_store_view(spark, changes, base))
+    got = {(r.kind, r.key): (r.row_number, r.n_properties) for r in store.collect()}
+    assert got == {("DistinctNames", "Ana|1990"): (9, 3), ("DistinctNames", "Bo|1991"): (6, 3),
+                   ("NameNote", "Ana|1990"): (None, 1)}

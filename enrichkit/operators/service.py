@@ -101,9 +101,11 @@ def map_batches(df: DataFrame, fn: Callable[[pa.Table, Any], pa.Table | None],
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = shared_client(client_factory) if client_factory is not None else None
+        client = None
         for rb in batches:
             for start in range(0, rb.num_rows, batch_size):
+                if client is None and client_factory is not None:
+                    client = shared_client(client_factory)  # first use only
                 chunk = pa.Table.from_batches([rb.slice(start, batch_size)])
                 result = fn(chunk, client)
                 if result is not None and result.num_rows:

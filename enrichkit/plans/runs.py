@@ -105,11 +105,13 @@ def lookup_with_retries(source: DataFrame, client_factory, batch_size: int,
         "refNumber bigint, call_id string, keys bigint, attempts int")
 
     def run(batches):
-        client = service.shared_client(client_factory)
+        client = None
         part = TaskContext.get().partitionId()
         n = 0
         for rb in batches:
             for start in range(0, rb.num_rows, batch_size):
+                if client is None:
+                    client = service.shared_client(client_factory)
                 chunk = pa.Table.from_batches([rb.slice(start, batch_size)])
                 request = list(zip(chunk.column("name").to_pylist(),
                                    (int(y) for y in chunk.column("year").to_pylist())))

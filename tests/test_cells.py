@@ -49,6 +49,11 @@ def test_row_key_lookup_ignores_rows_whose_key_disagrees(spark):
     assert [(r.name, r.year, r.ref) for r in C.row_key_lookup(cells).collect()] == [("Alex", 1990, 7)]
 
 
+def test_reference_number_zero_is_a_match(spark):
+    cells = spark.createDataFrame(record("Alex", 1990, 0), CELLS)
+    assert [(r.name, r.year, r.ref) for r in C.row_key_lookup(cells).collect()] == [("Alex", 1990, 0)]
+
+
 def test_escaped_names_do_not_match_non_ascii(spark):
     cells = spark.createDataFrame(record("José", 1990, 7), CELLS)
     assert [r.name for r in C.scanned_lookup(cells, "escaped").collect()] == ["Jos\\xC3\\xA9"]

@@ -26,6 +26,12 @@ def test_valid_entities_need_an_integer_number_and_the_kind(spark):
     assert [(r.key, r.row_number) for r in got] == [("A|1", 1)]
 
 
+def test_entities_match_on_their_key_not_their_properties(spark):
+    rows = [("DistinctNames", "Alex|1990", '{"name": "ALEX", "year": 1991, "rowNumber": 7}', ["rowNumber"])]
+    got = E.keyed_numbers(spark.createDataFrame(rows, ENTITIES)).collect()
+    assert [(r.name, r.year, r.ref) for r in got] == [("Alex", 1990, 7)]
+
+
 def test_latest_load_rows_prefer_later_files_then_larger_numbers(spark):
     load = spark.createDataFrame([("A", 1, 5, "f1"), ("A", 1, 3, "f2"), ("A", 1, None, "f2"),
                                   ("B", 2, None, "f1"), ("B", 2, 4, "f1")], LOAD)

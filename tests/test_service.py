@@ -52,6 +52,20 @@ def test_service_errors_fail_the_job(spark, kind):
         service.lookup_join_service(src, factory, batch_size=10).collect()
 
 
+class RefusingFactory:
+    """A factory that must never be asked for a client."""
+
+    cache_key = ("refusing",)
+
+    def __call__(self):
+        raise AssertionError("a client was created for an empty input")
+
+
+def test_empty_source_creates_no_client(spark):
+    empty = spark.createDataFrame([], SOURCE).repartition(3)
+    assert service.lookup_join_service(empty, RefusingFactory(), 10).count() == 0
+
+
 def test_map_batches_chunks_and_returns_any_rows(spark):
     df = spark.range(0, 2500, numPartitions=2).selectExpr("id", "cast(id % 3 AS string) AS k")
 

@@ -61,15 +61,17 @@ def number_within(df: DataFrame, by: tuple[str, ...], order: tuple[str, ...],
 
     spans = ranked.groupBy("_part", *by).agg(F.count("*").alias("_n"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select("_part", *[F.col(c).alias(f"_s_{c}") for c in by],
+    # Span columns get names of their own, so the join below never has to
+    # tell two copies of one column apart.
+    spans = spans.select(F.col("_part").alias("_s_part"), *[F.col(c).alias(f"_s_{c}") for c in by],
                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
                          "_first")
     if spans.count() <= SPAN_BROADCAST_ROWS:
         spans = F.broadcast(spans)
-    cond = [ranked["_part"] == spans["_part"]] + [ranked[c].eqNullSafe(spans[f"_s_{c}"]) for c in by]
+    cond = [F.col("_part") == F.col("_s_part")] + [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in by]
     joined = ranked.join(spans, cond)
     position = F.col("_before") + F.col("_idx") - F.col("_first") + 1
-    return joined.select(*[ranked[c] for c in df.columns], position.alias(col))
+    return joined.select(*df.columns, position.alias(col))
 
 
 def assign_batches(df: DataFrame, size: int = BATCH_SIZE, by: tuple[str, ...] = BATCH_GROUP,

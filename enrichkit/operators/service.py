@@ -64,7 +64,11 @@ def _close_all(clients: dict) -> None:
 
 
 def shared_client(factory: Callable[[], Any]) -> Any:
-    """The worker's client for ``factory``, created on first use."""
+    """The worker's client for ``factory``, created on first use.
+
+    Clients are keyed by the factory's ``cache_key`` (falling back to its
+    ``repr``), so a factory's key must differ whenever its clients would.
+    """
     clients = _worker_clients()
     key = getattr(factory, "cache_key", None) or repr(factory)
     client = clients.get(key)

@@ -131,7 +131,8 @@ def lookup_with_retries(source: DataFrame, client_factory, batch_size: int,
                 hits = chunk.append_column("refNumber", col).filter(pc.is_valid(col))
                 size = hits.num_rows
                 rows = pa.table({
-                    "record": pa.array(["row"] * size), **{c: hits.column(c) for c in ENRICHED_FIELDS},
+                    "record": pa.array(["row"] * size, pa.string()),
+                    **{c: hits.column(c) for c in ENRICHED_FIELDS},
                     "call_id": pa.nulls(size, pa.string()), "keys": pa.nulls(size, pa.int64()),
                     "attempts": pa.nulls(size, pa.int32())})
                 call = pa.table({

@@ -1,6 +1,7 @@
 # Names, numbers and files in these rows are made up for the tests.
 
 import sys
+import uuid
 
 import pytest
 from pyspark import cloudpickle
@@ -56,12 +57,12 @@ def test_incremental_runs_add_each_file_once(spark, scratch):
 
 
 class FlakyDict:
-    """Made-up service that fails the first two attempts of every call."""
-
-    cache_key = ("flaky-dict",)
+    """Made-up service that fails the first ``fails`` attempts of every call."""
 
     def __init__(self, fails=2):
         self.fails = fails
+        # A key of its own, so workers never reuse a client of another instance.
+        self.cache_key = ("flaky-dict", fails, uuid.uuid4().hex)
 
     def __call__(self):
         return _FlakyClient(self.fails)
@@ -94,6 +95,14 @@ def test_retries_recover_and_record_attempts(spark):
         runs.lookup_with_retries(src, FlakyDict(), batch_size=25, max_attempts=2).collect()
 
 
+def test_retries_log_calls_that_find_nothing(spark):
+    src = _landed(spark).where("name = 'Bo' AND year = 1990")
+    mixed = runs.lookup_with_retries(src, FlakyDict(fails=0), batch_size=7, max_attempts=1).collect()
+    assert [r for r in mixed if r.record == "row"] == []
+    calls = [r for r in mixed if r.record == "call"]
+    assert sum(r.keys for r in calls) == src.count() and all(r.attempts == 1 for r in calls)
+
+
 @pytest.mark.parametrize("argv", [["--operation", "bogus"], ["--batch-size", "0"]])
 def test_bad_options_exit_before_reading(argv):
     with pytest.raises(SystemExit) as err:

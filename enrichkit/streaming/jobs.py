@@ -53,13 +53,18 @@ def publish_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
 
 
 def _start(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], out_dir: str,
-           checkpoint: str, mode: str = "append", available_now: bool = True) -> StreamingQuery:
+           checkpoint: str, mode: str = "append", continuous: bool = False) -> StreamingQuery:
+    """Run ``fn`` on every micro-batch and publish its result exactly once.
+
+    By default the query processes what has landed and stops (available-now
+    trigger); ``continuous`` keeps it running with a one-minute trigger.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
         publish_batch(fn(batch), out_dir, batch_id)
 
     writer = (stream.writeStream.outputMode(mode).foreachBatch(each)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(processingTime="1 minute") if continuous else writer.trigger(availableNow=True)
     return writer.start()
 
 
@@ -87,14 +92,16 @@ def read_latest(spark: SparkSession, out_dir: str, schema: StructType, key: list
 # ------------------------------------------------------------ enrichment
 
 def enrich_with_lookup(spark: SparkSession, landing_dir: str, lookup: DataFrame, out_dir: str,
-                       checkpoint: str, **kw) -> StreamingQuery:
+                       checkpoint: str, *, files_per_trigger: int = 16,
+                       continuous: bool = False) -> StreamingQuery:
     """Enrich landed rows with a ``(name, year, ref)`` lookup table, keeping
     every source row that matches.  Pass a materialised lookup (a table
     read from storage) so micro-batches do not recompute it."""
     def each(batch: DataFrame) -> DataFrame:
         return joins.enrich(batch.select(*SOURCE_FIELDS), lookup)
 
-    return _start(landed(spark, landing_dir, **kw), each, out_dir, checkpoint)
+    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, out_dir,
+                  checkpoint, continuous=continuous)
 
 
 def materialise_lookup(lookup: DataFrame, folder: str) -> DataFrame:
@@ -109,33 +116,40 @@ def materialise_lookup(lookup: DataFrame, folder: str) -> DataFrame:
 
 
 def stream_enrich_cells(spark: SparkSession, landing_dir: str, cells: DataFrame, out_dir: str,
-                        checkpoint: str, **kw) -> StreamingQuery:
+                        checkpoint: str, *, files_per_trigger: int = 16,
+                        continuous: bool = False) -> StreamingQuery:
     """Row-key enrichment from the wide-column store as files land."""
     lookup = materialise_lookup(C.row_key_lookup(cells), f"{checkpoint}/lookup")
-    return enrich_with_lookup(spark, landing_dir, lookup, out_dir, checkpoint, **kw)
+    return enrich_with_lookup(spark, landing_dir, lookup, out_dir, checkpoint,
+                              files_per_trigger=files_per_trigger, continuous=continuous)
 
 
 def stream_enrich_entities(spark: SparkSession, landing_dir: str, entities: DataFrame,
-                           out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
+                           out_dir: str, checkpoint: str, *, files_per_trigger: int = 16,
+                           continuous: bool = False) -> StreamingQuery:
     """Entity-store enrichment (every source row kept) as files land."""
     lookup = materialise_lookup(E.keyed_numbers(entities), f"{checkpoint}/lookup")
-    return enrich_with_lookup(spark, landing_dir, lookup, out_dir, checkpoint, **kw)
+    return enrich_with_lookup(spark, landing_dir, lookup, out_dir, checkpoint,
+                              files_per_trigger=files_per_trigger, continuous=continuous)
 
 
 def stream_enrich_service(spark: SparkSession, landing_dir: str, client_factory, out_dir: str,
-                          checkpoint: str, batch_size: int = 1000, **kw) -> StreamingQuery:
+                          checkpoint: str, batch_size: int = 1000, *, files_per_trigger: int = 16,
+                          continuous: bool = False) -> StreamingQuery:
     """Enrichment through the batched lookup service (at most ``batch_size``
     keys a call) as files land."""
     def each(batch: DataFrame) -> DataFrame:
         return service.lookup_join_service(batch, client_factory, batch_size)
 
-    return _start(landed(spark, landing_dir, **kw), each, out_dir, checkpoint)
+    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, out_dir,
+                  checkpoint, continuous=continuous)
 
 
 # ---------------------------------------------------------------- checks
 
 def stream_validate(spark: SparkSession, landing_dir: str, valid_dir: str, quarantine_dir: str,
-                    checkpoint: str, **kw) -> list[StreamingQuery]:
+                    checkpoint: str, *, files_per_trigger: int = 16,
+                    continuous: bool = False) -> list[StreamingQuery]:
     """Route valid rows and quarantined rows (with their reason) to two sinks.
 
     Two queries over the same landing folder, each with its own checkpoint,
@@ -145,15 +159,21 @@ def stream_validate(spark: SparkSession, landing_dir: str, valid_dir: str, quara
         checked = quality.with_verdict(batch.select(*SOURCE_FIELDS), quality.source_rules())
         return checked.select(*SOURCE_FIELDS, "valid", "reason")
 
-    good = _start(landed(spark, landing_dir, **kw), lambda b: verdict(b).where("valid"),
-                  valid_dir, f"{checkpoint}/valid")
-    bad = _start(landed(spark, landing_dir, **kw), lambda b: verdict(b).where(~F.col("valid")),
-                 quarantine_dir, f"{checkpoint}/quarantine")
-    return [good, bad]
+    def valid(batch: DataFrame) -> DataFrame:
+        return verdict(batch).where("valid")
+
+    def quarantined(batch: DataFrame) -> DataFrame:
+        return verdict(batch).where(~F.col("valid"))
+
+    return [_start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), fn, out,
+                   f"{checkpoint}/{name}", continuous=continuous)
+            for name, fn, out in (("valid", valid, valid_dir),
+                                  ("quarantine", quarantined, quarantine_dir))]
 
 
 def stream_late_rows(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                     lateness_seconds: int = 3600, **kw) -> StreamingQuery:
+                     lateness_seconds: int = 3600, *, files_per_trigger: int = 16,
+                     continuous: bool = False) -> StreamingQuery:
     """Rows that landed more than ``lateness_seconds`` after the earliest row of
     their file, with the delay in whole seconds.  A landed file arrives whole
     within one micro-batch, so each file's earliest row is in the batch."""
@@ -161,17 +181,18 @@ def stream_late_rows(spark: SparkSession, landing_dir: str, out_dir: str, checkp
         # One row per landed file of this micro-batch: bounded by the files
         # per trigger, so broadcasting it keeps a large file's rows spread.
         first = F.broadcast(batch.groupBy("src_file").agg(F.min("landed_at").alias("_first")))
-        delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("_first")) / 1_000_000)
+        gap = F.unix_micros("landed_at") - F.unix_micros("_first")
         return (batch.join(first, "src_file")
-                .withColumn("delay_seconds", delay.cast("long"))
-                .where(F.unix_micros("landed_at") - F.unix_micros("_first") > lateness_seconds * 1_000_000)
+                .where(gap > lateness_seconds * 1_000_000)
+                .withColumn("delay_seconds", F.floor(gap / 1_000_000).cast("long"))
                 .select("src_file", "landed_at", *SOURCE_FIELDS, "delay_seconds"))
 
-    return _start(landed(spark, landing_dir, **kw), each, out_dir, checkpoint)
+    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, out_dir,
+                  checkpoint, continuous=continuous)
 
 
-def stream_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                 **kw) -> StreamingQuery:
+def stream_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, *,
+                 files_per_trigger: int = 16, continuous: bool = False) -> StreamingQuery:
     """Pass each distinct landed row on once, across micro-batches and restarts.
 
     The rows already passed on are the output itself, so no separate state is
@@ -195,21 +216,23 @@ def stream_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
         same = [distinct[c].eqNullSafe(seen[c]) for c in cols]
         return distinct.join(seen, same, "left_anti")
 
-    return _start(landed(spark, landing_dir, **kw), each, out_dir, checkpoint)
+    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, out_dir,
+                  checkpoint, continuous=continuous)
 
 
-def stream_hourly_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                         **kw) -> StreamingQuery:
+def stream_hourly_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, *,
+                         files_per_trigger: int = 16, continuous: bool = False) -> StreamingQuery:
     """Rows and number totals per state and UTC landing hour, kept as state and
     published as updates; late rows update their own hour."""
-    counts = (landed(spark, landing_dir, **kw)
+    counts = (landed(spark, landing_dir, files_per_trigger=files_per_trigger)
               .groupBy("state", F.window("landed_at", "1 hour").start.alias("window_start"))
               .agg(F.count("*").alias("rows"), F.sum("number").alias("sum_number")))
-    return _start(counts, lambda b: b, out_dir, checkpoint, mode="update")
+    return _start(counts, lambda b: b, out_dir, checkpoint, mode="update", continuous=continuous)
 
 
 def stream_match_rate_by_file(spark: SparkSession, landing_dir: str, cells: DataFrame,
-                              out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
+                              out_dir: str, checkpoint: str, *, files_per_trigger: int = 16,
+                              continuous: bool = False) -> StreamingQuery:
     """Per landed file: rows, rows the wide-column store enriches, and first and
     last landing time.
 
@@ -231,7 +254,8 @@ def stream_match_rate_by_file(spark: SparkSession, landing_dir: str, cells: Data
                      F.min("first_landed").alias("first_landed"),
                      F.max("last_landed").alias("last_landed")))
 
-    return _start(landed(spark, landing_dir, **kw), each, out_dir, checkpoint)
+    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, out_dir,
+                  checkpoint, continuous=continuous)
 
 
 FILE_TOTALS_SCHEMA = tables.schema(
@@ -246,23 +270,22 @@ def read_file_totals(spark: SparkSession, out_dir: str) -> DataFrame:
                  F.min("first_landed").alias("first_landed"), F.max("last_landed").alias("last_landed")))
 
 
-def stream_entity_upsert(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint: str,
-                         **kw) -> StreamingQuery:
+def stream_entity_upsert(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint: str, *,
+                         files_per_trigger: int = 1, continuous: bool = False) -> StreamingQuery:
     """Apply load files to the entity store as they land.
 
     Each micro-batch publishes only the entities its files bring (one per
     key: the row of the latest file, then the largest number), so a batch
     costs what its files hold, not what the store holds.  The store itself is
     :func:`entity_store_view`: the base snapshot with every key replaced whole
-    by its latest published change.  Files are taken one per micro-batch in
-    arrival order, so a later file wins over an earlier one.
+    by its latest published change.  Files are taken one per micro-batch by
+    default, in arrival order, so a later file wins over an earlier one.
     """
-    kw.setdefault("files_per_trigger", 1)
-
     def each(batch: DataFrame) -> DataFrame:
         return E.to_entities(E.latest_load_rows(batch))
 
-    return _start(landed(spark, landing_dir, LOAD_SCHEMA, **kw), each, changes_dir, checkpoint)
+    return _start(landed(spark, landing_dir, LOAD_SCHEMA, files_per_trigger), each, changes_dir,
+                  checkpoint, continuous=continuous)
 
 
 def entity_store_view(spark: SparkSession, changes_dir: str, base: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def test_enrichment_stream_restarts_without_loss_or_repeats(spark, scratch):
     assert got == expected
 
 
-def test_checks_streams_match_brute_force(spark, scratch):
+def test_check_streams_match_brute_force(spark, scratch):
     landing = f"{scratch}/landing"
     for f in (0, 1):
         _land(spark, landing, f)

@@ -192,15 +192,19 @@ def _read_units(spark: SparkSession, parts: str) -> DataFrame:
 
 
 def resumable_enrich(spark: SparkSession, source: DataFrame, lookup: DataFrame, work_dir: str,
-                     units_per_job: int = 32, max_units: int | None = None) -> DataFrame | None:
+                     units_per_job: int | None = None, max_units: int | None = None,
+                     max_jobs: int = 64) -> DataFrame | None:
     """Row-key enrichment in units of landed files that survives stops.
 
-    Pending units are enriched ``units_per_job`` at a time; each job writes
-    its units' rows (replacing any partial earlier output of those units)
-    and then records the units in a durable progress log.  A restart skips
-    logged units.  ``max_units`` bounds the units done in this call.  Once
-    every unit is done the single ``out.avro`` is published and returned;
-    until then the result is ``None``.
+    Pending units are enriched ``units_per_job`` at a time (default: enough
+    that a whole run takes at most ``max_jobs`` jobs); each job takes a
+    contiguous slice of the sorted file names, so its filter is a name range
+    that Parquet statistics can prune plus the exact slice.  A job writes its
+    units' rows (replacing any partial earlier output of those units) and
+    then records the units in a durable progress log; a restart skips logged
+    units.  ``max_units`` bounds the units done in this call.  Once every
+    unit is done the single ``out.avro`` is published and returned; until
+    then the result is ``None``.
     """
     parts, progress = f"{work_dir}/parts", f"{work_dir}/progress"
     final = f"{work_dir}/out.avro"
@@ -213,9 +217,11 @@ def resumable_enrich(spark: SparkSession, source: DataFrame, lookup: DataFrame,
     pending = [u for u in units if u not in done]
     if max_units is not None:
         pending = pending[:max_units]
-    for i in range(0, len(pending), units_per_job):
-        chunk = pending[i:i + units_per_job]
-        _write_units(_enriched_units(source.where(F.col(UNIT).isin(chunk)), lookup), parts)
+    per_job = units_per_job or max(1, -(-len(units) // max_jobs))
+    for i in range(0, len(pending), per_job):
+        chunk = pending[i:i + per_job]
+        in_slice = F.col(UNIT).between(chunk[0], chunk[-1]) & F.col(UNIT).isin(chunk)
+        _write_units(_enriched_units(source.where(in_slice), lookup), parts)
         spark.createDataFrame([(u,) for u in chunk], "src_file string").coalesce(1) \
             .write.mode("append").parquet(progress)
         done.update(chunk)

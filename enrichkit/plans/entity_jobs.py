@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import keys
 from ..operators import cells as C, entities as E, quality
 from ..sources import tables, workspace
 from .common import output_folder
@@ -142,6 +143,26 @@ def validate_ref_names(spark: SparkSession, tables_dir: str,
     return out
 
 
+def replay_report(load: DataFrame, store: DataFrame) -> DataFrame:
+    """How applying each load file in ascending order changes the store, in
+    one pass: per file, its distinct keys, those that already existed as
+    DistinctNames (in the store or from an earlier file) and the store size
+    after it (upserts never remove entities, so the size grows by the keys
+    a file adds).  The per-file table is small (one row per file)."""
+    file_keys = load.select("src_file", keys.composite_key("name", "year").alias("key")).distinct()
+    first = file_keys.groupBy("key").agg(F.min("src_file").alias("_first"))
+    existed = (store.where(F.col("kind") == E.DISTINCT_NAMES).select("key").distinct()
+               .withColumn("_existed", F.lit(True)))
+    flagged = file_keys.join(first, "key").join(existed, "key", "left")
+    old = F.col("_existed").isNotNull() | (F.col("_first") < F.col("src_file"))
+    per_file = (flagged.groupBy("src_file")
+                .agg(F.count("*").alias("keys"), F.sum(old.cast("long")).alias("replaced"),
+                     F.sum((~old).cast("long")).alias("added")))
+    grown = F.sum("added").over(Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, 0))
+    base = store.count()
+    return per_file.select("src_file", "keys", "replaced", (F.lit(base) + grown).cast("long").alias("entities"))
+
+
 def entity_load_replay(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the load files one at a time, in ascending file order, to the
     entity store, writing a snapshot after each file.
@@ -150,36 +171,25 @@ def entity_load_replay(spark: SparkSession, tables_dir: str, output_dir: str | N
     lives in the snapshots: ``<output>/after-<n>`` exists only once file n is
     fully applied (a folder is published by rename), so a rerun with the same
     ``output_dir`` resumes after the last applied file.  Returns one row per
-    file: distinct keys, keys that already existed as DistinctNames, and the
-    store size after it.
+    file (:func:`replay_report`), also written to ``<output>/report``.
     """
     folder = output_folder(spark, "entity_load_replay", output_dir)
     load = tables.ref_names(spark, tables_dir)
+    base = tables.name_entities(spark, tables_dir)
     files = [r.src_file for r in load.select("src_file").distinct().orderBy("src_file").collect()]
-    store = tables.name_entities(spark, tables_dir)
-    report = []
+    store = base
     for n, src_file in enumerate(files):
         snap = f"{folder}/after-{n:06d}"
         if not workspace.exists(spark, snap):
             incoming = loaded_entities(load.where(F.col("src_file") == F.lit(src_file)))
-            existing_keys = store.where(F.col("kind") == E.DISTINCT_NAMES).select("key")
-            replaced = incoming.join(existing_keys, "key", "left_semi").count()
             staging = f"{folder}/_staging-{uuid.uuid4().hex[:8]}"
             E.upsert(store, incoming).write.parquet(staging)
-            size = spark.read.parquet(staging).count()
-            spark.createDataFrame(
-                [(src_file, incoming.count(), replaced, size)],
-                "src_file string, keys bigint, replaced bigint, entities bigint",
-            ).coalesce(1).write.parquet(f"{staging}/_report")
             workspace.rename(spark, staging, snap)
         store = spark.read.parquet(snap)
-        report.append(spark.read.parquet(f"{snap}/_report"))
-    if not report:
-        return spark.createDataFrame([], "src_file string, keys bigint, replaced bigint, entities bigint")
-    out = report[0]
-    for r in report[1:]:
-        out = out.unionByName(r)
-    return out
+    report = f"{folder}/report"
+    if not workspace.exists(spark, report):
+        replay_report(load, base).write.parquet(report)
+    return spark.read.parquet(report)
 
 
 # ------------------------------------- expected results, stated as DuckDB SQL

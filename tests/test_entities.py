@@ -61,3 +61,18 @@ def test_top_k_ranks_in_order(spark):
     df = spark.createDataFrame([(i % 7, i) for i in range(50)], "a int, b int")
     got = E.top_k(df, [F.col("a").desc(), F.col("b").asc()], 5).collect()
     assert [(r["rank"], r.a, r.b) for r in got] == [(1, 6, 6), (2, 6, 13), (3, 6, 20), (4, 6, 27), (5, 6, 34)]
+
+
+def test_replay_ends_where_a_single_load_ends_and_resumes(spark, data_dir, scratch):
+    from enrichkit.plans import entity_jobs
+    from enrichkit.sources import workspace
+    tables_dir = f"{data_dir}/sf0.001"
+    first = sorted(map(tuple, entity_jobs.entity_load_replay(spark, tables_dir, scratch).collect()))
+    snapshots = [p for p in workspace.list_folders(spark, scratch) if "/after-" in p]
+    final = spark.read.parquet(snapshots[-1])
+    loaded = entity_jobs.load_entities(spark, tables_dir)
+    assert sorted(map(tuple, E.flat_entities(final).select(*entity_jobs.FLAT_STORE_COLUMNS).collect()),
+                  key=repr) == sorted(map(tuple, loaded.drop("loaded").collect()), key=repr)
+    again = sorted(map(tuple, entity_jobs.entity_load_replay(spark, tables_dir, scratch).collect()))
+    assert again == first
+    assert [p for p in workspace.list_folders(spark, scratch) if "/after-" in p] == snapshots

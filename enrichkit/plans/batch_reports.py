@@ -6,59 +6,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import batching, cells as C, joins
-from ..sources import tables
+from ..sources import tables, workspace
+from .common import output_folder, publish_table
 from .shared_sql import BATCHES_CTES, LOOKUP_ROWS_CTES, with_ctes
 
 
-def _batched(spark: SparkSession, tables_dir: str, size: int) -> DataFrame:
-    return batching.assign_batches(tables.name_counts(spark, tables_dir, landed=False), size)
+def _batch_report(spark: SparkSession, tables_dir: str, job: str, output_dir: str | None, size: int,
+                  report) -> DataFrame:
+    """Number the rows into batches, build ``report`` from them, write it as a
+    table under the output folder, then remove the sorted scratch copy the
+    numbering needed (made by this run) and return the table."""
+    batching.check_batch_size(size)
+    folder = output_folder(spark, job, output_dir)
+    scratch = workspace.run_folder(spark, "numbered")
+    batched = batching.assign_batches(tables.name_counts(spark, tables_dir, landed=False), size,
+                                      scratch=scratch)
+    result = publish_table(report(batched), folder)
+    workspace.remove_own(spark, scratch)
+    return result
 
 
-def state_batches(spark: SparkSession, tables_dir: str,
+def state_batches(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                   batch_size: int = batching.BATCH_SIZE) -> DataFrame:
     """Every batch's row count and number total."""
-    batching.check_batch_size(batch_size)
-    return (_batched(spark, tables_dir, batch_size).groupBy("state", "batch_id")
-            .agg(F.count("*").alias("rows"), F.sum("number").alias("sum_number")))
+    def report(batched: DataFrame) -> DataFrame:
+        return (batched.groupBy("state", "batch_id")
+                .agg(F.count("*").alias("rows"), F.sum("number").alias("sum_number")))
+    return _batch_report(spark, tables_dir, "state_batches", output_dir, batch_size, report)
 
 
-def state_batches_nested(spark: SparkSession, tables_dir: str,
+def state_batches_nested(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                          batch_size: int = batching.BATCH_SIZE) -> DataFrame:
     """Every batch as one row holding its source rows in position order."""
-    return batching.nest_batches(_batched(spark, tables_dir, batch_size))
+    return _batch_report(spark, tables_dir, "state_batches_nested", output_dir, batch_size,
+                         batching.nest_batches)
 
 
-def batch_last_rows(spark: SparkSession, tables_dir: str,
+def batch_last_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     batch_size: int = batching.BATCH_SIZE) -> DataFrame:
     """Per batch and key, the last row (greatest position) and the key's rows."""
-    groups = batching.batch_key_groups(_batched(spark, tables_dir, batch_size))
-    return groups.select("state", "batch_id", F.col("last_gender").alias("gender"), "year", "name",
-                         F.col("last_number").alias("number"), "rows")
+    def report(batched: DataFrame) -> DataFrame:
+        groups = batching.batch_key_groups(batched)
+        return groups.select("state", "batch_id", F.col("last_gender").alias("gender"), "year", "name",
+                             F.col("last_number").alias("number"), "rows")
+    return _batch_report(spark, tables_dir, "batch_last_rows", output_dir, batch_size, report)
 
 
-def repeated_keys_in_batches(spark: SparkSession, tables_dir: str,
+def repeated_keys_in_batches(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                              batch_size: int = batching.BATCH_SIZE) -> DataFrame:
     """Keys occurring more than once in a batch, with their distinct genders."""
-    batched = _batched(spark, tables_dir, batch_size)
-    return (batched.where(F.col("name").isNotNull() & F.col("year").isNotNull())
-            .groupBy("state", "batch_id", "name", "year")
-            .agg(F.count("*").alias("rows"), F.count_distinct("gender").alias("genders"))
-            .where(F.col("rows") >= 2))
+    def report(batched: DataFrame) -> DataFrame:
+        return (batched.where(F.col("name").isNotNull() & F.col("year").isNotNull())
+                .groupBy("state", "batch_id", "name", "year")
+                .agg(F.count("*").alias("rows"), F.count_distinct("gender").alias("genders"))
+                .where(F.col("rows") >= 2))
+    return _batch_report(spark, tables_dir, "repeated_keys_in_batches", output_dir, batch_size, report)
 
 
-def lossy_mode_row_diff(spark: SparkSession, tables_dir: str,
+def lossy_mode_row_diff(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                         batch_size: int = batching.BATCH_SIZE) -> DataFrame:
     """Per state, rows and totals of row-key lookups under the three
     repeated-key behaviours: keep all, n copies of the last row, last once."""
-    groups = batching.batch_key_groups(_batched(spark, tables_dir, batch_size))
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir)).select(*joins.KEY)
-    matched = groups.join(lookup, joins.KEY, "left_semi")
-    return (matched.groupBy("state")
-            .agg(F.sum("rows").alias("rows_each"),
-                 F.sum("sum_number").alias("sum_each"),
-                 F.sum(F.col("rows") * F.col("last_number")).alias("sum_last_repeated"),
-                 F.count("*").alias("rows_last_once"),
-                 F.sum("last_number").alias("sum_last_once")))
+
+    def report(batched: DataFrame) -> DataFrame:
+        groups = batching.batch_key_groups(batched)
+        matched = groups.join(lookup, joins.KEY, "left_semi")
+        return (matched.groupBy("state")
+                .agg(F.sum("rows").alias("rows_each"),
+                     F.sum("sum_number").alias("sum_each"),
+                     F.sum(F.col("rows") * F.col("last_number")).alias("sum_last_repeated"),
+                     F.count("*").alias("rows_last_once"),
+                     F.sum("last_number").alias("sum_last_once")))
+    return _batch_report(spark, tables_dir, "lossy_mode_row_diff", output_dir, batch_size, report)
 
 
 # ------------------------------------- expected results, stated as DuckDB SQL

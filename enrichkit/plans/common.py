@@ -12,6 +12,13 @@ def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else workspace.run_folder(spark, job)
 
 
+def publish_table(df: DataFrame, folder: str, name: str = "result") -> DataFrame:
+    """Write a job's result as a Parquet table under ``folder`` and return it read back."""
+    path = f"{folder.rstrip('/')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def publish_enriched(enriched: DataFrame, folder: str, file_name: str = "out.avro") -> DataFrame:
     """Write enriched rows to one Avro file and return them read back."""
     path = avro.write_single_avro(enriched, folder, file_name)

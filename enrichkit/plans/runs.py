@@ -20,7 +20,7 @@ from ..operators import batching, joins, service
 from ..sources import avro, tables, workspace
 from ..sources.tables import ENRICHED_FIELDS, ENRICHED_SCHEMA, SOURCE_FIELDS
 from . import enrichment
-from .common import output_folder, publish_enriched
+from .common import output_folder, publish_enriched, publish_table
 
 
 def _stand_in(spark: SparkSession, tables_dir: str, folder: str, client_factory):
@@ -40,7 +40,8 @@ def service_batch_calls(spark: SparkSession, tables_dir: str, output_dir: str |
     folder = output_folder(spark, "service_batch_calls", output_dir)
     factory = _stand_in(spark, tables_dir, folder, client_factory)
     source = tables.name_counts(spark, tables_dir, landed=False)
-    batched = batching.assign_batches(source, batch_size).where(service.sendable())
+    scratch = workspace.run_folder(spark, "numbered")
+    batched = batching.assign_batches(source, batch_size, scratch=scratch).where(service.sendable())
     service.ship_package()
 
     def call(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -52,9 +53,12 @@ def service_batch_calls(spark: SparkSession, tables_dir: str, output_dir: str |
         return pd.DataFrame({"state": [pdf["state"].iloc[0]], "batch_id": [int(pdf["batch_id"].iloc[0])],
                              "keys": [len(request)], "hits": [sum(a is not None for a in answers)]})
 
-    return (batched.select("state", "batch_id", "name", "year")
-            .groupBy("state", "batch_id")
-            .applyInPandas(call, "state string, batch_id bigint, keys bigint, hits bigint"))
+    calls = (batched.select("state", "batch_id", "name", "year")
+             .groupBy("state", "batch_id")
+             .applyInPandas(call, "state string, batch_id bigint, keys bigint, hits bigint"))
+    result = publish_table(calls, folder, "calls")
+    workspace.remove_own(spark, scratch)
+    return result
 
 
 def key_summary(chunk: pa.Table, client: Any) -> pa.Table:

@@ -54,6 +54,28 @@ def enrich_last_in_batch(source: DataFrame, lookup: DataFrame, repeat: bool,
                          F.col("last_number").alias("number"), F.col("ref").alias("refNumber"))
 
 
+DUPLICATES = ("each", "last_repeated", "last_once")
+
+
+def lookup_join(source: DataFrame, lookup: DataFrame, duplicates: str = "each",
+                batch_size: int = batching.BATCH_SIZE, scratch: str | None = None) -> DataFrame:
+    """Enrich ``source`` from a ``(name, year, ref)`` lookup side, choosing how
+    rows that share a key within a per-state batch are treated:
+
+    * ``"each"`` (default): every source row is kept; batches play no part.
+    * ``"last_repeated"``: n rows of a key in a batch become n copies of the
+      last one, as a multi-get returning one result per requested key does.
+    * ``"last_once"``: they become the last one once, as a multi-get that
+      de-duplicates its keys does.
+    """
+    if duplicates not in DUPLICATES:
+        raise ValueError(f"duplicates must be one of {DUPLICATES}, got {duplicates!r}")
+    batching.check_batch_size(batch_size)
+    if duplicates == "each":
+        return enrich(source, lookup)
+    return enrich_last_in_batch(source, lookup, duplicates == "last_repeated", batch_size, scratch)
+
+
 def matched_flags(keys_df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Mark each row of ``keys_df`` with ``<name> = true`` when ``(name, year)``
     has a row in that unique lookup side (left joins, no row multiplied)."""

@@ -76,6 +76,14 @@ def test_last_per_key_once_or_repeated(spark):
                                                                     ("CA", "F", 1991, "Bo", 1)], key=repr)
 
 
+def test_lookup_join_names_the_three_behaviours(spark):
+    src = spark.createDataFrame(ROWS, SOURCE)
+    for mode, expected in (("each", 3), ("last_repeated", 3), ("last_once", 2)):
+        assert joins.lookup_join(src, _lookup(spark), mode).count() == expected
+    with pytest.raises(ValueError):
+        joins.lookup_join(src, _lookup(spark), "first")
+
+
 def test_flattening_undoes_nesting(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["CA", "NY"]), rnd.choice(["F", None]), rnd.choice([1990, None]),

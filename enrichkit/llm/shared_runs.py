@@ -139,6 +139,16 @@ def shared_only(batch: pa.RecordBatch, anchors: Callable[[list[bytes]], Anchored
     return found.take(np.flatnonzero(listed(found.anchor, lists))), texts
 
 
+def joined_spans(doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of run starts with those that follow one another in a document made one."""
+    order = np.lexsort((first, doc))
+    doc, first, last = doc[order], first[order], last[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (first[1:] != last[:-1] + 1)
+    begin = np.flatnonzero(new)
+    return doc[begin], first[begin], last[np.append(begin[1:], len(doc)) - 1] if len(doc) else last
+
+
 def listed(anchor: np.ndarray, lists: pa.Array) -> np.ndarray:
     """Which anchors stand in any of the lists."""
     return np.isin(anchor, np.unique(lists.flatten().to_numpy()).view(np.uint64))

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ..operators.service import ship_package
 from .hashing import Runs, byte_values, map_texts, mix, word_spans
-from .shared_runs import NO_ID, Anchored, anchored, identified, listed, text_chunks, with_shared_anchors
+from .shared_runs import (NO_ID, Anchored, anchored,
+                          identified, joined_spans, listed, text_chunks, with_shared_anchors)
 from .statistics import covered
 
 WINDOW = 35
@@ -75,8 +76,7 @@ def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = np.bincount(number, minlength=1)[number] > 1
         tell = new & twice
         paths.append((doc[twice], first[twice], first[twice]))
-        doc_p, first_p, last_p = (np.concatenate(c) for c in zip(*paths))
-        yield batch_of(doc_p, first_p, last_p, None, None, 0)
+        yield batch_of(*joined_spans(*(np.concatenate(c) for c in zip(*paths))), None, None, 0)
         yield batch_of(doc[~twice], first[~twice], first[~twice], anchor[~twice], edge[~twice], 1)
         yield batch_of(doc[tell], None, None, anchor[tell], edge[tell], 2)
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from ..operators.service import ship_package
 from .hashing import byte_values, map_texts
-from .shared_runs import NO_ID, Anchored, anchored, identified, shared_only, with_shared_anchors
+from .shared_runs import (NO_ID, Anchored, anchored,
+                          identified, joined_spans, shared_only, with_shared_anchors)
 from .statistics import covered
 
 SIZE = 100
@@ -137,12 +138,15 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((found.first, doc, found.span, found.anchor))
         found, doc = found.take(order), doc[order]
         again = later_copies(found.anchor, found.span, doc, found.first)
-        text = [None if known else texts[n][a:b + SIZE] for known, n, a, b in
-                zip(*(c.tolist() for c in (again, found.text, found.first, found.last)))]
-        bucket = np.where(again, doc ^ found.first, found.anchor.view(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(bucket), pa.array(doc), pa.array(found.first), pa.array(found.last), pa.array(found.ahead),
-             pa.array(text, pa.binary())], ["bucket", "doc_id", "first", "last", "ahead", "text"])
+        known = joined_spans(doc[again], found.first[again], found.last[again])
+        found, doc = found.take(np.flatnonzero(~again)), doc[~again]
+        text = [texts[n][a:b + SIZE] for n, a, b in zip(*(c.tolist() for c in (found.text, found.first, found.last)))]
+        for columns in ((known[0] ^ known[1], *known, None, None),
+                        (found.anchor.view(np.int64), doc, found.first, found.last, found.ahead, text)):
+            kinds = [pa.int64()] * 5 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(columns[1]), k) if c is None else pa.array(c, k) for c, k in zip(columns, kinds)],
+                ["bucket", "doc_id", "first", "last", "ahead", "text"])
 
 
 def later_copies(anchor: np.ndarray, span: np.ndarray, doc: np.ndarray, first: np.ndarray) -> np.ndarray:

@@ -96,9 +96,9 @@ def anchors_of(texts: list[bytes], anchors: Callable[[list[bytes]], Anchored]) -
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` as bytes; a null doc_id becomes the smallest number, so that it joins."""
+    """``doc_id`` and ``text`` as bytes; a null text is empty, a null doc_id the smallest number, so that it joins."""
     return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
-                       F.col("text").cast("binary").alias("text"))
+                       F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
 
 
 def with_shared_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], Anchored]) -> DataFrame:
@@ -111,7 +111,7 @@ def with_shared_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], Anchor
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            found = anchors_of([t or b"" for t in batch.column(1).to_pylist()], anchors)
+            found = anchors_of(batch.column(1).to_pylist(), anchors)
             found = found.take(np.lexsort((found.span, found.anchor, found.text)))
             new = np.ones(len(found.text), bool)
             new[1:] = False

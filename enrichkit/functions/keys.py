@@ -36,7 +36,7 @@ def split_key(key: Column | str = "key") -> tuple[Column, Column]:
     share one partitioning of the source rows.
     """
     k = _col(key)
-    pattern = r"(?s)^(.*)\|(-?[0-9]+)$"
+    pattern = r"(?s)^(.*)\|(-?[0-9]+)\z"
     year_text = F.regexp_extract(k, pattern, 2)
     parsed = F.when(year_text != "", year_text).try_cast("bigint")
     canonical = parsed.isNotNull() & (parsed.cast("string") == year_text)

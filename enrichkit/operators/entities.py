@@ -34,8 +34,8 @@ def to_entities(df: DataFrame, kind: str = DISTINCT_NAMES,
         F.array(*[F.lit(u) for u in unindexed]).cast("array<string>").alias("unindexed"))
 
 
-def flat_entities(entities: DataFrame) -> DataFrame:
-    """Entities with typed properties.
+def flat_entities(entities: DataFrame, *more: str) -> DataFrame:
+    """Entities with typed properties, and the columns ``more``.
 
     Columns: kind, key, name (JSON string or null), year and row_number (JSON
     integers or null), row_number_state ('integer', 'null', 'absent',
@@ -50,7 +50,7 @@ def flat_entities(entities: DataFrame) -> DataFrame:
         P.prop_state("_v", NUMBER_PROPERTY).alias("row_number_state"),
         P.property_count("properties").alias("n_properties"),
         F.size("unindexed").cast("int").alias("n_unindexed"),
-        "unindexed")
+        "unindexed", *more)
 
 
 def valid_entities(entities: DataFrame, kind: str = DISTINCT_NAMES,

@@ -54,7 +54,7 @@ def with_verdict(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
 
 
 def canonical_state(c: Column) -> Column:
-    return c.rlike("^[A-Z]{2}$")
+    return c.rlike(r"^[A-Z]{2}\z")
 
 
 def canonical_gender(c: Column) -> Column:
@@ -80,10 +80,12 @@ def column_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: rows, nulls and distinct non-null values (exact).
 
     Columns are unpivoted to ``(column, value-as-text)`` so one shuffle counts
-    all of them; text keeps distinctness exact for strings, numbers and
-    timestamps alike.
+    all of them; text keeps distinctness exact for strings and numbers, and
+    timestamps count as microseconds, which no change of the clock repeats.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+    instants = {c for c, kind in df.dtypes if kind == "timestamp"}
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"),
+                               (F.unix_micros(c) if c in instants else F.col(c)).cast("string").alias("value"))
                       for c in columns])
     cells = df.select(F.inline(pairs))
     per_value = cells.groupBy("column", "value").agg(F.count("*").alias("n"))

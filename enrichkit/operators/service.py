@@ -66,6 +66,8 @@ def _close_all(clients: dict) -> None:
 def shared_client(factory: Callable[[], Any]) -> Any:
     """The worker's client for ``factory``, created on first use.
 
+    A worker holds one client; asking for another closes it, so a long
+    session keeps none of its earlier runs.
     Clients are keyed by the factory's ``cache_key`` (falling back to its
     ``repr``), so a factory's key must differ whenever its clients would.
     """
@@ -73,6 +75,7 @@ def shared_client(factory: Callable[[], Any]) -> Any:
     key = getattr(factory, "cache_key", None) or repr(factory)
     client = clients.get(key)
     if client is None:
+        _close_all(clients)
         client = factory()
         clients[key] = client
     return client
@@ -148,49 +151,53 @@ def lookup_join_service(source: DataFrame, client_factory: Callable[[], Any],
     return map_batches(rows, _lookup_chunk(value), schema, client_factory, batch_size)
 
 
+def by_key(rows: DataFrame) -> DataFrame:
+    """Rows sorted by name and year, so that each call asks for neighbouring keys.
+
+    Range partitions are cut by a unique third column, so a key with very
+    many rows spreads over several tasks.
+    """
+    return (rows.withColumn("_tie", F.monotonically_increasing_id())
+            .repartitionByRange("name", "year", "_tie").sortWithinPartitions("name", "year").drop("_tie"))
+
+
 class TableLookupService:
     """Client factory for a lookup service backed by a Parquet table
-    ``(name string, year int|bigint, ref bigint)`` with unique ``(name, year)``.
+    ``(name string, year int|bigint, ref bigint)``, sorted by unique ``(name, year)``.
 
-    It stands in for a remote key-value service.  A table of at most
-    ``max_resident_rows`` rows (read from the Parquet footers, so the bound is
-    checked, not assumed) is loaded once per worker into a hash map; a larger
-    one is queried per call with a pushed-down ``name IN (...)`` filter, so
-    memory stays bounded whatever the table size.
+    It stands in for a remote key-value service.  A call reads only the row
+    groups between its smallest and greatest name and keeps only the keys
+    asked for, so memory depends on the call and not on the table.  Requests
+    should come in key order (:func:`by_key`).
     """
 
-    def __init__(self, path: str, max_resident_rows: int = 5_000_000):
+    def __init__(self, path: str):
         from ..sources.workspace import local_path
         self.path = local_path(path)
-        self.max_resident_rows = max_resident_rows
         self.cache_key = ("table-lookup", self.path)
 
     def __call__(self) -> "_TableLookupClient":
-        return _TableLookupClient(self.path, self.max_resident_rows)
+        return _TableLookupClient(self.path)
 
 
 class _TableLookupClient:
-    def __init__(self, path: str, max_resident_rows: int):
+    def __init__(self, path: str):
         import pyarrow.dataset as ds
         self.dataset = ds.dataset(path, format="parquet")
-        rows = sum(f.metadata.num_rows for f in self.dataset.get_fragments())
-        self.resident: dict | None = None
-        if rows <= max_resident_rows:
-            t = self.dataset.to_table(columns=["name", "year", "ref"])
-            self.resident = dict(zip(zip(t.column("name").to_pylist(), t.column("year").to_pylist()),
-                                     t.column("ref").to_pylist()))
 
     def lookup(self, keys: list[tuple[str, int]]) -> list[int | None]:
-        if self.resident is not None:
-            table = self.resident
-        else:
-            import pyarrow.dataset as ds
-            names = sorted({n for n, _ in keys})
-            t = self.dataset.to_table(columns=["name", "year", "ref"],
-                                      filter=ds.field("name").isin(names))
-            table = dict(zip(zip(t.column("name").to_pylist(), t.column("year").to_pylist()),
-                             t.column("ref").to_pylist()))
-        return [table.get(k) for k in keys]
+        import pyarrow.dataset as ds
+        if not keys:
+            return []
+        names = {n for n, _ in keys}
+        name = ds.field("name")
+        wanted = (name >= min(names)) & (name <= max(names)) & name.isin(sorted(names))
+        found, asked = {}, set(keys)
+        for batch in self.dataset.to_batches(columns=["name", "year", "ref"], filter=wanted):
+            for n, y, ref in zip(*(c.to_pylist() for c in batch.columns)):
+                if (n, y) in asked:
+                    found[n, y] = ref
+        return [found.get(k) for k in keys]
 
     def close(self) -> None:
-        self.resident = None
+        self.dataset = None

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 
-def debug_tap(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Pass ``df`` through unchanged while counting its rows.
+def debug_tap(df: DataFrame, name: str, **counts: Column) -> tuple[DataFrame, Observation]:
+    """Pass ``df`` through unchanged while counting its rows, or what ``counts`` names.
 
-    The count is an observed metric, filled in by whatever action consumes
+    A count is an observed metric, filled in by whatever action consumes
     the returned frame; read it from the observation after that action.
     """
     seen = Observation(name)
-    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+    counts = counts or {"rows": F.count(F.lit(1))}
+    return df.observe(seen, *[c.alias(n) for n, c in counts.items()]), seen
 
 
 def log_preview(df: DataFrame, name: str, rows: int = 20) -> None:

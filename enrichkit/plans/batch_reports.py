@@ -18,12 +18,10 @@ def _batch_report(spark: SparkSession, tables_dir: str, job: str, output_dir: st
     numbering needed (made by this run) and return the table."""
     batching.check_batch_size(size)
     folder = output_folder(spark, job, output_dir)
-    scratch = workspace.run_folder(spark, "numbered")
-    batched = batching.assign_batches(tables.name_counts(spark, tables_dir, landed=False), size,
-                                      scratch=scratch)
-    result = publish_table(report(batched), folder)
-    workspace.remove_own(spark, scratch)
-    return result
+    with workspace.scratch_folder(spark, "numbered") as scratch:
+        batched = batching.assign_batches(tables.name_counts(spark, tables_dir, landed=False), size,
+                                          scratch=scratch)
+        return publish_table(report(batched), folder)
 
 
 def state_batches(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -42,6 +40,12 @@ def state_batches_nested(spark: SparkSession, tables_dir: str, output_dir: str |
                          batching.nest_batches)
 
 
+def flatten_state_batches(spark: SparkSession, batches: DataFrame) -> DataFrame:
+    """Batches held as lists (``state``, ``items``) turned back into single rows."""
+    return batching.flatten_batches(batches.select("state", "items")) \
+        .select("state", "gender", "year", "name", "number")
+
+
 def batch_last_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     batch_size: int = batching.BATCH_SIZE) -> DataFrame:
     """Per batch and key, the last row (greatest position) and the key's rows."""

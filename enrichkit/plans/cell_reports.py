@@ -80,7 +80,8 @@ def unused_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-key lookup rows that no name-count row ever asks for."""
     rows = C.lookup_rows(_cells(spark, tables_dir)).where("key_agrees")
     used = (tables.name_counts(spark, tables_dir, landed=False)
-            .select("name", "year").where(F.col("name").isNotNull() & F.col("year").isNotNull()))
+            .select("name", "year").where(F.col("name").isNotNull() & F.col("year").isNotNull())
+            .distinct())  # one row per key, so that a hot key can't crowd the anti join
     unused = rows.join(used, (rows["name"] == used["name"])
                        & (rows["year"].cast("long") == used["year"]), "left_anti")
     return unused.select(codec.hex_upper("row_key").alias("row_key_hex"), "name", "year", "ref")

@@ -19,7 +19,15 @@ def publish_table(df: DataFrame, folder: str, name: str = "result") -> DataFrame
     return df.sparkSession.read.parquet(path)
 
 
-def publish_enriched(enriched: DataFrame, folder: str, file_name: str = "out.avro") -> DataFrame:
-    """Write enriched rows to one Avro file and return them read back."""
-    path = avro.write_single_avro(enriched, folder, file_name)
+def publish_enriched(enriched: DataFrame, folder: str, file_name: str = "out.avro",
+                     single_file: bool = True) -> DataFrame:
+    """Write enriched rows as Avro and return them read back.
+
+    One task writes a single file.  With ``single_file=False``, ``file_name``
+    is a folder to which all tasks write.
+    """
+    if single_file:
+        path = avro.write_single_avro(enriched, folder, file_name)
+    else:
+        path = avro.write_avro(enriched, f"{folder.rstrip('/')}/{file_name}")
     return avro.read_avro(enriched.sparkSession, path, ENRICHED_SCHEMA, "SourceWithRef")

@@ -16,22 +16,29 @@ split for skew.  Only the per-batch variants pay for batch numbering.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import batching, cells as C, entities as E, joins, service, tap
 from ..operators.quality import year_out_of_range
-from ..sources import tables, workspace
+from ..sources import avro, tables, workspace
 from .common import output_folder, publish_enriched
 from .shared_sql import (BATCHES_CTES, ENTITY_NUMBERS_CTES, LOAD_WINNERS_CTES, LOOKUP_ROWS_CTES,
                          with_ctes)
 
-def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def source_rows(spark: SparkSession, tables_dir: str, input_file: str | None = None) -> DataFrame:
+    """Name-count rows of the tables folder, or of Avro files given by a path or glob."""
+    if input_file:
+        return avro.read_avro(spark, input_file, tables.SOURCE_SCHEMA)
     return tables.name_counts(spark, tables_dir, landed=False)
 
 
 def enrich_join_cells(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                      names: str = "utf8") -> DataFrame:
+                      names: str = "utf8", *,
+                      input_file: str | None = None, single_file: bool = True) -> DataFrame:
     """Full join: scan and decode the whole wide-column store, join every
     name-count row on name and year, and publish ``out.avro``.
 
@@ -40,7 +47,7 @@ def enrich_join_cells(spark: SparkSession, tables_dir: str, output_dir: str | No
     """
     folder = output_folder(spark, "enrich_join_cells", output_dir)
     lookup = C.scanned_lookup(tables.name_cells(spark, tables_dir), names)
-    return publish_enriched(joins.enrich(_source(spark, tables_dir), lookup), folder)
+    return publish_enriched(joins.enrich(source_rows(spark, tables_dir, input_file), lookup), folder, single_file=single_file)
 
 
 def enrich_join_cells_escaped(spark: SparkSession, tables_dir: str,
@@ -48,12 +55,13 @@ def enrich_join_cells_escaped(spark: SparkSession, tables_dir: str,
     """Full join with stored names rendered as escaped text (``\\xHH`` for every
     byte outside printable ASCII), so non-ASCII names never match."""
     lookup = C.scanned_lookup(tables.name_cells(spark, tables_dir), "escaped")
-    return joins.enrich(_source(spark, tables_dir), lookup)
+    return joins.enrich(source_rows(spark, tables_dir), lookup)
 
 
 def enrich_batch_cells_keep_all(spark: SparkSession, tables_dir: str,
                                 output_dir: str | None = None,
-                                batch_size: int = batching.BATCH_SIZE) -> DataFrame:
+                                batch_size: int = batching.BATCH_SIZE, *,
+                                input_file: str | None = None, single_file: bool = True) -> DataFrame:
     """Row-key lookups that keep every source row intact.
 
     A row matches when the row key ``name|year`` decodes back to its own name
@@ -63,11 +71,12 @@ def enrich_batch_cells_keep_all(spark: SparkSession, tables_dir: str,
     batching.check_batch_size(batch_size)
     folder = output_folder(spark, "enrich_batch_cells_keep_all", output_dir)
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
-    return publish_enriched(joins.enrich(_source(spark, tables_dir), lookup), folder)
+    return publish_enriched(joins.enrich(source_rows(spark, tables_dir, input_file), lookup), folder, single_file=single_file)
 
 
 def enrich_batch_cells(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                       batch_size: int = batching.BATCH_SIZE) -> DataFrame:
+                       batch_size: int = batching.BATCH_SIZE, *,
+                       input_file: str | None = None, single_file: bool = True) -> DataFrame:
     """Per-batch multi-get from the wide-column store.
 
     Rows of each state are batched by name, year, gender, number; within a
@@ -77,11 +86,9 @@ def enrich_batch_cells(spark: SparkSession, tables_dir: str, output_dir: str | N
     batching.check_batch_size(batch_size)
     folder = output_folder(spark, "enrich_batch_cells", output_dir)
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
-    scratch = workspace.run_folder(spark, "numbered")
-    enriched = joins.enrich_last_in_batch(_source(spark, tables_dir), lookup, True, batch_size, scratch)
-    published = publish_enriched(enriched, folder)
-    workspace.remove_own(spark, scratch)
-    return published
+    with workspace.scratch_folder(spark, "numbered") as scratch:
+        enriched = joins.enrich_last_in_batch(source_rows(spark, tables_dir, input_file), lookup, True, batch_size, scratch)
+        return publish_enriched(enriched, folder, single_file=single_file)
 
 
 def enrich_load_file(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,7 +99,7 @@ def enrich_load_file(spark: SparkSession, tables_dir: str, output_dir: str | Non
     winners = E.latest_load_rows(tables.ref_names(spark, tables_dir))
     lookup = (winners.where(F.col("row_number").isNotNull())
               .select("name", "year", F.col("row_number").alias("ref")))
-    return publish_enriched(joins.enrich(_source(spark, tables_dir), lookup), folder)
+    return publish_enriched(joins.enrich(source_rows(spark, tables_dir), lookup), folder, single_file=False)
 
 
 def enrich_batch_cells_last_once(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -104,11 +111,9 @@ def enrich_batch_cells_last_once(spark: SparkSession, tables_dir: str, output_di
     batching.check_batch_size(batch_size)
     folder = output_folder(spark, "enrich_batch_cells_last_once", output_dir)
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
-    scratch = workspace.run_folder(spark, "numbered")
-    enriched = joins.enrich_last_in_batch(_source(spark, tables_dir), lookup, False, batch_size, scratch)
-    published = publish_enriched(enriched, folder)
-    workspace.remove_own(spark, scratch)
-    return published
+    with workspace.scratch_folder(spark, "numbered") as scratch:
+        enriched = joins.enrich_last_in_batch(source_rows(spark, tables_dir), lookup, False, batch_size, scratch)
+        return publish_enriched(enriched, folder, single_file=False)
 
 
 def _entity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,15 +121,16 @@ def _entity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def non_integer_numbers(entities: DataFrame) -> DataFrame:
-    """DistinctNames entities whose rowNumber is present but not a JSON integer."""
+    """DistinctNames entities whose rowNumber is not a JSON integer: null, absent or of another type."""
     flat = E.flat_entities(entities)
     return (flat.where((F.col("kind") == E.DISTINCT_NAMES)
-                       & F.col("row_number_state").isin("null", "other"))
+                       & F.col("row_number_state").isin("null", "absent", "other"))
             .select("kind", "key", "row_number_state"))
 
 
 def enrich_entities(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                    batch_size: int = batching.BATCH_SIZE) -> DataFrame:
+                    batch_size: int = batching.BATCH_SIZE, *,
+                    input_file: str | None = None, single_file: bool = True) -> DataFrame:
     """Per-batch entity lookups: a key repeated in a batch yields only its last
     row, since the store de-duplicates the keys of one get.  Entities whose
     rowNumber is not an integer are reported under ``non_integer_numbers``."""
@@ -132,22 +138,21 @@ def enrich_entities(spark: SparkSession, tables_dir: str, output_dir: str | None
     folder = output_folder(spark, "enrich_entities", output_dir)
     entities = tables.name_entities(spark, tables_dir)
     non_integer_numbers(entities).write.parquet(f"{folder}/non_integer_numbers")
-    scratch = workspace.run_folder(spark, "numbered")
-    enriched = joins.enrich_last_in_batch(_source(spark, tables_dir),
-                                          E.keyed_numbers(entities), False, batch_size, scratch)
-    published = publish_enriched(enriched, folder)
-    workspace.remove_own(spark, scratch)
-    return published
+    with workspace.scratch_folder(spark, "numbered") as scratch:
+        enriched = joins.enrich_last_in_batch(source_rows(spark, tables_dir, input_file),
+                                              E.keyed_numbers(entities), False, batch_size, scratch)
+        return publish_enriched(enriched, folder, single_file=single_file)
 
 
 def enrich_entities_keep_all(spark: SparkSession, tables_dir: str,
-                             output_dir: str | None = None) -> DataFrame:
+                             output_dir: str | None = None, *,
+                             input_file: str | None = None, single_file: bool = True) -> DataFrame:
     """Entity lookups keeping every source row: one row per name-count row whose
     ``name|year`` is the key of a DistinctNames entity with an integer
     rowNumber."""
     folder = output_folder(spark, "enrich_entities_keep_all", output_dir)
-    enriched = joins.enrich(_source(spark, tables_dir), _entity_lookup(spark, tables_dir))
-    return publish_enriched(enriched, folder)
+    enriched = joins.enrich(source_rows(spark, tables_dir, input_file), _entity_lookup(spark, tables_dir))
+    return publish_enriched(enriched, folder, single_file=single_file)
 
 
 def service_table(spark: SparkSession, tables_dir: str, folder: str) -> str:
@@ -161,7 +166,8 @@ def service_table(spark: SparkSession, tables_dir: str, folder: str) -> str:
 
 
 def enrich_service(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                   batch_size: int = batching.BATCH_SIZE, client_factory=None) -> DataFrame:
+                   batch_size: int = batching.BATCH_SIZE, client_factory=None, *,
+                   input_file: str | None = None, single_file: bool = True) -> DataFrame:
     """Enrich by calling a lookup service with at most ``batch_size`` keys a call.
 
     ``client_factory`` defaults to a stand-in backed by the wide-column
@@ -172,10 +178,10 @@ def enrich_service(spark: SparkSession, tables_dir: str, output_dir: str | None
     folder = output_folder(spark, "enrich_service", output_dir)
     if client_factory is None:
         client_factory = service.TableLookupService(service_table(spark, tables_dir, folder))
-    source = _source(spark, tables_dir)
+    source = source_rows(spark, tables_dir, input_file)
     source.where(year_out_of_range("year")).write.parquet(f"{folder}/year_out_of_range")
-    enriched = service.lookup_join_service(source, client_factory, batch_size)
-    return publish_enriched(enriched, folder)
+    enriched = service.lookup_join_service(service.by_key(source), client_factory, batch_size)
+    return publish_enriched(enriched, folder, single_file=single_file)
 
 
 def enrich_with_counters(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -185,12 +191,14 @@ def enrich_with_counters(spark: SparkSession, tables_dir: str, output_dir: str |
     logs a preview of at most ``preview_rows`` rows, and returns the counters
     as one row ``(rows_in, rows_out)``."""
     folder = output_folder(spark, "enrich_with_counters", output_dir)
-    source, seen_in = tap.debug_tap(_source(spark, tables_dir), "rows_in")
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
-    enriched, seen_out = tap.debug_tap(joins.enrich(source, lookup), "rows_out")
+    # A left join on unique keys keeps every source row once, so one tap sees both counts.
+    looked_up, seen = tap.debug_tap(source_rows(spark, tables_dir).join(lookup, joins.KEY, "left"), "lookup",
+                                    rows_in=F.count(F.lit(1)), rows_out=F.count("ref"))
+    enriched = joins.project_enriched(looked_up.where(F.col("ref").isNotNull()))
     written = publish_enriched(enriched, folder)
     tap.log_preview(written, "enriched row", preview_rows)
-    return spark.createDataFrame([(int(seen_in.get["rows"]), int(seen_out.get["rows"]))],
+    return spark.createDataFrame([(int(seen.get["rows_in"]), int(seen.get["rows_out"]))],
                                  "rows_in bigint, rows_out bigint")
 
 
@@ -200,20 +208,22 @@ def export_enriched_by_state(spark: SparkSession, tables_dir: str,
 
     Folder names encode the state's bytes in hex, so states that differ only
     in case or blanks, or are empty, still get folders of their own; the
-    state itself stays in the data.  A rerun replaces the folders it writes
-    (dynamic partition overwrite) instead of adding to them.  Returns, per
-    state, rows and ``sum_ref`` read back from the folders.
+    state itself stays in the data.  Each run writes a complete export of its
+    own, ``<output>/export-<time>``, that appears only when finished, so no
+    folder of an earlier run can add rows to it.  Returns, per state, rows and
+    ``sum_ref`` read back from the folders.
     """
     folder = output_folder(spark, "export_enriched_by_state", output_dir)
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
-    enriched = joins.enrich(_source(spark, tables_dir), lookup)
+    enriched = joins.enrich(source_rows(spark, tables_dir), lookup)
+    name = f"export-{time.time_ns():020d}"
     (enriched.withColumn("state_hex", F.concat(F.lit("s"), F.hex(F.col("state"))))
      # Range partitioning keeps each task to a few states (few files per
      # folder) while still splitting a large state over many tasks.
      .repartitionByRange("state_hex", "name", "year")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("state_hex").parquet(folder))
-    back = spark.read.parquet(folder)
+     .write.partitionBy("state_hex").parquet(f"{folder}/_staging-{name}"))
+    workspace.rename(spark, f"{folder}/_staging-{name}", f"{folder}/{name}")
+    back = spark.read.schema(tables.ENRICHED_SCHEMA).parquet(f"{folder}/{name}")
     return (back.groupBy("state")
             .agg(F.count("*").alias("rows"),
                  F.sum(F.col("refNumber").cast("decimal(38,0)")).cast("decimal(38,0)").alias("sum_ref")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import keys
 from ..operators import cells as C, entities as E, quality
-from ..sources import tables, workspace
+from ..sources import avro, tables, workspace
 from .common import output_folder
 from .shared_sql import (ENTITY_NUMBERS_CTES, FLAT_ENTITIES_CTES, LOAD_WINNERS_CTES,
                          LOOKUP_ROWS_CTES, with_ctes)
@@ -51,11 +52,18 @@ def loaded_entities(load: DataFrame) -> DataFrame:
     return E.to_entities(E.latest_load_rows(load))
 
 
-def _flat_store(store: DataFrame, loaded_col: str, loaded_keys: DataFrame) -> DataFrame:
-    flat = E.flat_entities(store).select(*FLAT_STORE_COLUMNS)
-    marks = loaded_keys.select("kind", "key").withColumn(loaded_col, F.lit(True))
-    return (flat.join(marks, ["kind", "key"], "left")
-            .withColumn(loaded_col, F.coalesce(F.col(loaded_col), F.lit(False))))
+def _write_upsert(base: DataFrame, incoming: DataFrame, folder: str, mark: str) -> DataFrame:
+    """Write the store after an upsert as ``<folder>/snapshot``; return it flat, new entities marked.
+
+    The mark is set while the snapshot is built and written with it, so
+    neither side is computed again for the report.
+    """
+    kept = base.join(incoming.select("kind", "key"), ["kind", "key"], "left_anti")
+    columns = tables.ENTITY_SCHEMA.fieldNames()
+    marked = (kept.select(*columns, F.lit(False).alias(mark))
+              .unionByName(incoming.select(*columns, F.lit(True).alias(mark))))
+    store = write_store(marked, f"{folder}/snapshot")
+    return E.flat_entities(store, mark).select(*FLAT_STORE_COLUMNS, mark)
 
 
 def write_store(store: DataFrame, folder: str) -> DataFrame:
@@ -72,15 +80,17 @@ def load_entities(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
     The new snapshot (each old entity not replaced, plus one entity per
     loaded key) is written as a new table next to, never over, the one being
-    read.  Loading the same file again gives the same snapshot.
+    read.  Loading the same file again gives the same snapshot.  ``load_path``
+    names another load file, Avro (also a glob) or Parquet.
     """
     folder = output_folder(spark, "load_entities", output_dir)
-    load = (tables.conform(spark.read.parquet(load_path), tables.LOAD_SCHEMA, load_path)
-            if load_path else tables.ref_names(spark, tables_dir))
-    incoming = loaded_entities(load)
-    store = write_store(E.upsert(tables.name_entities(spark, tables_dir), incoming),
-                        f"{folder}/snapshot")
-    return _flat_store(store, "loaded", incoming)
+    if load_path and ".avro" in load_path:
+        load = avro.read_avro(spark, load_path, tables.LOAD_SCHEMA, "Load")
+    elif load_path:
+        load = tables.conform(spark.read.parquet(load_path), tables.LOAD_SCHEMA, load_path)
+    else:
+        load = tables.ref_names(spark, tables_dir)
+    return _write_upsert(tables.name_entities(spark, tables_dir), loaded_entities(load), folder, "loaded")
 
 
 def load_entities_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,19 +117,23 @@ def cells_to_entities_migration(spark: SparkSession, tables_dir: str,
     (undecodable, or disagreeing with their cells) are written next to it.
     """
     folder = output_folder(spark, "cells_to_entities_migration", output_dir)
+    with workspace.scratch_folder(spark, "decoded") as scratch:
+        return _migrate(spark, tables_dir, folder, scratch)
+
+
+def _migrate(spark: SparkSession, tables_dir: str, folder: str, scratch: str) -> DataFrame:
     cells = tables.name_cells(spark, tables_dir)
-    rows = C.lookup_rows(cells)
+    C.lookup_rows(cells).write.parquet(scratch)
+    rows = spark.read.parquet(scratch)
     moved = rows.where("key_agrees").select("name", F.col("year").cast("long").alias("year"),
                                             F.col("ref").alias("row_number"))
     incoming = E.to_entities(moved, unindexed=(E.NUMBER_PROPERTY,))
-    store = write_store(E.upsert(tables.name_entities(spark, tables_dir), incoming),
-                        f"{folder}/snapshot")
     left_behind = (C.decode_errors(cells).select("row_key", "reason")
                    .unionByName(rows.where(~F.col("key_agrees"))
                                 .select("row_key", F.lit("row_key_mismatch").alias("reason"))))
     left_behind.select(F.hex("row_key").alias("row_key_hex"), "reason") \
         .write.parquet(f"{folder}/left_behind")
-    return _flat_store(store, "migrated", incoming)
+    return _write_upsert(tables.name_entities(spark, tables_dir), incoming, folder, "migrated")
 
 
 def key_conflicts_in_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,27 +182,32 @@ def entity_load_replay(spark: SparkSession, tables_dir: str, output_dir: str | N
     entity store, writing a snapshot after each file.
 
     Each file upserts one entity per key from its own winning row.  Progress
-    lives in the snapshots: ``<output>/after-<n>`` exists only once file n is
-    fully applied (a folder is published by rename), so a rerun with the same
-    ``output_dir`` resumes after the last applied file.  Returns one row per
-    file (:func:`replay_report`), also written to ``<output>/report``.
+    lives in the snapshots, each named for the files applied so far and published
+    by rename once complete, so a rerun with the same ``output_dir`` resumes
+    after the last applied file, and a load file that arrives later is applied
+    at its place in the order.  Returns one row per
+    file (:func:`replay_report`), also written under ``<output>``.
     """
     folder = output_folder(spark, "entity_load_replay", output_dir)
     load = tables.ref_names(spark, tables_dir)
     base = tables.name_entities(spark, tables_dir)
     files = [r.src_file for r in load.select("src_file").distinct().orderBy("src_file").collect()]
     store = base
+    applied = hashlib.sha256()
     for n, src_file in enumerate(files):
-        snap = f"{folder}/after-{n:06d}"
+        applied.update(f"{len(src_file)}:{src_file}".encode())
+        snap = f"{folder}/after-{n:06d}-{applied.hexdigest()[:32]}"
         if not workspace.exists(spark, snap):
             incoming = loaded_entities(load.where(F.col("src_file") == F.lit(src_file)))
             staging = f"{folder}/_staging-{uuid.uuid4().hex[:8]}"
             E.upsert(store, incoming).write.parquet(staging)
             workspace.rename(spark, staging, snap)
         store = spark.read.parquet(snap)
-    report = f"{folder}/report"
+    report = f"{folder}/report-{applied.hexdigest()[:32]}"
     if not workspace.exists(spark, report):
-        replay_report(load, base).write.parquet(report)
+        staging = f"{folder}/_staging-{uuid.uuid4().hex[:8]}"
+        replay_report(load, base).write.parquet(staging)
+        workspace.rename(spark, staging, report)
     return spark.read.parquet(report)
 
 

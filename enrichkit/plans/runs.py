@@ -4,7 +4,10 @@ enrichment, per-batch user functions and the option-driven entry point."""
 from __future__ import annotations
 
 import argparse
+import importlib
 import sys
+import time
+import uuid
 from collections.abc import Callable
 from typing import Any
 
@@ -19,6 +22,7 @@ from pyspark.sql.types import StructType
 from ..operators import batching, joins, service
 from ..sources import avro, tables, workspace
 from ..sources.tables import ENRICHED_FIELDS, ENRICHED_SCHEMA, SOURCE_FIELDS
+from ..streaming.jobs import materialise_lookup
 from . import enrichment
 from .common import output_folder, publish_enriched, publish_table
 
@@ -40,8 +44,6 @@ def service_batch_calls(spark: SparkSession, tables_dir: str, output_dir: str |
     folder = output_folder(spark, "service_batch_calls", output_dir)
     factory = _stand_in(spark, tables_dir, folder, client_factory)
     source = tables.name_counts(spark, tables_dir, landed=False)
-    scratch = workspace.run_folder(spark, "numbered")
-    batched = batching.assign_batches(source, batch_size, scratch=scratch).where(service.sendable())
     service.ship_package()
 
     def call(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -53,12 +55,12 @@ def service_batch_calls(spark: SparkSession, tables_dir: str, output_dir: str |
         return pd.DataFrame({"state": [pdf["state"].iloc[0]], "batch_id": [int(pdf["batch_id"].iloc[0])],
                              "keys": [len(request)], "hits": [sum(a is not None for a in answers)]})
 
-    calls = (batched.select("state", "batch_id", "name", "year")
-             .groupBy("state", "batch_id")
-             .applyInPandas(call, "state string, batch_id bigint, keys bigint, hits bigint"))
-    result = publish_table(calls, folder, "calls")
-    workspace.remove_own(spark, scratch)
-    return result
+    with workspace.scratch_folder(spark, "numbered") as scratch:
+        batched = batching.assign_batches(source, batch_size, scratch=scratch).where(service.sendable())
+        calls = (batched.select("state", "batch_id", "name", "year")
+                 .groupBy("state", "batch_id")
+                 .applyInPandas(call, "state string, batch_id bigint, keys bigint, hits bigint"))
+        return publish_table(calls, folder, "calls")
 
 
 def key_summary(chunk: pa.Table, client: Any) -> pa.Table:
@@ -85,16 +87,17 @@ def batch_function_apply(spark: SparkSession, tables_dir: str, output_dir: str |
     folder = output_folder(spark, "batch_function_apply", output_dir)
     factory = _stand_in(spark, tables_dir, folder, client_factory)
     rows = tables.name_counts(spark, tables_dir, landed=False).where(service.sendable())
-    return service.map_batches(rows.select("name", "year"), fn, schema, factory, batch_size)
+    return service.map_batches(service.by_key(rows.select("name", "year")), fn, schema, factory, batch_size)
 
 
 ATTEMPT_SCHEMA = "call_id string, keys bigint, attempts int"
 
 
 def lookup_with_retries(source: DataFrame, client_factory, batch_size: int,
-                        max_attempts: int) -> DataFrame:
+                        max_attempts: int, pause: float = 0.1) -> DataFrame:
     """Service lookups where a failed call is sent again, up to
-    ``max_attempts`` times, before the task fails.
+    ``max_attempts`` times, before the task fails.  It waits ``pause`` seconds
+    before the second attempt and twice as long before each further one.
 
     Returns enriched rows and one attempt-log row per call in one frame
     (``record`` is 'row' or 'call') so both come from a single pass; a task
@@ -131,6 +134,7 @@ def lookup_with_retries(source: DataFrame, client_factory, batch_size: int,
                     except Exception as err:
                         if attempts >= max_attempts:
                             raise RuntimeError(f"call {part}-{n} failed after {attempts} attempts") from err
+                        time.sleep(pause * 2 ** (attempts - 1))
                 col = pa.array(answers, type=pa.int64())
                 hits = chunk.append_column("refNumber", col).filter(pc.is_valid(col))
                 size = hits.num_rows
@@ -155,44 +159,52 @@ def retry_failed_batches(spark: SparkSession, tables_dir: str, output_dir: str |
                          client_factory=None, batch_size: int = batching.BATCH_SIZE,
                          max_attempts: int = 5) -> DataFrame:
     """Service enrichment that retries failed calls; the attempts of every call
-    are written to ``attempts`` and the rows to ``out.avro``."""
+    are written to ``attempts`` and the rows, by all tasks, below ``out.avro``."""
     folder = output_folder(spark, "retry_failed_batches", output_dir)
     factory = _stand_in(spark, tables_dir, folder, client_factory)
-    mixed = lookup_with_retries(tables.name_counts(spark, tables_dir, landed=False), factory,
-                                batch_size, max_attempts)
-    mixed.write.parquet(f"{folder}/_results")
-    results = spark.read.parquet(f"{folder}/_results")
-    results.where(F.col("record") == "call").select("call_id", "keys", "attempts") \
-        .write.parquet(f"{folder}/attempts")
-    published = publish_enriched(results.where(F.col("record") == "row").select(*ENRICHED_FIELDS), folder)
-    workspace.remove_own(spark, f"{folder}/_results")
-    return published
+    source = service.by_key(tables.name_counts(spark, tables_dir, landed=False))
+    mixed = lookup_with_retries(source, factory, batch_size, max_attempts)
+    with workspace.scratch_folder(spark, "retried") as scratch:
+        mixed.write.parquet(scratch)
+        results = spark.read.parquet(scratch)
+        results.where(F.col("record") == "call").select("call_id", "keys", "attempts") \
+            .write.parquet(f"{folder}/attempts")
+        rows = results.where(F.col("record") == "row").select(*ENRICHED_FIELDS)
+        return publish_enriched(rows, folder, single_file=False)
 
 
 # ---------------------------------------------------------------- unit runs
 
 UNIT = "src_file"
+LOG_SCHEMA = "src_file string, part string"
 
 
-def _unit_dir(c: str = UNIT):
-    """Folder-safe id of a work unit (a landed file)."""
-    return F.sha2(F.col(c), 256)
+def _log(spark: SparkSession, path: str) -> DataFrame:
+    """Finished files and the part that holds each one's rows.  The schema is
+    given, so a log whose first write was cut short reads as empty."""
+    if not workspace.exists(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def _enriched_units(source: DataFrame, lookup: DataFrame) -> DataFrame:
-    return (source.join(lookup, joins.KEY, "inner")
-            .select(*SOURCE_FIELDS, F.col("ref").alias("refNumber"), _unit_dir().alias("unit")))
+def _write_part(source: DataFrame, lookup: DataFrame, parts: str) -> str:
+    """Enrich ``source`` into a new part below ``parts`` and return its name.
 
-
-def _write_units(enriched: DataFrame, parts: str) -> None:
-    """Write units' rows, replacing any earlier output of the same units."""
-    (enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("unit").parquet(parts))
+    A part counts only once the log names it, so what a stopped run leaves
+    behind is never read.
+    """
+    part = f"part-{uuid.uuid4().hex}"
+    joins.enrich(source.select(*SOURCE_FIELDS), lookup).write.parquet(f"{parts}/{part}")
+    return part
 
 
-def _read_units(spark: SparkSession, parts: str) -> DataFrame:
-    schema = tables.extend(ENRICHED_SCHEMA, "unit string")
-    return spark.read.schema(schema).parquet(parts).select(*ENRICHED_FIELDS)
+def _read_parts(log: DataFrame, parts: str) -> DataFrame:
+    """The rows of every part in the log (one name per job or run)."""
+    spark = log.sparkSession
+    names = [r[0] for r in log.select("part").distinct().collect()]
+    if not names:
+        return spark.createDataFrame([], ENRICHED_SCHEMA)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(*[f"{parts}/{n}" for n in sorted(names)])
 
 
 def resumable_enrich(spark: SparkSession, source: DataFrame, lookup: DataFrame, work_dir: str,
@@ -200,42 +212,33 @@ def resumable_enrich(spark: SparkSession, source: DataFrame, lookup: DataFrame,
                      max_jobs: int = 64) -> DataFrame | None:
     """Row-key enrichment in units of landed files that survives stops.
 
-    Pending units are enriched ``units_per_job`` at a time (default: enough
-    that a whole run takes at most ``max_jobs`` jobs); each job takes a
-    contiguous slice of the sorted file names, so its filter is a name range
-    that Parquet statistics can prune plus the exact slice.  A job writes its
-    units' rows (replacing any partial earlier output of those units) and
-    then records the units in a durable progress log; a restart skips logged
-    units.  ``max_units`` bounds the units done in this call.  Once every
-    unit is done the single ``out.avro`` is published and returned; until
-    then the result is ``None``.
+    Pending files are enriched ``units_per_job`` at a time (default: enough
+    that a whole run takes at most ``max_jobs`` jobs); each job takes the
+    pending files of a range of file names, which Parquet statistics can
+    prune.  A job writes a new part and then names it in a durable progress
+    log; a restart skips logged files.  The lookup is written once per run.
+    ``max_units`` bounds the files done in this call.  Once every file is done
+    the single ``out.avro`` is published and returned; until then the result
+    is ``None``.
     """
     parts, progress = f"{work_dir}/parts", f"{work_dir}/progress"
     final = f"{work_dir}/out.avro"
     if workspace.exists(spark, final):
         return avro.read_avro(spark, final, ENRICHED_SCHEMA, "SourceWithRef")
-    units = sorted(r[0] for r in source.select(UNIT).distinct().collect())
-    done = set()
-    if workspace.exists(spark, progress):
-        done = {r[0] for r in spark.read.parquet(progress).collect()}
-    pending = [u for u in units if u not in done]
-    if max_units is not None:
-        pending = pending[:max_units]
-    per_job = units_per_job or max(1, -(-len(units) // max_jobs))
-    for i in range(0, len(pending), per_job):
-        chunk = pending[i:i + per_job]
-        in_slice = F.col(UNIT).between(chunk[0], chunk[-1]) & F.col(UNIT).isin(chunk)
-        _write_units(_enriched_units(source.where(in_slice), lookup), parts)
-        spark.createDataFrame([(u,) for u in chunk], "src_file string").coalesce(1) \
+    files = source.select(UNIT).distinct()
+    pending = [r[0] for r in files.join(_log(spark, progress), UNIT, "left_anti").orderBy(UNIT).collect()]
+    lookup = materialise_lookup(lookup, f"{work_dir}/lookup")
+    per_job = units_per_job or max(1, -(-len(pending) // max_jobs))
+    todo = pending[:max_units]
+    for i in range(0, len(todo), per_job):
+        first, last = todo[i], todo[min(i + per_job, len(todo)) - 1]
+        rows = source.where(F.col(UNIT).between(first, last)).join(_log(spark, progress), UNIT, "left_anti")
+        part = _write_part(rows, lookup, parts)
+        spark.createDataFrame([(u, part) for u in todo[i:i + per_job]], LOG_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(progress)
-        done.update(chunk)
-    if len(done.intersection(units)) < len(units):
+    if len(todo) < len(pending):
         return None
-    if workspace.exists(spark, parts):
-        rows = _read_units(spark, parts)
-    else:
-        rows = spark.createDataFrame([], ENRICHED_SCHEMA)
-    return publish_enriched(rows, work_dir)
+    return publish_enriched(_read_parts(_log(spark, progress), parts), work_dir)
 
 
 def incremental_enrich(spark: SparkSession, source: DataFrame, lookup: DataFrame,
@@ -244,21 +247,19 @@ def incremental_enrich(spark: SparkSession, source: DataFrame, lookup: DataFrame
     and add them to ``output_table``.
 
     New files are found by an anti-join with the processed-files log, all in
-    Spark.  Output is partitioned by file and written with dynamic partition
-    overwrite, and the log is appended only after the output commits: a
-    failed run leaves no partial output, and a run redoing a file after a
-    crash replaces that file's rows instead of duplicating them.  Returns the
-    output table.
+    Spark.  A run writes its rows as a new part of the output and then logs
+    its files with that part; a run that stops in between is done again, and
+    its part is never read.  Returns the rows of all logged parts.
     """
     log = f"{state_dir}/processed_files"
-    new_rows = source
-    if workspace.exists(spark, log):
-        new_rows = source.join(spark.read.parquet(log), UNIT, "left_anti")
-    _write_units(_enriched_units(new_rows, lookup), output_table)
-    new_rows.select(UNIT).distinct().write.mode("append").parquet(log)
-    if not workspace.exists(spark, output_table):
-        return spark.createDataFrame([], ENRICHED_SCHEMA)
-    return _read_units(spark, output_table)
+    new_files = source.select(UNIT).distinct().join(_log(spark, log), UNIT, "left_anti")
+    with workspace.scratch_folder(spark, "new-files") as scratch:
+        new_files.write.parquet(scratch)
+        new_files = spark.read.parquet(scratch)
+        if not new_files.isEmpty():
+            part = _write_part(source.join(new_files, UNIT, "left_semi"), lookup, output_table)
+            new_files.withColumn("part", F.lit(part)).write.mode("append").parquet(log)
+    return _read_parts(_log(spark, log), output_table)
 
 
 # ------------------------------------------------------------- entry point
@@ -274,32 +275,49 @@ def parse_options(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--fill-datastore", action="store_true",
                    help="with datastore: load the load file into the entity store instead")
     p.add_argument("--input", help="folder holding the input tables")
+    p.add_argument("--input-file", help="Avro files of name counts, a path or glob, in place of that table")
+    p.add_argument("--load-file", help="with --fill-datastore: Avro or Parquet load file in place of that table")
     p.add_argument("--output", help="output folder (default: a new folder under spark.checkpoint.dir)")
+    p.add_argument("--sharded", action="store_true", help="let every task write an Avro file of its own")
+    p.add_argument("--client", help="with rest or grpc: your lookup client as module:function; the function "
+                                    "takes host and port and returns a client factory")
+    p.add_argument("--host", default="localhost")
+    p.add_argument("--port", type=int, default=8080)
     opts = p.parse_args(argv)
     if opts.batch_size < 1:
         p.error("--batch-size must be at least 1")
+    opts.client_factory = None
+    if opts.client:
+        try:
+            module, _, name = opts.client.partition(":")
+            make = getattr(importlib.import_module(module), name)
+        except (ImportError, AttributeError, ValueError) as err:
+            p.error(f"--client: {err}")
+        opts.client_factory = make(opts.host, opts.port)
     return opts
 
 
 def run(spark: SparkSession, opts: argparse.Namespace) -> DataFrame:
     """Run the lookup mode chosen by ``opts`` and return its enriched rows."""
     tables_dir, out = opts.input, opts.output
+    files = {"input_file": opts.input_file, "single_file": not opts.sharded}
     if opts.operation == "join":
-        return enrichment.enrich_join_cells(spark, tables_dir, out)
+        return enrichment.enrich_join_cells(spark, tables_dir, out, **files)
     if opts.operation == "batch":
-        return enrichment.enrich_batch_cells(spark, tables_dir, out, opts.batch_size)
+        return enrichment.enrich_batch_cells(spark, tables_dir, out, opts.batch_size, **files)
     if opts.operation in ("rest", "grpc"):
-        return enrichment.enrich_service(spark, tables_dir, out, opts.batch_size)
+        return enrichment.enrich_service(spark, tables_dir, out, opts.batch_size, opts.client_factory, **files)
     if opts.fill_datastore:
         from .entity_jobs import load_entities
-        load_entities(spark, tables_dir, out)
+        load_entities(spark, tables_dir, out, opts.load_file)
         return spark.createDataFrame([], ENRICHED_SCHEMA)
-    return enrichment.enrich_entities(spark, tables_dir, out, opts.batch_size)
+    return enrichment.enrich_entities(spark, tables_dir, out, opts.batch_size, **files)
 
 
 def enrich_entry(spark: SparkSession, tables_dir: str, argv: list[str] | None = None) -> DataFrame:
     """Entry point over a tables folder: options pick the mode (default batch)."""
-    opts = parse_options(list(argv or []) + ([] if "--input" in (argv or []) else ["--input", tables_dir]))
+    opts = parse_options(list(argv or []))
+    opts.input = opts.input or tables_dir
     return run(spark, opts)
 
 

@@ -70,6 +70,26 @@ def validate_name_counts(spark: SparkSession, tables_dir: str,
     return out
 
 
+def lookup_key_skew_report(spark: SparkSession, tables_dir: str, tasks: int = 1000) -> DataFrame:
+    """Per lookup key, its rows, its share of all rows, and over how many of
+    ``tasks`` join tasks to spread it so that none gets more than its part."""
+    if tasks < 1:
+        raise ValueError("tasks must be at least 1")
+    rows = tables.name_counts(spark, tables_dir, landed=False)
+    per_key = rows.groupBy("name", "year").agg(F.count("*").alias("rows"))
+    total = max(rows.count(), 1)
+    return (per_key.where(F.col("name").isNotNull() & F.col("year").isNotNull())
+            .select("name", "year", "rows", (F.col("rows") / total).alias("share"),
+                    F.expr(f"(rows * {tasks} + {total - 1}) div {total}").alias("splits")))
+
+
+LOOKUP_KEY_SKEW_REPORT_SQL = """
+SELECT name, year, count(*) AS rows, count(*) / (SELECT count(*) FROM name_counts) AS share,
+       (count(*) * 1000 + (SELECT count(*) FROM name_counts) - 1) // (SELECT count(*) FROM name_counts) AS splits
+FROM name_counts WHERE name IS NOT NULL AND year IS NOT NULL GROUP BY name, year
+"""
+
+
 def top_source_keys(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` name and year keys with the most rows, and their states."""
     counts = (_record(spark, tables_dir)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/enrichkit/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """The name of a folder for intermediate data, removed at the end even if the job fails."""
+    path = run_folder(spark, job)
+    try:
+        yield path
+    finally:
+        remove_own(spark, path)
+
+
 def _hadoop(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -11,8 +11,8 @@ and publish each batch's updated windows (readers take each window's latest
 version); de-duplication uses the published output itself as its memory, and
 per-file totals are summed over the batches that carried a file.
 
-A landed file is read whole within one micro-batch, and a row's
-``src_file`` names the file it landed in.
+A row's ``src_file`` names the file it was delivered in.  The rows of one
+``src_file`` may come in several physical files and micro-batches, in any order.
 """
 
 from __future__ import annotations
@@ -52,16 +52,18 @@ def publish_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
     workspace.rename(spark, attempt, target)
 
 
-def _start(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], out_dir: str,
-           checkpoint: str, mode: str = "append", continuous: bool = False) -> StreamingQuery:
-    """Run ``fn`` on every micro-batch and publish its result exactly once.
+def _publish(fn: Callable[[DataFrame], DataFrame], out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Publish what ``fn`` makes of a micro-batch, exactly once."""
+    return lambda batch, batch_id: publish_batch(fn(batch), out_dir, batch_id)
+
+
+def _start(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
+           mode: str = "append", continuous: bool = False) -> StreamingQuery:
+    """Run ``each`` on every micro-batch and its id.
 
     By default the query processes what has landed and stops (available-now
     trigger); ``continuous`` keeps it running with a one-minute trigger.
     """
-    def each(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(fn(batch), out_dir, batch_id)
-
     writer = (stream.writeStream.outputMode(mode).foreachBatch(each)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime="1 minute") if continuous else writer.trigger(availableNow=True)
@@ -100,7 +102,7 @@ def enrich_with_lookup(spark: SparkSession, landing_dir: str, lookup: DataFrame,
     def each(batch: DataFrame) -> DataFrame:
         return joins.enrich(batch.select(*SOURCE_FIELDS), lookup)
 
-    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, out_dir,
+    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), _publish(each, out_dir),
                   checkpoint, continuous=continuous)
 
 
@@ -139,9 +141,9 @@ def stream_enrich_service(spark: SparkSession, landing_dir: str, client_factory,
     """Enrichment through the batched lookup service (at most ``batch_size``
     keys a call) as files land."""
     def each(batch: DataFrame) -> DataFrame:
-        return service.lookup_join_service(batch, client_factory, batch_size)
+        return service.lookup_join_service(service.by_key(batch), client_factory, batch_size)
 
-    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, out_dir,
+    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), _publish(each, out_dir),
                   checkpoint, continuous=continuous)
 
 
@@ -165,7 +167,7 @@ def stream_validate(spark: SparkSession, landing_dir: str, valid_dir: str, quara
     def quarantined(batch: DataFrame) -> DataFrame:
         return verdict(batch).where(~F.col("valid"))
 
-    return [_start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), fn, out,
+    return [_start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), _publish(fn, out),
                    f"{checkpoint}/{name}", continuous=continuous)
             for name, fn, out in (("valid", valid, valid_dir),
                                   ("quarantine", quarantined, quarantine_dir))]
@@ -175,20 +177,47 @@ def stream_late_rows(spark: SparkSession, landing_dir: str, out_dir: str, checkp
                      lateness_seconds: int = 3600, *, files_per_trigger: int = 16,
                      continuous: bool = False) -> StreamingQuery:
     """Rows that landed more than ``lateness_seconds`` after the earliest row of
-    their file, with the delay in whole seconds.  A landed file arrives whole
-    within one micro-batch, so each file's earliest row is in the batch."""
-    def each(batch: DataFrame) -> DataFrame:
-        # One row per landed file of this micro-batch: bounded by the files
-        # per trigger, so broadcasting it keeps a large file's rows spread.
-        first = F.broadcast(batch.groupBy("src_file").agg(F.min("landed_at").alias("_first")))
+    their file, with the delay in whole seconds; read them with
+    :func:`read_late_rows`.
+
+    Usually a file's rows come in one micro-batch.  If more of them come
+    later, the file's late rows are worked out again from all that has landed
+    and published anew, since an earlier row makes others late.
+    """
+    files = f"{out_dir}-files"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        now = batch.select("src_file").distinct()
+        earlier = read_appended(spark, files, FILE_SCHEMA, with_batch=True).where(F.col(BATCH_COL) < batch_id)
+        again = now.join(earlier.select("src_file").distinct(), "src_file", "left_semi")
+        rows = batch.select(*LANDED_SCHEMA.fieldNames())
+        if not again.isEmpty():
+            before = spark.read.schema(LANDED_SCHEMA).parquet(landing_dir)
+            rows = rows.join(again, "src_file", "left_anti").unionByName(before.join(again, "src_file", "left_semi")) \
+                .select(*LANDED_SCHEMA.fieldNames())
+        first = rows.groupBy("src_file").agg(F.min("landed_at").alias("_first"))
         gap = F.unix_micros("landed_at") - F.unix_micros("_first")
-        return (batch.join(first, "src_file")
-                .where(gap > lateness_seconds * 1_000_000)
+        late = (rows.join(first, "src_file").where(gap > lateness_seconds * 1_000_000)
                 .withColumn("delay_seconds", F.floor(gap / 1_000_000).cast("long"))
-                .select("src_file", "landed_at", *SOURCE_FIELDS, "delay_seconds"))
+                .select(*LATE_SCHEMA.fieldNames()))
+        publish_batch(late, out_dir, batch_id)
+        publish_batch(now, files, batch_id)
 
-    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, out_dir,
-                  checkpoint, continuous=continuous)
+    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, checkpoint,
+                  continuous=continuous)
+
+
+FILE_SCHEMA = tables.schema("src_file string")
+LATE_SCHEMA = tables.schema("src_file string, landed_at timestamp, state string, gender string, year bigint, "
+                            "name string, number bigint, delay_seconds bigint")
+
+
+def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Late rows as last published for each file."""
+    rows = read_appended(spark, out_dir, LATE_SCHEMA, with_batch=True)
+    last = rows.groupBy("src_file").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return rows.join(last, ["src_file", BATCH_COL], "left_semi").select(*LATE_SCHEMA.fieldNames())
 
 
 def stream_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, *,
@@ -216,7 +245,7 @@ def stream_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
         same = [distinct[c].eqNullSafe(seen[c]) for c in cols]
         return distinct.join(seen, same, "left_anti")
 
-    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, out_dir,
+    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), _publish(each, out_dir),
                   checkpoint, continuous=continuous)
 
 
@@ -227,7 +256,7 @@ def stream_hourly_counts(spark: SparkSession, landing_dir: str, out_dir: str, ch
     counts = (landed(spark, landing_dir, files_per_trigger=files_per_trigger)
               .groupBy("state", F.window("landed_at", "1 hour").start.alias("window_start"))
               .agg(F.count("*").alias("rows"), F.sum("number").alias("sum_number")))
-    return _start(counts, lambda b: b, out_dir, checkpoint, mode="update", continuous=continuous)
+    return _start(counts, _publish(lambda b: b, out_dir), checkpoint, mode="update", continuous=continuous)
 
 
 def stream_match_rate_by_file(spark: SparkSession, landing_dir: str, cells: DataFrame,
@@ -254,7 +283,7 @@ def stream_match_rate_by_file(spark: SparkSession, landing_dir: str, cells: Data
                      F.min("first_landed").alias("first_landed"),
                      F.max("last_landed").alias("last_landed")))
 
-    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, out_dir,
+    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), _publish(each, out_dir),
                   checkpoint, continuous=continuous)
 
 
@@ -278,25 +307,31 @@ def stream_entity_upsert(spark: SparkSession, landing_dir: str, changes_dir: str
     key: the row of the latest file, then the largest number), so a batch
     costs what its files hold, not what the store holds.  The store itself is
     :func:`entity_store_view`: the base snapshot with every key replaced whole
-    by its latest published change.  Files are taken one per micro-batch by
-    default, in arrival order, so a later file wins over an earlier one.
+    by its winning change.  Each change carries its load row's file and number,
+    which decide the winner, so the order in which files arrive doesn't matter.
     """
     def each(batch: DataFrame) -> DataFrame:
-        return E.to_entities(E.latest_load_rows(batch))
+        winners = E.latest_load_rows(batch)
+        order = winners.select("key", "src_file", "row_number")
+        return E.to_entities(winners).join(order, "key").select(*CHANGE_SCHEMA.fieldNames())
 
-    return _start(landed(spark, landing_dir, LOAD_SCHEMA, files_per_trigger), each, changes_dir,
+    return _start(landed(spark, landing_dir, LOAD_SCHEMA, files_per_trigger), _publish(each, changes_dir),
                   checkpoint, continuous=continuous)
 
 
+CHANGE_SCHEMA = tables.extend(tables.ENTITY_SCHEMA, "src_file string, row_number bigint")
+
+
 def entity_store_view(spark: SparkSession, changes_dir: str, base: DataFrame) -> DataFrame:
     """The entity store after the streamed changes: ``base`` with each
-    ``(kind, key)`` replaced by its change from the latest micro-batch.
+    ``(kind, key)`` replaced by its change from the greatest load file, then
+    the greatest number.
     Write it out (``plans.entity_jobs.write_store``) to compact the changes
     into a new base snapshot."""
     if not workspace.exists(spark, changes_dir):
         return base
-    changes = read_appended(spark, changes_dir, tables.ENTITY_SCHEMA, with_batch=True)
+    changes = read_appended(spark, changes_dir, CHANGE_SCHEMA)
     latest = (changes.groupBy("kind", "key")
-              .agg(F.max_by(F.struct("properties", "unindexed"), BATCH_COL).alias("_v"))
+              .agg(F.max_by(F.struct("properties", "unindexed"), F.struct("src_file", "row_number")).alias("_v"))
               .select("kind", "key", "_v.properties", "_v.unindexed"))
     return E.upsert(base, latest)

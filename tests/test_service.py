@@ -74,3 +74,14 @@ def test_map_batches_chunks_and_returns_any_rows(spark):
 
     got = [r.n for r in service.map_batches(df, sizes, "n long", None, 400).collect()]
     assert sum(got) == 2500 and max(got) <= 400
+
+
+def test_the_table_service_reads_only_what_a_call_asks_for(spark, scratch):
+    keys = [(f"Name{i:05d}", 1990 + i % 3) for i in range(3000)]
+    table = spark.createDataFrame([(n, y, i) for i, (n, y) in enumerate(keys)], "name string, year long, ref long")
+    (table.repartitionByRange(4, "name", "year").sortWithinPartitions("name", "year")
+     .write.option("parquet.block.size", 4096).option("parquet.page.row.count.limit", 100).parquet(scratch))
+    client = service.TableLookupService(scratch)()
+    asked = [keys[2500], ("Name02500", 2050), keys[7], keys[7], ("Zoë", 1990)]
+    assert client.lookup(asked) == [2500, None, 7, 7, None]
+    assert client.lookup([]) == []

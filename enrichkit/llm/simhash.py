@@ -96,14 +96,15 @@ def near(one: np.ndarray, many: np.ndarray, distance: int) -> np.ndarray:
 def cell_links(cell: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Links that join the fingerprints of a cell wherever they are near.
 
-    Walks each connected group once, comparing a member only with those not
-    reached yet, so a cell gives fewer links than it has members.
+    Walks each connected group once from its first member, comparing a member
+    only with those not reached yet, so a cell gives fewer links than it has
+    members.  Cells with the same members in the same order give the same links.
     """
     found, left = [], cell
     while len(left):
         queue, left = [left[:1]], left[1:]
         while queue and len(left):
-            one = queue.pop()
+            one = queue.pop(0)
             hit = near(one, left, distance)
             if hit.any():
                 reached, left = left[hit], left[~hit]
@@ -149,7 +150,7 @@ def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
         if len(cell):
             yield from compare(cell, prints)
 
-    return (cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a bigint, b bigint")
+    return (cells.repartition("cell").sortWithinPartitions("cell", "fingerprint").mapInArrow(run, "a bigint, b bigint")
             .distinct())
 
 

@@ -88,6 +88,8 @@ def round_parts(units: DataFrame, folder: str) -> DataFrame:
         counts = units.groupBy("source_key").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
         grouped = (units.join(counts, "source_key")
                    .withColumn("group", F.pmod(F.xxhash64("unit", F.lit(level)), "groups"))
+                   # Without this, the join's partitioning by source would bring a whole source into one task.
+                   .repartition("source_key", "group")
                    .groupBy("source_key", "group", "groups")
                    .agg(F.sort_array(F.collect_list(F.struct("unit", "size", "part"))).alias("items")))
         start = F.struct(F.col("items")[0].alias("open"), F.array().cast("array<bigint>").alias("taken"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codec, keys
 from ..operators import cells as C, entities as E
+from ..operators.quality import year_out_of_range
 from ..sources import tables
 from .common import output_folder
 from .shared_sql import ENTITY_NUMBERS_CTES, LOAD_WINNERS_CTES, LOOKUP_ROWS_CTES, with_ctes
@@ -87,6 +88,19 @@ def unused_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unused.select(codec.hex_upper("row_key").alias("row_key_hex"), "name", "year", "ref")
 
 
+def load_file_cells(load: DataFrame) -> DataFrame:
+    """The cells a load file asks for, ``(row_key, family, qualifier, value)``:
+    three per key whose winning row has a number and a 32-bit year."""
+    winners = E.latest_load_rows(load)
+    ok = winners.where(F.col("row_number").isNotNull() & ~year_out_of_range("year"))
+    triples = F.array(
+        F.struct(F.lit("name").alias("qualifier"), F.col("name").cast("binary").alias("value")),
+        F.struct(F.lit("year").alias("qualifier"), codec.int32_bytes("year").alias("value")),
+        F.struct(F.lit("refnumber").alias("qualifier"), codec.int64_bytes("row_number").alias("value")))
+    return ok.select(keys.key_bytes("name", "year").alias("row_key"), F.lit(C.RECORD_FAMILY).alias("family"),
+                     F.inline(triples))
+
+
 def names_to_cells(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                    version_ts: int | None = None) -> DataFrame:
     """Fill a cell table from the load file: three ``cf1`` cells per key
@@ -97,16 +111,7 @@ def names_to_cells(spark: SparkSession, tables_dir: str, output_dir: str | None
     output folder with version ``version_ts`` (microseconds; default: the
     time of the run).  Returns the cells with bytes shown as hex.
     """
-    from ..operators.quality import year_out_of_range
-    winners = E.latest_load_rows(tables.ref_names(spark, tables_dir))
-    ok = winners.where(F.col("row_number").isNotNull() & ~year_out_of_range("year"))
-    row_key = keys.key_bytes("name", "year")
-    triples = F.array(
-        F.struct(F.lit("name").alias("qualifier"), F.col("name").cast("binary").alias("value")),
-        F.struct(F.lit("year").alias("qualifier"), codec.int32_bytes("year").alias("value")),
-        F.struct(F.lit("refnumber").alias("qualifier"), codec.int64_bytes("row_number").alias("value")))
-    cells = ok.select(row_key.alias("row_key"), F.lit(C.RECORD_FAMILY).alias("family"),
-                      F.inline(triples))
+    cells = load_file_cells(tables.ref_names(spark, tables_dir))
     folder = output_folder(spark, "names_to_cells", output_dir)
     ts = F.lit(version_ts) if version_ts is not None else F.unix_micros(F.current_timestamp())
     cells.select("row_key", "family", "qualifier", ts.cast("long").alias("ts"), "value") \

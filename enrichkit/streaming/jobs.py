@@ -335,3 +335,57 @@ def entity_store_view(spark: SparkSession, changes_dir: str, base: DataFrame) ->
               .agg(F.max_by(F.struct("properties", "unindexed"), F.struct("src_file", "row_number")).alias("_v"))
               .select("kind", "key", "_v.properties", "_v.unindexed"))
     return E.upsert(base, latest)
+
+
+NUMBER_SCHEMA = tables.schema("name string, year bigint, src_file string, row_number bigint")
+VERSION_SCHEMA = tables.extend(tables.ENRICHED_SCHEMA, "replaces boolean")
+
+
+def stream_enrich_when_known(spark: SparkSession, landing_dir: str, load_dir: str, out_dir: str,
+                             checkpoint: str, *, files_per_trigger: int = 16,
+                             continuous: bool = False) -> StreamingQuery:
+    """Enrich landed rows from load files that are still arriving; read the
+    output with :func:`read_when_known`.
+
+    One query reads both folders.  All rows and load rows are kept as tables
+    next to the output, so a row waits as long as it has to.  When load files
+    change a key's number, all rows of that key so far are published anew with
+    a mark that voids the key's earlier ones.  The greatest load file, then the
+    greatest number decides, in whatever order files arrive.
+    """
+    rows_dir, numbers_dir = f"{out_dir}-rows", f"{out_dir}-numbers"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        publish_batch(batch.where(~F.col("is_load")).dropna(subset=joins.KEY).select(*SOURCE_FIELDS), rows_dir, batch_id)
+        publish_batch(E.latest_load_rows(batch.where("is_load")).select(*NUMBER_SCHEMA.fieldNames()), numbers_dir, batch_id)
+        if workspace.exists(spark, f"{out_dir}/{BATCH_COL}={batch_id}"):
+            return
+        rows = read_appended(spark, rows_dir, tables.SOURCE_SCHEMA, with_batch=True)
+        order = F.struct("src_file", "row_number")
+        numbers = (read_appended(spark, numbers_dir, NUMBER_SCHEMA, with_batch=True).groupBy(*joins.KEY)
+                   .agg(F.max(order)["row_number"].alias("ref"),
+                        F.max(F.when(F.col(BATCH_COL) < batch_id, order))["row_number"].alias("before")))
+        out = joins.project_enriched(rows.where(F.col(BATCH_COL) == batch_id).join(numbers, joins.KEY))
+        changed = numbers.where(~F.col("ref").eqNullSafe(F.col("before")))
+        if not spark.read.parquet(f"{numbers_dir}/{BATCH_COL}={batch_id}").isEmpty():
+            again = rows.where(F.col(BATCH_COL) < batch_id).join(changed, joins.KEY)
+            out = out.unionByName(joins.project_enriched(again))
+        marks = (changed.where("before is not null")
+                 .select(*[F.col(f.name) if f.name in joins.KEY else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in tables.ENRICHED_SCHEMA], F.lit(True).alias("replaces")))
+        publish_batch(out.where("refNumber is not null").withColumn("replaces", F.lit(False)).unionByName(marks),
+                      out_dir, batch_id)
+
+    source = landed(spark, landing_dir, tables.SOURCE_SCHEMA, files_per_trigger).withColumn("is_load", F.lit(False))
+    loads = landed(spark, load_dir, LOAD_SCHEMA, files_per_trigger).withColumn("is_load", F.lit(True))
+    return _start(source.unionByName(loads, allowMissingColumns=True), each, checkpoint, continuous=continuous)
+
+
+def read_when_known(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Enriched rows of :func:`stream_enrich_when_known`, each with its key's latest number."""
+    rows = read_appended(spark, out_dir, VERSION_SCHEMA, with_batch=True)
+    last = rows.where("replaces").groupBy(*joins.KEY).agg(F.max(BATCH_COL).alias("_last"))
+    return (rows.where("not replaces").join(last, joins.KEY, "left")
+            .where(F.col("_last").isNull() | (F.col(BATCH_COL) >= F.col("_last")))
+            .select(*tables.ENRICHED_FIELDS))

@@ -6,7 +6,9 @@ vary.  Two fractional documents are paired and words pass at random from one
 to the other until one of them is settled at 0 or 1; each keeps its expected
 share, and the pair its total.  Groups of documents are folded this way side
 by side, and what each group leaves open goes on to the next level of a tree,
-so a source of any size ends with one open document.
+so a source of any size ends with one open document.  A group is folded from
+its largest document to its smallest, which leaves a small one open: rounding
+the last one then hardly moves the total.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ WEIGHTS = (5, 2, 1)
 TOTAL = 1.5
 MOST = 2.0
 GROUP = 64
-ITEM = "struct<unit:bigint,size:double,part:double>"
+#: Documents with more than this share of their source's words are settled before the others.
+LARGE = 0.05
 EDGE = 1e-9
 
 
@@ -67,7 +70,7 @@ def pivot(state: Column, item: Column) -> Column:
     first_done = (first <= EDGE) | (first >= 1 - EDGE)
 
     def with_part(which: Column, part: Column) -> Column:
-        return F.struct(which["unit"].alias("unit"), which["size"].alias("size"), part.alias("part"))
+        return F.struct(which["size"].alias("size"), which["unit"].alias("unit"), part.alias("part"))
 
     settled = F.when(first_done, with_part(open_, first)).otherwise(with_part(item, second))
     return F.struct(
@@ -91,7 +94,7 @@ def round_parts(units: DataFrame, folder: str) -> DataFrame:
                    # Without this, the join's partitioning by source would bring a whole source into one task.
                    .repartition("source_key", "group")
                    .groupBy("source_key", "group", "groups")
-                   .agg(F.sort_array(F.collect_list(F.struct("unit", "size", "part"))).alias("items")))
+                   .agg(F.sort_array(F.collect_list(F.struct("size", "unit", "part")), asc=False).alias("items")))
         start = F.struct(F.col("items")[0].alias("open"), F.array().cast("array<bigint>").alias("taken"))
         folded = F.aggregate(F.slice("items", 2, F.greatest(F.size("items") - 1, F.lit(0))), start, pivot)
         grouped.select("source_key", "groups", folded.alias("state")).write.parquet(f"{folder}/level-{level}")
@@ -107,6 +110,25 @@ def round_parts(units: DataFrame, folder: str) -> DataFrame:
         level += 1
 
 
+def settle(units: DataFrame, folder: str) -> DataFrame:
+    """The ``unit`` values rounded up, of ``(source_key, unit, size, part, large)``.
+
+    No small document can make up for the rounding of a very large one, but
+    all of them together can: large ones are rounded first, and the words that
+    this adds or takes away are spread over the parts of the rest.
+    """
+    large = units.where("large")
+    taken = round_parts(large, f"{folder}/large")
+    over = large.join(taken.withColumn("up", F.lit(1.0)), "unit", "left") \
+        .groupBy("source_key").agg(F.sum(F.col("size") * (F.coalesce("up", F.lit(0.0)) - F.col("part"))).alias("over"))
+    small = units.where("not large")
+    shift = small.groupBy("source_key").agg(F.sum("size").alias("room")).join(over, "source_key", "left") \
+        .select("source_key", (F.coalesce("over", F.lit(0.0)) / F.col("room")).alias("shift"))
+    part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("part") - F.col("shift")))
+    rest = small.join(shift, "source_key").select("source_key", "unit", "size", part.alias("part"))
+    return taken.union(round_parts(rest, f"{folder}/small"))
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: float = TOTAL, most: float = MOST) -> DataFrame:
     """``(doc_id, size, source_size, target, taken, copies)`` of every document.
 
@@ -131,8 +153,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: float = TO
      .write.parquet(f"{folder}/shares"))
     shares = spark.read.parquet(f"{folder}/shares")
     open_ = shares.where((F.col("part") > EDGE) & (F.col("size") > 0)) \
-        .select(F.xxhash64("source").alias("source_key"), "unit", F.col("size").cast("double").alias("size"), "part")
-    more = round_parts(open_, folder).withColumn("more", F.lit(1))
+        .select(F.xxhash64("source").alias("source_key"), "unit", F.col("size").cast("double").alias("size"), "part",
+                (F.col("size") > LARGE * F.col("source_size")).alias("large"))
+    more = settle(open_, folder).withColumn("more", F.lit(1))
     copies = (F.col("whole") + F.coalesce("more", F.lit(0))).cast("int")
     return (shares.join(more, "unit", "left").withColumn("copies", copies)
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"))

@@ -53,22 +53,22 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Documents with equal texts are linked.  Row counts of the shards are at
     most one apart (law ``rows``); ``slot`` numbers the rows of a shard from 0.
-    ``size`` is the text's UTF-8 bytes plus 1.  Null texts are linked to
-    nothing; repeated rows are documents of their own.
+    ``size`` is the text's UTF-8 bytes plus 1.  Null texts count as empty;
+    repeated rows are documents of their own.
     """
     spark = docs.sparkSession
     folder = workspace.run_folder(spark, "sharding")
     text = F.coalesce(F.col("text"), F.lit(""))
     (docs.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
-                 F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64("text").alias("hash"),
-                 F.col("text").isNotNull().alias("linkable"), F.monotonically_increasing_id().alias("node"))
+                 F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("hash"),
+                 F.monotonically_increasing_id().alias("node"))
      .write.parquet(f"{folder}/documents"))
     rows = spark.read.parquet(f"{folder}/documents")
     total = rows.count()
     quota = [total // shards + (k < total % shards) for k in range(shards)]
 
     key = F.struct("hash", "text_crc32", "size")
-    groups = rows.where("linkable").groupBy("hash", "text_crc32", "size").count().where("count > 1").drop("count")
+    groups = rows.groupBy("hash", "text_crc32", "size").count().where("count > 1").drop("count")
     start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
     linked = propagate(rows.join(groups, ["hash", "text_crc32", "size"])
                        .select("node", F.xxhash64(key).alias("group"), start.alias("shard")), shards, min(quota), folder)

@@ -213,6 +213,16 @@ def test_mix_meets_targets_and_repeats(spark):
     assert all(abs(taken[s] - target[s]) <= 40 for s in size)
 
 
+def test_one_very_long_document_does_not_spoil_the_mix(spark):
+    rows = [(i, "w " * (4000 if i < 3 else 20 + i % 50), "abc"[i % 3]) for i in range(900)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken = Counter()
+    for r in got:
+        taken["abc"[r.doc_id % 3]] += r.taken
+    target = {"abc"[r.doc_id % 3]: r.target for r in got}
+    assert all(abs(taken[s] - target[s]) <= 70 for s in target)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rows = [(i, f"text {i % 70}" if i < 200 else f"own {i}") for i in range(1003)] + [(2000 + i, None) for i in range(9)]
     got = sharding.shard(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -221,7 +231,8 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
         slots[r.shard].append(r.slot)
     assert sorted(map(len, slots.values())) == [126] * 4 + [127] * 4
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert sum(len({place[i] for i in range(k, 200, 70)}) > 1 for k in range(70)) <= 8
+    assert all(len({place[i] for i in range(k, 200, 70)}) == 1 for k in range(70))
+    assert len({place[2000 + i] for i in range(9)}) == 1
 
 
 def test_a_group_larger_than_a_shard_is_split(spark):

@@ -125,8 +125,10 @@ def settle(units: DataFrame, folder: str) -> DataFrame:
     shift = small.groupBy("source_key").agg(F.sum("size").alias("room")).join(over, "source_key", "left") \
         .select("source_key", (F.coalesce("over", F.lit(0.0)) / F.col("room")).alias("shift"))
     part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("part") - F.col("shift")))
-    rest = small.join(shift, "source_key").select("source_key", "unit", "size", part.alias("part"))
-    return taken.union(round_parts(rest, f"{folder}/small"))
+    # Written, so that the rounding doesn't build on this join's partitioning by source.
+    small.join(shift, "source_key").select("source_key", "unit", "size", part.alias("part")) \
+        .write.parquet(f"{folder}/shifted")
+    return taken.union(round_parts(units.sparkSession.read.parquet(f"{folder}/shifted"), f"{folder}/small"))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: float = TOTAL, most: float = MOST) -> DataFrame:

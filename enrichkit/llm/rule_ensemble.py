@@ -8,6 +8,7 @@ expression, so scoring needs no model object.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -97,7 +98,8 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Rules:
     """Fit rules on ``FEATURES`` and a ``label`` of 0 or 1.
 
     At most ``fit_rows`` rows are used.  With labels of one class or none, the
-    score is a constant: near that class, or a half.
+    score is a constant: near that class, or a half.  If nothing tells the
+    classes apart, it is the share of label 1.
     """
     spark = labelled.sparkSession
     path = workspace.run_folder(spark, "rule-ensemble")
@@ -111,6 +113,9 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Rules:
                                     featureSubsetStrategy="onethird")
     trees = forest.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows))
     conditions = tree_rules(trees.toDebugString, FEATURES)
+    if not conditions:
+        share = rows.agg(F.avg("label")).first()[0]
+        return Rules((), (), math.log(share / (1 - share)))
     names = [f"rule_{i}" for i in range(len(conditions))]
     marked = rows.select("label", *[holds(c).cast("double").alias(n) for c, n in zip(conditions, names)])
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=60)
@@ -147,7 +152,8 @@ def score(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFra
 def accepted(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
     """The rows of ``docs`` whose text is predicted to have label 1; learns as ``score`` does."""
     rules = learn(with_statistics(docs.select("doc_id", "text")).select("doc_id", "_stats.*"), labels, label)
-    return with_statistics(docs).where(rules.score("_stats.") >= ACCEPT).select(*docs.columns)
+    whole = docs.select("text", F.struct(*docs.columns).alias("doc"))
+    return with_statistics(whole).where(rules.score("_stats.") >= ACCEPT).select("doc.*")
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

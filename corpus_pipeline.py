@@ -15,7 +15,10 @@ from enrichkit.sources import workspace
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ``doc_id`` values in ``dropped``.  Hashing those spares a sort of all texts."""
+    """``docs`` without the ``doc_id`` values in ``dropped``; rows without a doc_id stay.
+
+    Hashing those values spares a sort of all texts.
+    """
     return docs.join(dropped.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -25,7 +28,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates (all rows that have this doc_id)."""
     return without(docs, simhash.near_duplicates(docs).where("doc_id > component_id"))
 
 
@@ -35,9 +38,14 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the weights of its source ask for: not at all, once or twice."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies").hint("shuffle_hash")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """Take each document as often as the weights of its source ask for: not at all, once or twice.
+
+    Rows that share a doc_id, or have none, are all taken as often as the one taken most.
+    """
+    copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("n")).where("n > 0")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    return (whole.join(copies.hint("shuffle_hash"), F.col("doc.doc_id").eqNullSafe(F.col("id")))
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("n")))).select("doc.*"))
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,15 +61,16 @@ def leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: st
     A document holds an item if 13 words of it stand in the document in the
     same order, at most 2 of them replaced; ``n_matched`` is the best such
     window, ``word`` where the first lies.  Words are compared with A-Z in
-    lower case.  Items with under 11 words, empty ones and nulls match
-    nothing; repeated items are reported once.
+    lower case.  Items with under 11 words, empty ones and null texts match
+    nothing; repeated items are reported once.  A null doc_id or item_id is
+    reported as such.
     """
     def item_seeds(item_id, text):
         words = word_hashes(np.frombuffer(text.lower(), np.uint8))
         found, at = seeds(words)
-        return [np.full(len(found), item_id or 0), found, around(words, at, 1)]
+        return [[item_id] * len(found), found, around(words, at, 1)]
 
-    items = benchmark.select(F.col(item).cast("bigint").alias("doc_id"), F.col(text).alias("text")).dropna().distinct()
+    items = benchmark.select(F.col(item).cast("bigint").alias("doc_id"), F.col(text).alias("text")).dropna(subset="text").distinct()
     test = map_texts(items, item_seeds, "item_id bigint, seed bigint, item_words array<bigint>")
     bits = docs.sparkSession.sparkContext.broadcast(seed_filter(test))
 

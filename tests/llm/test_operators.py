@@ -61,6 +61,17 @@ def test_odd_and_empty_tables_give_a_row_for_each_row(spark, run):
     assert run(rows.limit(0)).count() == 0
 
 
+def test_searches_take_odd_and_empty_tables(spark):
+    rows = odd_rows(spark)
+    items = rows.select(F.col("doc_id").alias("item_id"), "text", "source")
+    found = {tuple(r)[:2] for r in decontamination.leaks(rows, items).collect()}
+    assert found == {(i, k) for i in (None, 3, 4) for k in (None, 3, 4)}
+    assert decontamination.leaks(rows.limit(0), items).count() == decontamination.leaks(rows, items.limit(0)).count() == 0
+    pages = rows.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"), F.lit("x").alias("tokens"), "anchor")
+    assert url_filter.judge(pages).count() == 6
+    assert url_filter.judge(pages.limit(0)).count() == 0
+
+
 def test_suffix_dedup_equals_brute_force(docs, by_id):
     seen, want = set(), {}
     for i, text in sorted(by_id.items()):

@@ -129,10 +129,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def usable_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``(doc_id, label)`` of the documents that may be learnt from."""
+    return (labels.where(F.col(label).isin(0, 1) & ~held_out())
+            .groupBy("doc_id").agg(F.max(label).alias("label")))
+
+
 def learn(known: DataFrame, labels: DataFrame, label: str = "quality") -> Rules:
     """Fit on the rows of ``(doc_id, *FEATURES)`` that have a label of 0 or 1 and are not held out."""
-    marks = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    return fit(known.where(~held_out()).join(marks, "doc_id"))
+    return fit(known.join(usable_labels(labels, label), "doc_id"))
 
 
 def score(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
@@ -151,7 +156,11 @@ def score(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFra
 
 def accepted(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
     """The rows of ``docs`` whose text is predicted to have label 1; learns as ``score`` does."""
-    rules = learn(with_statistics(docs.select("doc_id", "text")).select("doc_id", "_stats.*"), labels, label)
+    # The same rows that ``fit`` would choose, at most FIT_ROWS: only their texts are described to learn from.
+    chosen = (docs.select("doc_id").join(usable_labels(labels, label), "doc_id", "left_semi").distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+    rules = learn(with_statistics(texts).select("doc_id", "_stats.*"), labels, label)
     whole = docs.select("text", F.struct(*docs.columns).alias("doc"))
     return with_statistics(whole).where(rules.score("_stats.") >= ACCEPT).select("doc.*")
 

@@ -275,3 +275,5 @@ def test_rule_ensemble_learns_and_ignores_held_out_rows(spark):
     flipped = docs.select("doc_id", F.when(rule_ensemble.held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
                           .alias("quality"))
     assert sorted(got) == sorted(rule_ensemble.score(docs, flipped).collect())
+    good = rule_ensemble.accepted(docs, docs.select("doc_id", "quality"))
+    assert {r.doc_id for r in good.collect()} == {r.doc_id for r in got if r.predicted}

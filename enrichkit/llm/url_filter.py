@@ -2,8 +2,12 @@
 
 The listed rules judge the URLs they fit.  Their verdicts are the labels from
 which frequent combinations of URL tokens are mined; combinations that mean
-"block" with high confidence judge the URLs that no listed rule fits.  A
-combination seen under one listed rule only restates it and is not used.
+"block" with high confidence judge the URLs that no listed rule fits.
+
+A rule that blocks a whole domain blocks whatever stands there, so its verdicts
+alone say nothing about a token.  A combination is used only if it is more
+frequent in what two listed rules block than in comparable pages that nothing
+blocks.  Tokens that the rules name are left out: they would restate the rules.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.9
 MAX_TOKENS = 3
+#: Standard errors by which a combination must be more frequent in the pages that a rule blocks.
+MARGIN = 3.0
 BLOCK = "verdict:block"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -48,6 +54,15 @@ def tokens(host: Column, path: Column, url: Column) -> Column:
     return F.array_distinct(F.concat(*named))
 
 
+def named(rules: Sequence[tuple[str, str, str]]) -> Column:
+    """The tokens that the rules themselves name."""
+    found = {f"path:{x}" for _, path, _ in rules for x in path.split("/") if x}
+    for host, _, _ in rules:
+        labels = host.split(".")
+        found |= {f"top:{labels[-1]}", *(f"host:{x}" for x in labels)}
+    return F.array(*map(F.lit, sorted(found))).cast("array<string>")
+
+
 def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``(id, needs, confidence)``: token combinations that mean block.
 
@@ -78,6 +93,34 @@ def matching(urls: DataFrame, mined: DataFrame) -> DataFrame:
             .where(F.size(F.array_except("needs", "tokens")) == 0))
 
 
+def borne_out(judged: DataFrame, mined: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """The ``id`` of each mined combination that two listed rules bear out.
+
+    A rule bears a combination out if it is more frequent in the pages that
+    the rule blocks than in unblocked pages below the same path, by more than
+    ``MARGIN`` standard errors.
+    """
+    areas = {host + path: path for host, path, verdict in rules if verdict == "block"}
+    if len(areas) < 2:
+        return mined.select("id").limit(0)
+    area = F.create_map(*[F.lit(x) for pair in areas.items() for x in pair])[F.col("rule")]
+    around = F.filter(F.array(*map(F.lit, sorted(set(areas.values())))), lambda x: F.col("path").startswith(x))
+    blocked = F.coalesce(F.col("verdict") == "block", F.lit(False))
+    pages = judged.select("tokens", F.when(blocked, F.col("rule")).alias("rule"),
+                          F.explode(F.when(blocked, F.array(area)).otherwise(around)).alias("area"))
+    pages_of = pages.groupBy("rule", "area").count()
+    held = matching(pages, mined).groupBy("id", "rule", "area").count()
+    own = (held.where("rule is not null").withColumnRenamed("count", "own_held")
+           .join(pages_of.where("rule is not null").withColumnRenamed("count", "own"), ["rule", "area"]))
+    compared = (own.join(pages_of.where("rule is null").select("area", F.col("count").alias("others")), "area")
+                .join(held.where("rule is null").select("id", "area", F.col("count").alias("others_held")),
+                      ["id", "area"], "left").fillna(0, ["others_held"]))
+    share = (F.col("own_held") + F.col("others_held")) / (F.col("own") + F.col("others"))
+    error = F.sqrt(share * (1 - share) * (1 / F.col("own") + 1 / F.col("others")))
+    return (compared.where(F.col("own_held") / F.col("own") - F.col("others_held") / F.col("others") > MARGIN * error)
+            .groupBy("id").count().where("count > 1").select("id"))
+
+
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """``(page_id, host, path, rule, verdict, mined)`` for every row of ``pages``.
 
@@ -100,12 +143,10 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> Da
     if labelled.isEmpty():
         return judged.select("page_id", "host", "path", "rule", F.lit("allow").alias("verdict"),
                              F.lit(None).cast("string").alias("mined"))
-    mine(labelled).write.parquet(f"{folder}/rules")
+    mine(labelled.withColumn("tokens", F.array_except("tokens", named(rules)))).write.parquet(f"{folder}/rules")
     mined = spark.read.parquet(f"{folder}/rules")
-    general = (matching(labelled.where(F.col("verdict") == "block").select("rule", "tokens"), mined)
-               .groupBy("id").agg(F.min("rule").alias("a"), F.max("rule").alias("b")).where("a < b").select("id"))
     open_urls = judged.where("verdict is null").select("tokens").distinct()
-    blocked = (matching(open_urls, mined.join(general, "id"))
+    blocked = (matching(open_urls, mined.join(borne_out(judged, mined, rules), "id"))
                .groupBy("tokens").agg(F.max_by("id", F.struct("confidence", "id")).alias("mined")))
     return (judged.join(blocked, "tokens", "left")
             .withColumn("mined", F.when(F.col("verdict").isNull(), F.col("mined")))

@@ -266,6 +266,14 @@ def test_urls(spark):
     assert got[-1] == ("new.org", "/spam/1", None, "block")
 
 
+def test_what_blocked_and_other_pages_share_blocks_no_url(spark):
+    urls = [f"http://h{i}.example.{top}/{language}/news/{i}" for i in range(60) for top in ("net", "com", "org")
+            for language in ("de", "es")]
+    got = url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert Counter((r.rule, r.verdict) for r in got) == {("net/", "block"): 120, ("example.com/de/", "block"): 60,
+                                                         (None, "allow"): 180}
+
+
 def test_rule_ensemble_learns_and_ignores_held_out_rows(spark):
     rows = [(i, words(60) if i % 3 else "BUY *** " * 20, int(i % 3 > 0)) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")

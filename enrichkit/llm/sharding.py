@@ -1,60 +1,95 @@
-"""Deal documents into shards of equal row counts, linked documents together.
+"""Deal documents into shards of equal row counts, equal texts together.
 
-Balanced label propagation: in each round, documents move towards the shard
-that most of their neighbours are in.  Where more want to enter a shard than
-it has room for, only the share that fits moves.  At the end the few
-documents over an exact quota fill the gaps of other shards.
+Groups of equal texts are placed whole, the largest first, each in a shard
+that still has room for it.  That takes only how many groups there are of each
+size, which is a short list for any corpus.  A group larger than a shard is cut
+into pieces that fill shards, or if that would split smaller groups, it fills
+the room that they leave.  The other documents fill what is left then.
 """
 
 from __future__ import annotations
 
+import json
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.batching import number_within
 from ..sources import workspace
-from .mixing import chance
 
 SHARDS = 8
-ROUNDS = 12
+TEXT = ("hash", "text_crc32", "size")
 
 
-def propagate(members: DataFrame, shards: int, quota: int, folder: str, rounds: int = ROUNDS) -> DataFrame:
-    """Move ``(node, group, shard)`` rows towards the shard where most of their group is.
+def pack(groups: dict[tuple[bool, int], int], quota: list[int], pieces: bool,
+         even: bool) -> tuple[int, dict[tuple[bool, int], list[int]]]:
+    """Place ``groups`` in shards of ``quota`` rows.
 
-    Stops when nothing moves, or after ``rounds``.  A shard takes at most
-    ``quota`` members, so a group larger than that stays split.
+    ``groups`` counts groups by size, and apart from them (key true) the
+    pieces of groups larger than a shard, which get a place only with
+    ``pieces``.  Returns the rows of whole groups that no shard had room for,
+    and for each key how many go to each shard.  ``even`` fills the emptiest shard
+    first, which gives all shards a like mix of sizes; otherwise shards fill up
+    in turn, which leaves larger gaps for large groups.
     """
-    spark = members.sparkSession
-    for turn in range(rounds):
-        members.write.parquet(f"{folder}/round-{turn}")
-        members = spark.read.parquet(f"{folder}/round-{turn}")
-        count = members.groupBy("group", "shard").count()
-        best = count.groupBy("group").agg(
-            F.max_by("shard", F.struct("count", F.xxhash64("group", "shard"))).alias("wanted"))
-        moving = members.join(best, "group").withColumn("moves", F.col("wanted") != F.col("shard"))
-        # One row per pair of shards: who is there, and who wants to go where.
-        flows = moving.groupBy("shard", "wanted").count().collect()
-        held = [sum(n for s, _, n in flows if s == k) for k in range(shards)]
-        asked = [sum(n for s, w, n in flows if w == k != s) for k in range(shards)]
-        if not any(asked):
-            break
-        share = [min(1.0, max(0, quota - h) / a) if a else 0.0 for h, a in zip(held, asked)]
-        if not any(share):
-            break
-        admitted = chance(F.col("node"), F.lit(turn)) < F.element_at(F.array(*map(F.lit, share)), F.col("wanted") + 1)
-        members = moving.select("node", "group",
-                                F.when(F.col("moves") & admitted, F.col("wanted")).otherwise(F.col("shard")).alias("shard"))
-    return members
+    room, over, placed = list(quota), 0, {}
+    for piece, size in sorted(groups, reverse=True):
+        left, counts = groups[piece, size], [0] * len(room)
+        while left and max(room) >= size and (pieces or not piece):
+            k = max(range(len(room)), key=room.__getitem__) if even else next(k for k, r in enumerate(room) if r >= size)
+            n = min(room[k] // size, max(1, left // len(room)) if even else left)
+            room[k] -= n * size
+            counts[k] += n
+            left -= n
+        placed[piece, size] = counts
+        over += 0 if piece else left * size
+    return over, placed
+
+
+def placed_groups(rows: DataFrame, quota: list[int], folder: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their ``piece`` of a group, and the shard of each piece (null if none has room).
+
+    ``piece`` is 0 except in groups larger than a shard.
+    """
+    spark = rows.sparkSession
+    rows.groupBy(*TEXT).count().where("count > 1").write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    full = max(1, min(quota))
+    large = groups.where(F.col("count") > max(quota))
+    cut = F.when(F.col("count") > max(quota), F.lit(full)).otherwise(F.col("count"))
+    pieces = (groups.select("*", F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / cut).cast("int") - 1)).alias("piece"))
+              .select(*TEXT, "piece", (F.col("count") > max(quota)).alias("cut"), F.least(cut, F.col("count") - F.col("piece") * cut).alias("rows")))
+    pieces = number_within(pieces, ("cut", "rows"), (*TEXT, "piece"), "nth", f"{folder}/pieces")
+    sizes = {(r[0], r[1]): r[2] for r in pieces.groupBy("cut", "rows").count().collect()}
+    _, placed = min((pack(sizes, quota, first, even) for first in (True, False) for even in (True, False)),
+                    key=lambda plan: plan[0])
+    # The first groups of a size go to shard 0, the next to shard 1, and so on.
+    ends = [{"cut": piece, "rows": size, "ends": list(accumulate(counts))} for (piece, size), counts in placed.items()]
+    plan = spark.range(1).select(F.inline(F.from_json(
+        F.lit(json.dumps(ends)), "array<struct<cut:boolean,rows:bigint,ends:array<bigint>>>")))
+    shard = F.size(F.filter("ends", lambda end: end < F.col("nth")))
+    pieces = pieces.join(F.broadcast(plan), ["cut", "rows"]) \
+        .select(*TEXT, "piece", F.when(shard < len(quota), shard).alias("home"))
+
+    if large.isEmpty():
+        return rows.withColumn("piece", F.lit(0)), pieces
+    large = F.broadcast(large.select(*TEXT))
+    numbered = number_within(rows.join(large, [*TEXT], "left_semi"), TEXT, ("node",), "position", f"{folder}/large")
+    inside = F.floor((F.col("position") - 1) / full).cast("int")
+    return (rows.join(large, [*TEXT], "left_anti").withColumn("piece", F.lit(0))
+            .unionByName(numbered.withColumn("piece", inside).drop("position")), pieces)
 
 
 def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``(doc_id, size, text_crc32, law, shard, slot, grown_shard)`` of every document.
 
-    Documents with equal texts are linked.  Row counts of the shards are at
-    most one apart (law ``rows``); ``slot`` numbers the rows of a shard from 0.
-    ``size`` is the text's UTF-8 bytes plus 1.  Null texts count as empty;
-    repeated rows are documents of their own.
+    Documents with equal texts share a shard if they fit in one; a group is
+    split only if it is larger, or if the groups placed before it leave no
+    shard with enough room.  Row counts of the shards are at most one apart
+    (law ``rows``); ``slot`` numbers the rows of a shard from 0.  ``size`` is
+    the text's UTF-8 bytes plus 1.  Null texts count as empty; repeated rows
+    are documents of their own.
     """
     spark = docs.sparkSession
     folder = workspace.run_folder(spark, "sharding")
@@ -67,17 +102,19 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     total = rows.count()
     quota = [total // shards + (k < total % shards) for k in range(shards)]
 
-    key = F.struct("hash", "text_crc32", "size")
-    groups = rows.groupBy("hash", "text_crc32", "size").count().where("count > 1").drop("count")
-    start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
-    linked = propagate(rows.join(groups, ["hash", "text_crc32", "size"])
-                       .select("node", F.xxhash64(key).alias("group"), start.alias("shard")), shards, min(quota), folder)
-    placed = (rows.join(linked, "node", "left")
-              .select("doc_id", "size", "text_crc32", "node", F.coalesce("shard", start).alias("shard"),
-                      F.col("group").isNull().alias("single"), F.coalesce("group", "node").alias("group")))
-
-    # Each shard keeps its first rows up to the quota, linked ones first; the rest fill the gaps in turn.
-    numbered = number_within(placed, ("shard",), ("single", "group", "node"), "position", f"{folder}/numbered")
+    rows, pieces = placed_groups(rows, quota, folder)
+    linked = pieces.withColumn("group", F.xxhash64(*TEXT, "piece"))
+    group = F.coalesce("group", "node")
+    # Whole groups come first in their shard, then groups without a home, then single documents.
+    order = F.when(F.col("home").isNotNull(), 0).when(F.col("group").isNotNull(), 1).otherwise(2)
+    (rows.join(linked, [*TEXT, "piece"], "left")
+     .select("doc_id", "size", "text_crc32", "node", order.alias("order"), group.alias("group"),
+             F.coalesce("home", F.pmod(F.xxhash64(group), F.lit(shards)).cast("int")).alias("shard"))
+     .write.parquet(f"{folder}/placed"))
+    placed = spark.read.parquet(f"{folder}/placed")
+
+    # Each shard keeps its first rows up to the quota; the rest fill the gaps in turn.
+    numbered = number_within(placed, ("shard",), ("order", "group", "node"), "position", f"{folder}/numbered")
     held = {r[0]: r[1] for r in placed.groupBy("shard").count().collect()}
     gaps, over, surplus, vacant = [], [], 0, 0
     for k in range(shards):

@@ -251,6 +251,19 @@ def test_a_group_larger_than_a_shard_is_split(spark):
     assert sorted(r["count"] for r in got.groupBy("shard").count().collect()) == [12] * 3 + [13] * 5
 
 
+@pytest.mark.parametrize("sizes", [[2] * 400, [270] + [2] * 135 + [1] * 260, [50] * 8 + [30] * 8 + [20] * 8,
+                                   [3] * 8 + [2] * 12, [300] + [40] * 8 + [20] * 8])
+def test_groups_that_fit_in_a_shard_stay_whole(spark, sizes):
+    rows = [(f"text {k}",) for k, n in enumerate(sizes) for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string")
+    got = sharding.shard(docs).collect()
+    held, places = Counter(r.shard for r in got), defaultdict(set)
+    for r in got:
+        places[rows[r.doc_id]].add(r.shard)
+    assert len(got) == len(rows) and max(held.values()) - min(held.values()) <= 1
+    assert not [k for k, n in enumerate(sizes) if n <= len(rows) // 8 and len(places[f"text {k}",]) > 1]
+
+
 def test_urls(spark):
     urls = ["http://A.net/x?q=1", "https://www.Example.net/en/a", "https://example.net/En/a", "http://x.org/fr/1#t",
             "http://x.example.com/de/2", "http://badexample.com/de/z", "no address", None, "http://y.org", "http://z.net"]

@@ -17,8 +17,10 @@ from .statistics import COUNTS, text_counts
 BASE_COUNTS = COUNTS[:5]
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# A line is boilerplate above both limits: texts of its host that hold it, and their share.
+# A line is boilerplate if more texts of its host hold it.  Lines of few words recur by chance
+# in a large host, so they must also exceed a share of its texts.
 LINE_TEXTS = 20
+SHORT_LINE = 3
 LINE_SHARE = 0.02
 MIN_LEFT = 0.2
 
@@ -59,13 +61,14 @@ def judge(docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS, l
     rows.write.parquet(f"{folder}/documents")
     rows = spark.read.parquet(f"{folder}/documents")
 
-    texts = rows.select("host", "text_hash", F.array_distinct("lines").alias("lines")).distinct()
+    texts = rows.select("host", "text_hash", F.array_distinct(F.arrays_zip("lines", "line_words")).alias("lines")).distinct()
     limits = texts.groupBy("host").agg(F.count("*").alias("n")) \
         .select("host", F.greatest(F.lit(line_texts), F.col("n") * line_share).alias("most"))
-    common = (texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
+    common = (texts.select("host", F.explode("lines").alias("l"))
+              .groupBy("host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")).count()
               .where(F.col("count") > line_texts).alias("c")
               .join(limits.alias("m"), F.expr("c.host <=> m.host"))
-              .where("count > most").select("c.host", "line"))
+              .where((F.col("words") > SHORT_LINE) | (F.col("count") > F.col("most"))).select("c.host", "line"))
     held = (rows.select("host", "text_hash", "lines", "line_words").distinct()
             .select("host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
             .select("host", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")))

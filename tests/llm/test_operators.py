@@ -167,6 +167,14 @@ def test_quality_counts_and_shared_lines(spark):
     assert got[92].word_chars == sum(len(w) for w in rows[-1][1].split())
 
 
+def test_repeated_lines_go_from_a_large_host_too(spark):
+    rows = [(i, f"{words(12)}\n" + ("\n".join(["this work is under a free licence"] * 12) if i < 25 else "thank you\n" * 40
+                                    if i < 50 else words(5))) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("h"))
+    left = {r.doc_id: r.n_words - r.n_left for r in quality_rules.judge(docs).collect()}
+    assert all(left[i] == (84 if i < 25 else 0) for i in left)
+
+
 def test_secrets_keep_known_forms_and_add_random_strings(spark):
     random_string = "".join(rng.choices(secrets.LETTERS[:62], k=44))
     text = (f"é Password = 'hunter2hunter2' AKIA{'Q7' * 8} {'0af3' * 6} secret=abc token=secret=abcdef "

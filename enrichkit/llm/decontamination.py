@@ -66,7 +66,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: st
     reported as such.
     """
     def item_seeds(item_id, text):
-        words = word_hashes(np.frombuffer(text.lower(), np.uint8))
+        words = word_hashes(text.lower())
         found, at = seeds(words)
         return [[item_id] * len(found), found, around(words, at, 1)]
 
@@ -75,7 +75,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: st
     bits = docs.sparkSession.sparkContext.broadcast(seed_filter(test))
 
     def document_seeds(doc_id, text):
-        words = word_hashes(np.frombuffer(text.lower(), np.uint8))
+        words = word_hashes(text.lower())
         found, at = seeds(words)
         slot = (found & np.uint64(FILTER_BITS - 1)).astype(np.int64)
         hit = (bits.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0

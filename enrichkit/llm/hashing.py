@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,9 +77,13 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_hashes(data: np.ndarray) -> np.ndarray:
-    """The hash of every word of a text given as bytes, in order."""
-    return Runs(byte_values(data)).of(*word_spans(data))
+def word_hashes(text: bytes) -> np.ndarray:
+    """The hash of every word of a text, in order.
+
+    Long words can be made up so that their hashes as :class:`Runs` agree, so
+    words have XXH64 hashes.
+    """
+    return np.fromiter(map(xxhash.xxh64_intdigest, text.split()), np.uint64)
 
 
 def map_texts(docs: DataFrame, per_text: Callable, schema: str, *more: str) -> DataFrame:

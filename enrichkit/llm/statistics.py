@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from .hashing import BLANKS, Runs, byte_values, word_spans
+from .hashing import BLANKS, Runs, word_hashes, word_spans
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -42,7 +42,7 @@ def text_counts(text: bytes) -> list[int]:
     if not len(starts):
         return [0] * len(COUNTS)
     each = np.bincount(data, minlength=256)
-    words = Runs(byte_values(data)).of(starts, ends)
+    words = word_hashes(text)
     _, often = np.unique(words, return_counts=True)
     windows = np.flatnonzero(repeated(Runs(words).windows(REPEAT_WINDOW)))
     lines = [line for line in text.split(b"\n") if line.strip()]

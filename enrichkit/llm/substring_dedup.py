@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.service import ship_package
-from .hashing import Runs, byte_values, map_texts, mix, word_spans
+from .hashing import Runs, map_texts, mix, word_hashes
 from .shared_runs import (NO_ID, Anchored, anchored,
                           identified, joined_spans, listed, text_chunks, with_shared_anchors)
 from .statistics import covered
@@ -30,10 +30,8 @@ PIECE = 8
 
 def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts, and where among them each text ends."""
-    data = np.frombuffer(b"\n".join(texts), np.uint8)
-    starts, ends = word_spans(data)
-    text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-    return Runs(byte_values(data)).of(starts, ends), np.searchsorted(starts, text_ends)
+    words = [word_hashes(text) for text in texts]
+    return np.concatenate(words), np.cumsum([len(w) for w in words])
 
 
 def word_anchors(texts: list[bytes]) -> Anchored:

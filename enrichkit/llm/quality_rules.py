@@ -38,7 +38,7 @@ def normal_lines(text: bytes) -> tuple[list[int], list[int]]:
 
 def judge(docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS, line_share: float = LINE_SHARE,
           min_left: float = MIN_LEFT) -> DataFrame:
-    """One row per document with its counts, ``base_failed``, ``n_left`` and ``kept``.
+    """One row per document with its counts, ``base_failed``, ``kept`` and ``n_left``.
 
     ``base_failed``: under 10 words, or over 20% of words in repeated 5-word
     windows.  ``n_left`` counts the words left without boilerplate lines;
@@ -78,7 +78,8 @@ def judge(docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS, l
     return (rows.alias("r").join(cut.alias("x"), F.expr("r.text_hash = x.text_hash and r.host <=> x.host"), "left")
             .select("doc_id", *BASE_COUNTS, failed.alias("base_failed"),
                     (F.col("n_words") - F.coalesce("n_cut", F.lit(0))).alias("n_left"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("n_left") >= min_left * F.col("n_words"))))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("n_left") >= min_left * F.col("n_words")))
+            .select("doc_id", *BASE_COUNTS, "base_failed", "kept", "n_left"))
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ blocks, and fingerprints within ``distance`` agree in all counts of at least
 four blocks.  Every choice of four blocks is a grid over the embedding;
 fingerprints are compared only within a grid cell, first by Manhattan
 distance and then by their bits.
+
+A large group of near copies meets in many cells.  So a few grids join groups
+first, and the others only link fingerprints that are not in one group yet.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from .hashing import map_texts
 
 LOW_BITS = 0x5555555555555555
 SAME_BLOCKS = 4
+FIRST_GRIDS = 4
 SHINGLE_WORDS = 4
 DISTANCE = 4
 SEED = 42
@@ -93,67 +97,87 @@ def near(one: np.ndarray, many: np.ndarray, distance: int) -> np.ndarray:
     return close
 
 
-def cell_links(cell: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Links that join the fingerprints of a cell wherever they are near.
+def cell_links(cell: np.ndarray, labels: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Links between labels that join the groups of a cell wherever fingerprints are near.
 
-    Walks each connected group once from its first member, comparing a member
-    only with those not reached yet, so a cell gives fewer links than it has
-    members.  Cells with the same members in the same order give the same links.
+    Walks each connected group once, comparing a member only with those not
+    reached yet, so a cell gives fewer links than it has members.  It starts
+    from the label with most members, so that many cells give the same links.
     """
-    found, left = [], cell
+    if (labels == labels[0]).all():
+        return []
+    _, at, count = np.unique(labels, return_inverse=True, return_counts=True)
+    order = np.argsort(-count[at], kind="stable")
+    found, left, of_left = [], cell[order], labels[order]
     while len(left):
-        queue, left = [left[:1]], left[1:]
+        queue, left, of_left = [(left[:1], of_left[0])], left[1:], of_left[1:]
         while queue and len(left):
-            one = queue.pop(0)
+            one, label = queue.pop(0)
             hit = near(one, left, distance)
             if hit.any():
-                reached, left = left[hit], left[~hit]
-                found.append((np.repeat(one, len(reached)), reached))
-                queue.extend(reached[i:i + 1] for i in range(len(reached)))
+                reached, of_reached = left[hit], of_left[hit]
+                left, of_left = left[~hit], of_left[~hit]
+                new = of_reached[of_reached != label]
+                found.append((np.full(len(new), label), new))
+                queue.extend((reached[i:i + 1], of_reached[i]) for i in range(len(reached)))
     return found
 
 
-def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """Links ``(a, b)`` between distinct fingerprints at most ``distance`` bits apart.
+def links(prints: DataFrame, masks: list[int], distance: int = DISTANCE) -> DataFrame:
+    """Links ``(a, b)`` between the groups of near fingerprints.
 
-    Not every near pair is listed, but any two near fingerprints are joined by
-    a chain of links.
+    ``prints`` has distinct fingerprints, each with the ``label`` of the group it
+    is in so far.  Not every near pair is listed, but the groups of any two near
+    fingerprints that share a cell of ``masks`` are joined by a chain of links.
     """
     ship_package()
-    masks = F.array(*[F.struct(F.lit(i).alias("grid"), F.lit(m).alias("mask")) for i, m in enumerate(grids(distance))])
-    cells = (prints.select("fingerprint", F.explode(masks).alias("g"))
+    grid = F.array(*[F.struct(F.lit(i).alias("grid"), F.lit(m).alias("mask")) for i, m in enumerate(masks)])
+    cells = (prints.select("fingerprint", "label", F.explode(grid).alias("g"))
              .select(F.xxhash64("g.grid", embedding(F.col("fingerprint")).bitwiseAND(F.col("g.mask"))).alias("cell"),
-                     "fingerprint"))
+                     "fingerprint", "label"))
 
-    def compare(cell: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def compare(cell: np.ndarray, prints: np.ndarray, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
         edges = np.flatnonzero(np.diff(cell)) + 1
         starts, ends = np.concatenate(([0], edges)), np.append(edges, len(cell))
         size = ends - starts
         two = starts[size == 2]
-        a, b = prints[two], prints[two + 1]
-        hit = near(a, b, distance) if len(a) else np.zeros(0, bool)
-        found = [(a[hit], b[hit])]
+        two = two[labels[two] != labels[two + 1]]
+        hit = two[near(prints[two], prints[two + 1], distance)] if len(two) else two
+        found = [(labels[hit], labels[hit + 1])]
         for s, e in zip(starts[size > 2].tolist(), ends[size > 2].tolist()):
-            found += cell_links(prints[s:e], distance)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(side).view(np.int64)) for side in zip(*found)], ["a", "b"])
+            found += cell_links(prints[s:e], labels[s:e], distance)
+        pairs = np.unique(np.column_stack([np.concatenate(side) for side in zip(*found)]), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(side) for side in pairs.T], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, prints = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        cell, prints, labels = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             cell = np.concatenate((cell, batch.column(0).to_numpy()))
             prints = np.concatenate((prints, batch.column(1).to_numpy().view(np.uint64)))
+            labels = np.concatenate((labels, batch.column(2).to_numpy()))
             full = int(np.searchsorted(cell, cell[-1]))  # the last cell may go on
             if full:
-                yield from compare(cell[:full], prints[:full])
-                cell, prints = cell[full:], prints[full:]
+                yield from compare(cell[:full], prints[:full], labels[:full])
+                cell, prints, labels = cell[full:], prints[full:], labels[full:]
         if len(cell):
-            yield from compare(cell, prints)
+            yield from compare(cell, prints, labels)
 
     return (cells.repartition("cell").sortWithinPartitions("cell", "fingerprint").mapInArrow(run, "a bigint, b bigint")
             .distinct())
 
 
+def near_groups(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """``(fingerprint, label)``: one label for all distinct fingerprints of ``prints`` that links connect."""
+    masks = grids(distance)
+    first = masks[::-(-len(masks) // FIRST_GRIDS)]
+    rest = [m for m in masks if m not in first]
+    labelled = prints.withColumn("label", F.col("fingerprint"))
+    for some in (first, rest):
+        merged = components(links(labelled, some, distance)).select(F.col("node").alias("label"), F.col("label").alias("low"))
+        labelled = labelled.join(merged, "label", "left").select("fingerprint", F.coalesce("low", "label").alias("label"))
+    return labelled
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``: groups of near-duplicate documents.
 
@@ -167,10 +191,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
     folder = workspace.run_folder(spark, "simhash")
     fingerprints(docs, words).write.parquet(folder)
     prints = spark.read.parquet(folder)
-    labels = components(links(prints.select("fingerprint").distinct(), distance))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    grouped = first.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
-        .withColumn("label", F.coalesce("label", "fingerprint"))
+    labels = near_groups(prints.select("fingerprint").distinct(), distance)
+    grouped = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).join(labels, "fingerprint")
     smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
     ids = grouped.join(smallest, "label").select("fingerprint", "component_id")
     return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")

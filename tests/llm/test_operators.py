@@ -106,6 +106,13 @@ def test_substring_dedup_equals_brute_force(docs, by_id):
     assert {r[0]: tuple(r)[1:] for r in substring_dedup.remove_passages(docs).collect()} == want
 
 
+def test_long_words_made_to_look_alike_stay_apart(spark):
+    turn = "".join("ab"[i.bit_count() % 2] for i in range(1024))  # polynomials modulo 2**64 cannot tell this from its opposite
+    rows = [(1, " ".join([turn] * 35)), (2, " ".join([turn.translate({97: "b", 98: "a"})] * 35))]
+    found = substring_dedup.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.n_removed for r in found] == [0, 0]
+
+
 def plain_fingerprint(text: bytes) -> int:
     w = text.lower().split()
     shingles = [b" ".join(w[i:i + 4]) for i in range(max(1, len(w) - 3))] if w else []
@@ -142,9 +149,20 @@ def test_fingerprint_links_lose_no_group(spark):
             x ^= 1 << rng.randrange(64)
         many.add(x)
     signed = {x: x - (1 << 64) if x >> 63 else x for x in many}
-    found = simhash.links(spark.createDataFrame([(v,) for v in signed.values()], "fingerprint long")).collect()
+    found = simhash.near_groups(spark.createDataFrame([(v,) for v in signed.values()], "fingerprint long")).collect()
     want = groups(signed.values(), [(signed[a], signed[b]) for a, b in combinations(many, 2) if (a ^ b).bit_count() <= 4])
-    assert groups(signed.values(), [tuple(r) for r in found]) == want
+    assert dict(map(tuple, found)) == want
+
+
+def test_a_large_group_of_near_copies_gives_few_links(spark):
+    base = rng.getrandbits(62)
+    prints = {base ^ 1 << a ^ 1 << b for a in range(62) for b in range(62)}
+    labelled = spark.createDataFrame([(p, p) for p in prints], "fingerprint long, label long")
+    masks = simhash.grids(simhash.DISTANCE)
+    first = simhash.links(labelled, masks[::18]).count()
+    joined = simhash.near_groups(labelled.select("fingerprint"))
+    assert joined.select("label").distinct().count() == 1
+    assert first < 4 * len(prints) and simhash.links(joined, masks).count() == 0
 
 
 def test_components_of_chains_and_stars(spark):

@@ -86,7 +86,7 @@ def enrich_batch_cells(spark: SparkSession, tables_dir: str, output_dir: str | N
     batching.check_batch_size(batch_size)
     folder = output_folder(spark, "enrich_batch_cells", output_dir)
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
-    with workspace.scratch_folder(spark, "numbered") as scratch:
+    with workspace.scratch_folder(spark, "batches") as scratch:
         enriched = joins.enrich_last_in_batch(source_rows(spark, tables_dir, input_file), lookup, True, batch_size, scratch)
         return publish_enriched(enriched, folder, single_file=single_file)
 
@@ -111,7 +111,7 @@ def enrich_batch_cells_last_once(spark: SparkSession, tables_dir: str, output_di
     batching.check_batch_size(batch_size)
     folder = output_folder(spark, "enrich_batch_cells_last_once", output_dir)
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
-    with workspace.scratch_folder(spark, "numbered") as scratch:
+    with workspace.scratch_folder(spark, "batches") as scratch:
         enriched = joins.enrich_last_in_batch(source_rows(spark, tables_dir), lookup, False, batch_size, scratch)
         return publish_enriched(enriched, folder, single_file=False)
 
@@ -138,7 +138,7 @@ def enrich_entities(spark: SparkSession, tables_dir: str, output_dir: str | None
     folder = output_folder(spark, "enrich_entities", output_dir)
     entities = tables.name_entities(spark, tables_dir)
     non_integer_numbers(entities).write.parquet(f"{folder}/non_integer_numbers")
-    with workspace.scratch_folder(spark, "numbered") as scratch:
+    with workspace.scratch_folder(spark, "batches") as scratch:
         enriched = joins.enrich_last_in_batch(source_rows(spark, tables_dir, input_file),
                                               E.keyed_numbers(entities), False, batch_size, scratch)
         return publish_enriched(enriched, folder, single_file=single_file)
@@ -208,22 +208,24 @@ def export_enriched_by_state(spark: SparkSession, tables_dir: str,
 
     Folder names encode the state's bytes in hex, so states that differ only
     in case or blanks, or are empty, still get folders of their own; the
-    state itself stays in the data.  Each run writes a complete export of its
-    own, ``<output>/export-<time>``, that appears only when finished, so no
-    folder of an earlier run can add rows to it.  Returns, per state, rows and
-    ``sum_ref`` read back from the folders.
+    state itself stays in the data.  A complete export takes the place of the
+    earlier one at ``<output>/by_state`` once it is written; the earlier one
+    stays as ``<output>/_replaced-<time>``, which readers of the folder skip.
+    Returns, per state, rows and ``sum_ref`` read back from the folders.
     """
     folder = output_folder(spark, "export_enriched_by_state", output_dir)
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
     enriched = joins.enrich(source_rows(spark, tables_dir), lookup)
-    name = f"export-{time.time_ns():020d}"
+    final, now = f"{folder}/by_state", f"{time.time_ns():020d}"
     (enriched.withColumn("state_hex", F.concat(F.lit("s"), F.hex(F.col("state"))))
      # Range partitioning keeps each task to a few states (few files per
      # folder) while still splitting a large state over many tasks.
      .repartitionByRange("state_hex", "name", "year")
-     .write.partitionBy("state_hex").parquet(f"{folder}/_staging-{name}"))
-    workspace.rename(spark, f"{folder}/_staging-{name}", f"{folder}/{name}")
-    back = spark.read.schema(tables.ENRICHED_SCHEMA).parquet(f"{folder}/{name}")
+     .write.partitionBy("state_hex").parquet(f"{folder}/_staging-{now}"))
+    if workspace.exists(spark, final):
+        workspace.rename(spark, final, f"{folder}/_replaced-{now}")
+    workspace.rename(spark, f"{folder}/_staging-{now}", final)
+    back = spark.read.schema(tables.ENRICHED_SCHEMA).parquet(final)
     return (back.groupBy("state")
             .agg(F.count("*").alias("rows"),
                  F.sum(F.col("refNumber").cast("decimal(38,0)")).cast("decimal(38,0)").alias("sum_ref")))

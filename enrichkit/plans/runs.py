@@ -55,7 +55,7 @@ def service_batch_calls(spark: SparkSession, tables_dir: str, output_dir: str |
         return pd.DataFrame({"state": [pdf["state"].iloc[0]], "batch_id": [int(pdf["batch_id"].iloc[0])],
                              "keys": [len(request)], "hits": [sum(a is not None for a in answers)]})
 
-    with workspace.scratch_folder(spark, "numbered") as scratch:
+    with workspace.scratch_folder(spark, "batches") as scratch:
         batched = batching.assign_batches(source, batch_size, scratch=scratch).where(service.sendable())
         calls = (batched.select("state", "batch_id", "name", "year")
                  .groupBy("state", "batch_id")
@@ -258,7 +258,8 @@ def incremental_enrich(spark: SparkSession, source: DataFrame, lookup: DataFrame
         new_files = spark.read.parquet(scratch)
         if not new_files.isEmpty():
             part = _write_part(source.join(new_files, UNIT, "left_semi"), lookup, output_table)
-            new_files.withColumn("part", F.lit(part)).write.mode("append").parquet(log)
+            # One file, so that a run is logged whole or not at all.
+            new_files.withColumn("part", F.lit(part)).coalesce(1).write.mode("append").parquet(log)
     return _read_parts(_log(spark, log), output_table)
 
 

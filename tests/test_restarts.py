@@ -84,6 +84,16 @@ def test_an_export_drops_states_that_left_the_source(spark, scratch):
         write_tables(spark, f"{scratch}/tables", [(s, "Ana") for s in states])
         report = enrichment.export_enriched_by_state(spark, f"{scratch}/tables", f"{scratch}/out").collect()
         assert sorted(r.state for r in report) == states
+        assert sorted(r.state for r in spark.read.parquet(f"{scratch}/out/*").collect()) == states
+
+
+def test_a_run_over_several_files_is_logged_as_one(spark, scratch):
+    source = spark.createDataFrame([("CA", "F", 1990, "Ana", i, f"f{i}") for i in range(9)], "state string, gender string, "
+                                   "year long, name string, number long, src_file string").repartition(5)
+    lookup = spark.createDataFrame([("Ana", 1990, 7)], "name string, year long, ref long")
+    for _ in range(2):
+        assert runs.incremental_enrich(spark, source, lookup, f"{scratch}/state", f"{scratch}/out").count() == 9
+    assert len(workspace.list_files(spark, f"{scratch}/state/processed_files", ".parquet")) == 1
 
 
 @pytest.mark.parametrize("cells, matched", [(True, 1), (False, 0)])

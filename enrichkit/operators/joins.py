@@ -39,15 +39,14 @@ def enrich_last_in_batch(source: DataFrame, lookup: DataFrame, repeat: bool,
     """Batched lookups that key a per-batch map by the lookup key.
 
     Within a batch of a state, rows sharing ``(name, year)`` collapse to the
-    last one (greatest position): ``repeat=True`` keeps n copies of it (one
+    last one in batch order: ``repeat=True`` keeps n copies of it (one
     result per get), ``repeat=False`` keeps it once (gets de-duplicated).
     The lookup side must be unique per key.  ``scratch`` is passed on to
-    the batch numbering.
+    :func:`batching.key_groups`.
     """
-    batched = batching.assign_batches(source.select(*SOURCE_FIELDS), size, scratch=scratch)
     # Join once per (batch, key) group, then expand: the join never sees the
     # copies, and each group expands to at most the batch size.
-    groups = batching.batch_key_groups(batched).join(lookup, KEY, "inner")
+    groups = batching.key_groups(source, size, scratch=scratch).join(lookup, KEY, "inner")
     if repeat:
         groups = groups.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int"))))
     return groups.select("state", F.col("last_gender").alias("gender"), "year", "name",

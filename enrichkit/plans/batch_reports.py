@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,32 +14,30 @@ from .shared_sql import BATCHES_CTES, LOOKUP_ROWS_CTES, with_ctes
 
 
 def _batch_report(spark: SparkSession, tables_dir: str, job: str, output_dir: str | None, size: int,
-                  report) -> DataFrame:
-    """Number the rows into batches, build ``report`` from them, write it as a
-    table under the output folder, then remove the sorted scratch copy the
-    numbering needed (made by this run) and return the table."""
+                  batches: Callable, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Put the rows into ``batches`` (single rows, or what :mod:`batching` counts), write the
+    ``report`` on them as a table under the output folder and return that table."""
     batching.check_batch_size(size)
     folder = output_folder(spark, job, output_dir)
-    with workspace.scratch_folder(spark, "numbered") as scratch:
-        batched = batching.assign_batches(tables.name_counts(spark, tables_dir, landed=False), size,
-                                          scratch=scratch)
-        return publish_table(report(batched), folder)
+    with workspace.scratch_folder(spark, "batches") as scratch:
+        rows = tables.name_counts(spark, tables_dir, landed=False)
+        return publish_table(report(batches(rows, size, scratch=scratch)), folder)
 
 
 def state_batches(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                   batch_size: int = batching.BATCH_SIZE) -> DataFrame:
     """Every batch's row count and number total."""
-    def report(batched: DataFrame) -> DataFrame:
-        return (batched.groupBy("state", "batch_id")
-                .agg(F.count("*").alias("rows"), F.sum("number").alias("sum_number")))
-    return _batch_report(spark, tables_dir, "state_batches", output_dir, batch_size, report)
+    def report(counts: DataFrame) -> DataFrame:
+        return (counts.groupBy("state", "batch_id")
+                .agg(F.sum("rows").alias("rows"), F.sum("sum_number").alias("sum_number")))
+    return _batch_report(spark, tables_dir, "state_batches", output_dir, batch_size, batching.batch_counts, report)
 
 
 def state_batches_nested(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                          batch_size: int = batching.BATCH_SIZE) -> DataFrame:
-    """Every batch as one row holding its source rows in position order."""
+    """Every batch as one row holding its source rows in order."""
     return _batch_report(spark, tables_dir, "state_batches_nested", output_dir, batch_size,
-                         batching.nest_batches)
+                         batching.assign_batches, batching.nest_batches)
 
 
 def flatten_state_batches(spark: SparkSession, batches: DataFrame) -> DataFrame:
@@ -48,12 +48,11 @@ def flatten_state_batches(spark: SparkSession, batches: DataFrame) -> DataFrame:
 
 def batch_last_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     batch_size: int = batching.BATCH_SIZE) -> DataFrame:
-    """Per batch and key, the last row (greatest position) and the key's rows."""
-    def report(batched: DataFrame) -> DataFrame:
-        groups = batching.batch_key_groups(batched)
+    """Per batch and key, the last row and the key's rows."""
+    def report(groups: DataFrame) -> DataFrame:
         return groups.select("state", "batch_id", F.col("last_gender").alias("gender"), "year", "name",
                              F.col("last_number").alias("number"), "rows")
-    return _batch_report(spark, tables_dir, "batch_last_rows", output_dir, batch_size, report)
+    return _batch_report(spark, tables_dir, "batch_last_rows", output_dir, batch_size, batching.key_groups, report)
 
 
 def repeated_keys_in_batches(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -64,7 +63,8 @@ def repeated_keys_in_batches(spark: SparkSession, tables_dir: str, output_dir: s
                 .groupBy("state", "batch_id", "name", "year")
                 .agg(F.count("*").alias("rows"), F.count_distinct("gender").alias("genders"))
                 .where(F.col("rows") >= 2))
-    return _batch_report(spark, tables_dir, "repeated_keys_in_batches", output_dir, batch_size, report)
+    return _batch_report(spark, tables_dir, "repeated_keys_in_batches", output_dir, batch_size,
+                         batching.assign_batches, report)
 
 
 def lossy_mode_row_diff(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -73,8 +73,7 @@ def lossy_mode_row_diff(spark: SparkSession, tables_dir: str, output_dir: str |
     repeated-key behaviours: keep all, n copies of the last row, last once."""
     lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir)).select(*joins.KEY)
 
-    def report(batched: DataFrame) -> DataFrame:
-        groups = batching.batch_key_groups(batched)
+    def report(groups: DataFrame) -> DataFrame:
         matched = groups.join(lookup, joins.KEY, "left_semi")
         return (matched.groupBy("state")
                 .agg(F.sum("rows").alias("rows_each"),
@@ -82,7 +81,7 @@ def lossy_mode_row_diff(spark: SparkSession, tables_dir: str, output_dir: str |
                      F.sum(F.col("rows") * F.col("last_number")).alias("sum_last_repeated"),
                      F.count("*").alias("rows_last_once"),
                      F.sum("last_number").alias("sum_last_once")))
-    return _batch_report(spark, tables_dir, "lossy_mode_row_diff", output_dir, batch_size, report)
+    return _batch_report(spark, tables_dir, "lossy_mode_row_diff", output_dir, batch_size, batching.key_groups, report)
 
 
 # ------------------------------------- expected results, stated as DuckDB SQL

@@ -1,6 +1,7 @@
 # Names, numbers and files in these rows are made up for the tests.
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -35,6 +36,20 @@ def test_batches_of_one_state_are_full_but_the_last(spark):
     assert [(r.batch_id, r["count"]) for r in sizes] == [(0, 1000), (1, 1000), (2, 500)]
 
 
+@pytest.mark.parametrize("size", [1, 7, 1000, 5000])
+def test_batches_equal_a_numbered_window(spark, size):
+    rnd = random.Random(4)
+    # One name and year holds a third of the rows, one row is repeated very often, and any column may be null.
+    rows = [(rnd.choice(["CA"] * 5 + ["NY", "", None]), rnd.choice(["F", "M", None]), rnd.choice([1990, 1991, None]),
+             rnd.choice(["Ana", "An", "Anna", "ana ", None, "Zoë", "", "𐐷"]), rnd.choice([1, 2, 3, None])) for _ in range(2000)]
+    rows += [("CA", "F", 1990, "Hot", rnd.randint(0, 90)) for _ in range(1000)] + [("CA", "M", 1990, "Hot", 5)] * 900
+    df = spark.createDataFrame([(*r, i % 3) for i, r in enumerate(rows)], SOURCE + ", more int").repartition(7)
+    w = Window.partitionBy("state").orderBy(*[F.col(c).asc_nulls_first() for c in (*batching.BATCH_ORDER, "more")])
+    expected = df.withColumn("batch_id", F.floor((F.row_number().over(w) - 1) / size))
+    assert Counter(batching.assign_batches(df, size).collect()) == Counter(expected.collect())
+    assert Counter(batching.key_groups(df, size).collect()) == Counter(batching.batch_key_groups(expected).collect())
+
+
 @pytest.mark.parametrize("size", [0, -1, 1.5])
 def test_batch_size_below_one_is_an_error(spark, size):
     with pytest.raises(ValueError):

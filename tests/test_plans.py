@@ -30,10 +30,12 @@ def test_service_lookup_is_a_narrow_python_stage(spark, sf001):
     assert "Exchange" not in plan
 
 
-def test_batch_numbering_never_windows_over_a_whole_state(spark, sf001):
+def test_batches_sort_counted_values_never_rows(spark, sf001):
     src = tables.name_counts(spark, sf001, landed=False)
-    plan = _plan(batching.assign_batches(src, 1000))
-    # The only window runs over the small per-partition span table, which is
-    # broadcast: it appears under the broadcast exchange, never over the rows.
-    assert plan.count("Window [") == 1
-    assert plan.index("BroadcastExchange") < plan.index("Window [")
+    for batches in (batching.assign_batches(src, 1000), batching.key_groups(src, 1000)):
+        lines = _plan(batches).splitlines()
+        windows = [i for i, line in enumerate(lines) if "Window [" in line]
+        assert windows
+        for i in windows:  # below each window: its sort, its exchange, then an aggregation, not the scan
+            below = [line for line in lines[i + 1:] if not any(n in line for n in ("Sort [", "Exchange", "Project ["))]
+            assert "HashAggregate" in below[0] or "SortAggregate" in below[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import keys
 from ..operators import cells as C, entities as E, quality
-from ..sources import avro, tables, workspace
+from ..sources import avro, entity_store, tables, workspace
 from .common import output_folder
 from .shared_sql import (ENTITY_NUMBERS_CTES, FLAT_ENTITIES_CTES, LOAD_WINNERS_CTES,
                          LOOKUP_ROWS_CTES, with_ctes)
@@ -53,35 +53,22 @@ def loaded_entities(load: DataFrame) -> DataFrame:
 
 
 def _write_upsert(base: DataFrame, incoming: DataFrame, folder: str, mark: str) -> DataFrame:
-    """Write the store after an upsert as ``<folder>/snapshot``; return it flat, new entities marked.
-
-    The mark is set while the snapshot is built and written with it, so
-    neither side is computed again for the report.
-    """
-    kept = base.join(incoming.select("kind", "key"), ["kind", "key"], "left_anti")
-    columns = tables.ENTITY_SCHEMA.fieldNames()
-    marked = (kept.select(*columns, F.lit(False).alias(mark))
-              .unionByName(incoming.select(*columns, F.lit(True).alias(mark))))
-    store = write_store(marked, f"{folder}/snapshot")
+    """Upsert into the store at ``<folder>/store``, which begins with ``base``; return it flat, new entities marked."""
+    spark = base.sparkSession
+    version = entity_store.upsert(spark, f"{folder}/store", incoming, base)["version"]
+    store = entity_store.read(spark, f"{folder}/store").withColumn(mark, F.col(entity_store.VERSION) == version)
     return E.flat_entities(store, mark).select(*FLAT_STORE_COLUMNS, mark)
 
 
-def write_store(store: DataFrame, folder: str) -> DataFrame:
-    """Write an entity-store snapshot as a new table and read it back."""
-    if workspace.exists(store.sparkSession, folder):
-        raise FileExistsError(f"snapshot {folder} exists; snapshots are never overwritten")
-    store.write.parquet(folder)
-    return store.sparkSession.read.parquet(folder)
-
-
 def load_entities(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                   load_path: str | None = None) -> DataFrame:
     """Bulk-load the load file into the entity store as an upsert.
 
-    The new snapshot (each old entity not replaced, plus one entity per
-    loaded key) is written as a new table next to, never over, the one being
-    read.  Loading the same file again gives the same snapshot.  ``load_path``
-    names another load file, Avro (also a glob) or Parquet.
+    The store is kept under ``<output>/store`` (:mod:`entity_store`) and begins
+    with the ``name_entities`` snapshot, which stays as it is.  A later load into
+    the same folder rewrites only the buckets it touches; loading the same
+    file again gives the same entities.  ``load_path`` names another load file,
+    Avro (also a glob) or Parquet.
     """
     folder = output_folder(spark, "load_entities", output_dir)
     if load_path and ".avro" in load_path:
@@ -113,7 +100,7 @@ def cells_to_entities_migration(spark: SparkSession, tables_dir: str,
 
     Each row key whose cells decode to its own ``name|year`` becomes a
     DistinctNames entity (name, year, rowNumber) replacing any entity of that
-    key.  The new snapshot is written as a new table; row keys left behind
+    key.  The new store is written under ``<output>/store``; row keys left behind
     (undecodable, or disagreeing with their cells) are written next to it.
     """
     folder = output_folder(spark, "cells_to_entities_migration", output_dir)

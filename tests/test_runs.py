@@ -128,8 +128,9 @@ def test_each_mode_runs_its_job(spark, data_dir, operation, job):
 
 def test_load_flag_loads_the_store_and_returns_no_rows(spark, data_dir, scratch):
     from enrichkit.plans import entity_jobs
+    from enrichkit.sources import entity_store
     opts = runs.parse_options(["--operation", "datastore", "--fill-datastore",
                                "--input", f"{data_dir}/sf0.001", "--output", scratch])
     assert runs.run(spark, opts).count() == 0
-    loaded = spark.read.parquet(f"{scratch}/snapshot")
+    loaded = entity_store.read(spark, f"{scratch}/store")
     assert loaded.count() == entity_jobs.load_entities(spark, f"{data_dir}/sf0.001").count()

@@ -22,12 +22,14 @@ from typing import Any, Protocol
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1
+SHIP_BYTES = 1 << 30
 
 _CACHE_MODULE = "_enrichkit_worker_clients"
 
@@ -165,25 +167,35 @@ class TableLookupService:
     """Client factory for a lookup service backed by a Parquet table
     ``(name string, year int|bigint, ref bigint)``, sorted by unique ``(name, year)``.
 
-    It stands in for a remote key-value service.  A call reads only the row
+    It stands in for a remote key-value service.  Tables of up to ``SHIP_BYTES``
+    may lie on any file system Spark reads: their files are sent to every
+    executor.  Larger ones are read where they are, which takes a local or
+    shared path or a scheme that Arrow knows.  A call reads only the row
     groups between its smallest and greatest name and keeps only the keys
     asked for, so memory depends on the call and not on the table.  Requests
     should come in key order (:func:`by_key`).
     """
 
     def __init__(self, path: str):
-        from ..sources.workspace import local_path
-        self.path = local_path(path)
-        self.cache_key = ("table-lookup", self.path)
+        from ..sources import workspace
+        spark = SparkSession.active()
+        self.source = workspace.local_path(path)
+        self.shipped = []
+        if workspace.folder_bytes(spark, path) <= SHIP_BYTES:
+            files = workspace.list_files(spark, path, ".parquet")
+            for file in files:
+                spark.sparkContext.addFile(file)
+            self.shipped = [file.rsplit("/", 1)[1] for file in files]
+        self.cache_key = ("table-lookup", self.source)
 
     def __call__(self) -> "_TableLookupClient":
-        return _TableLookupClient(self.path)
+        return _TableLookupClient([SparkFiles.get(name) for name in self.shipped] or self.source)
 
 
 class _TableLookupClient:
-    def __init__(self, path: str):
+    def __init__(self, source: str | list[str]):
         import pyarrow.dataset as ds
-        self.dataset = ds.dataset(path, format="parquet")
+        self.dataset = ds.dataset(source, format="parquet")
 
     def lookup(self, keys: list[tuple[str, int]]) -> list[int | None]:
         import pyarrow.dataset as ds

@@ -81,6 +81,12 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below ``folder``."""
+    fs, p = _hadoop(spark, folder)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _hadoop(spark, src)
     _, d = _hadoop(spark, dst)

@@ -84,7 +84,7 @@ def test_an_export_drops_states_that_left_the_source(spark, scratch):
         write_tables(spark, f"{scratch}/tables", [(s, "Ana") for s in states])
         report = enrichment.export_enriched_by_state(spark, f"{scratch}/tables", f"{scratch}/out").collect()
         assert sorted(r.state for r in report) == states
-        assert sorted(r.state for r in spark.read.parquet(f"{scratch}/out/*").collect()) == states
+        assert sorted(r.state for r in spark.read.parquet(f"{scratch}/out").collect()) == states
 
 
 def test_a_run_over_several_files_is_logged_as_one(spark, scratch):

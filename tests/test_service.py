@@ -7,6 +7,8 @@ import pytest
 from pyspark import cloudpickle
 
 from enrichkit.operators import service
+from enrichkit.plans import enrichment
+from enrichkit.sources import workspace
 
 # The stand-in service below travels to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,3 +87,11 @@ def test_the_table_service_reads_only_what_a_call_asks_for(spark, scratch):
     asked = [keys[2500], ("Name02500", 2050), keys[7], keys[7], ("Zoë", 1990)]
     assert client.lookup(asked) == [2500, None, 7, 7, None]
     assert client.lookup([]) == []
+
+
+def test_the_stand_in_works_with_a_folder_that_only_spark_can_open(spark, sf001, scratch):
+    # viewfs maps a name of its own to a folder, so no other reader finds these paths.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./work", f"file:{scratch}")
+    workspace.write_text(spark, f"{scratch}/made", "")
+    rows = enrichment.enrich_service(spark, sf001, "viewfs://remote/work/out")
+    assert rows.count() == enrichment.enrich_batch_cells_keep_all(spark, sf001).where("year < 2147483648").count() > 0

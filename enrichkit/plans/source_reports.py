@@ -7,7 +7,7 @@ moves one row per key and group instead of every landed row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cells as C, entities as E, joins, quality
@@ -142,6 +142,24 @@ def enrichment_summary_by_year(spark: SparkSession, tables_dir: str) -> DataFram
                  F.sum(F.when(F.col("hit"), F.col("sum_number"))).alias("matched_number")))
 
 
+def name_ranks_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names ranked by births within year and gender over all states, with the rank
+    of the year before.  Equal births share a rank; rows with a null are left out.
+
+    Ranks come from the distinct totals, which are far fewer than the names.
+    """
+    births = (_record(spark, tables_dir).dropna(subset=["gender", "year", "name", "number"])
+              .groupBy("year", "gender", "name").agg(F.sum(F.col("number").cast("decimal(38,0)")).alias("births")))
+    more = Window.partitionBy("year", "gender").orderBy(F.desc("births")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (births.groupBy("year", "gender", "births").agg(F.count("*").alias("names"))
+             .withColumn("rank", F.coalesce(F.sum("names").over(more), F.lit(0)) + 1).drop("names"))
+    before = Window.partitionBy("gender", "name").orderBy("year")
+    follows = F.lag("year").over(before) == F.try_subtract(F.col("year"), F.lit(1))
+    return (births.join(ranks, ["year", "gender", "births"])
+            .select("year", "gender", "name", births["births"].cast("decimal(38,0)").alias("births"), "rank",
+                    F.when(follows, F.lag("rank").over(before)).alias("previous_rank")))
+
+
 def escaped_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source keys that match the store with names decoded as UTF-8 but whose
     escaped rendering differs (a backslash or a character outside
@@ -230,3 +248,13 @@ WHERE s.name IS NOT NULL AND s.year IS NOT NULL
   AND EXISTS (SELECT 1 FROM lookup l WHERE l.name = s.name AND l.year = s.year)
 GROUP BY s.name, s.year
 """
+
+NAME_RANKS_BY_YEAR_SQL = """
+WITH ranked AS (
+  SELECT year, gender, name, CAST(sum(number) AS DECIMAL(38, 0)) AS births,
+         rank() OVER (PARTITION BY year, gender ORDER BY sum(number) DESC) AS rank
+  FROM name_counts WHERE gender IS NOT NULL AND year IS NOT NULL AND name IS NOT NULL AND number IS NOT NULL
+  GROUP BY year, gender, name)
+SELECT r.*, b.rank AS previous_rank
+FROM ranked r LEFT JOIN ranked b ON b.year = r.year - 1 AND b.gender = r.gender AND b.name = r.name
+"""

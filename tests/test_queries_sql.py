@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from enrichkit.plans import batch_reports, cell_reports, enrichment, entity_jobs, runs, source_reports
+from enrichkit.plans import all_stores, batch_reports, cell_reports, enrichment, entity_jobs, runs, source_reports
 
 from helpers import assert_same, duck
 
@@ -56,6 +56,9 @@ CASES = [
     (enrichment.enrich_with_counters, enrichment.ENRICH_WITH_COUNTERS_SQL),
     (enrichment.export_enriched_by_state, enrichment.EXPORT_ENRICHED_BY_STATE_SQL),
     (runs.enrich_entry, enrichment.ENRICH_BATCH_CELLS_SQL),
+    (source_reports.name_ranks_by_year, source_reports.NAME_RANKS_BY_YEAR_SQL),
+    (all_stores.enrich_with_fallback, all_stores.ENRICH_WITH_FALLBACK_SQL),
+    (all_stores.shared_ref_numbers, all_stores.SHARED_REF_NUMBERS_SQL),
     (enrichment.enrich_load_file, enrichment.ENRICH_LOAD_FILE_SQL),
     (enrichment.enrich_batch_cells_last_once, enrichment.ENRICH_BATCH_CELLS_LAST_ONCE_SQL),
 ]
@@ -73,3 +76,11 @@ def tables_dir(request, data_dir):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, tables_dir, job, sql):
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_fallback_asks_stores_in_the_given_order(spark, sf001):
+    ordered = [all_stores.enrich_with_fallback(spark, sf001, stores=o) for o in (("load", "cells"), ("cells", "load"))]
+    rows = [df.select(*df.columns[:5]).orderBy(*df.columns[:5]).collect() for df in ordered]
+    assert rows[0] == rows[1] and ordered[0].where("store = 'load'").count() > ordered[1].where("store = 'load'").count()
+    with pytest.raises(ValueError, match="files"):
+        all_stores.enrich_with_fallback(spark, "/nowhere", stores=("files",))

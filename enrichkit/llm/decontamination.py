@@ -8,7 +8,10 @@ most 2 replaced always keeps a seed of one of the two masks intact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,22 @@ def around(words: np.ndarray, at: np.ndarray, edge: int) -> list[list[int]]:
     return [padded[p:p + 3 * WINDOW - 1].tolist() for p in at.tolist()]
 
 
+def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the words around common seeds; keep the best overlap of each document and item in a batch.
+
+    Columns: doc_id, item_id, word, needed, words, item_words.
+    """
+    for batch in batches:
+        words, item_words = (batch.column(i).flatten().to_numpy().reshape(-1, 3 * WINDOW - 1) for i in (4, 5))
+        same = np.zeros((len(words), 3 * WINDOW), np.int8)
+        np.cumsum(words == item_words, axis=1, dtype=np.int8, out=same[:, 1:])
+        matched = (same[:, WINDOW:] - same[:, :-WINDOW]).max(1, initial=0)
+        rows = pa.table([*batch.columns[:3], pa.array(matched.astype(np.int32))], ["doc_id", "item_id", "word", "n_matched"])
+        best = (rows.filter(pa.array(matched >= batch.column(3).to_numpy())).group_by(["doc_id", "item_id"])
+                .aggregate([("n_matched", "max"), ("word", "min")]))
+        yield from best.select([0, 1, 2, 3]).rename_columns(["doc_id", "item_id", "n_matched", "word"]).to_batches()
+
+
 def seed_filter(test: DataFrame) -> np.ndarray:
     """A bit for each of ``FILTER_BITS`` values that some benchmark seed falls on."""
     slot = F.col("seed").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
@@ -61,17 +80,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: st
     A document holds an item if 13 words of it stand in the document in the
     same order, at most 2 of them replaced; ``n_matched`` is the best such
     window, ``word`` where the first lies.  Words are compared with A-Z in
-    lower case.  Items with under 11 words, empty ones and null texts match
-    nothing; repeated items are reported once.  A null doc_id or item_id is
-    reported as such.
+    lower case.  Items of 6 to 10 words must stand in the document as a whole,
+    unchanged.  Shorter items, which prose may hold by chance, and null texts
+    match nothing; repeated items are reported once.  A null doc_id or item_id
+    is reported as such.  Documents are searched whole, however long.
     """
     def item_seeds(item_id, text):
         words = word_hashes(text.lower())
         found, at = seeds(words)
-        return [[item_id] * len(found), found, around(words, at, 1)]
+        return [[item_id] * len(found), found, [min(len(words), WINDOW - CHANGED)] * len(found), around(words, at, 1)]
 
     items = benchmark.select(F.col(item).cast("bigint").alias("doc_id"), F.col(text).alias("text")).dropna(subset="text").distinct()
-    test = map_texts(items, item_seeds, "item_id bigint, seed bigint, item_words array<bigint>")
+    test = map_texts(items, item_seeds, "item_id bigint, seed bigint, needed int, item_words array<bigint>")
     bits = docs.sparkSession.sparkContext.broadcast(seed_filter(test))
 
     def document_seeds(doc_id, text):
@@ -82,11 +102,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: st
         return [[doc_id] * int(hit.sum()), found[hit], at[hit], around(words, at[hit], 2)]
 
     hits = map_texts(docs, document_seeds, "doc_id bigint, seed bigint, word bigint, words array<bigint>")
-    same = F.zip_with("words", "item_words", lambda a, b: (a == b).cast("int"))
-    sums = F.transform(F.sequence(F.lit(1), F.lit(2 * WINDOW)),
-                       lambda i: F.aggregate(F.slice("same", i, WINDOW), F.lit(0), lambda a, b: a + b))
-    return (hits.join(test, "seed").withColumn("same", same).withColumn("n_matched", F.array_max(sums))
-            .where(F.col("n_matched") >= WINDOW - CHANGED)
+    return (hits.join(test, "seed").select("doc_id", "item_id", "word", "needed", "words", "item_words")
+            .mapInArrow(overlaps, "doc_id bigint, item_id bigint, n_matched int, word bigint")
             .groupBy("doc_id", "item_id").agg(F.max("n_matched").alias("n_matched"), F.min("word").alias("word")))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codec
 from ..operators import cells as C, entities as E, joins, quality, service
-from ..sources import avro, tables, workspace
+from ..sources import avro, entity_store, tables, workspace
 from .cell_reports import load_file_cells
 from .common import output_folder, publish_enriched
 from .entity_jobs import load_entities
@@ -69,12 +69,12 @@ def load_and_enrich(spark: SparkSession, tables_dir: str, input_file: str, load_
     """Load Avro lookup files into the entity store, then enrich Avro name counts from it.
 
     ``input_file`` and ``load_file`` are paths or globs; ``tables_dir`` holds
-    the store before the load.  The loaded store is written as ``snapshot``
+    the store before the load.  The loaded store is kept as ``store``
     and the enriched rows as ``out.avro``.
     """
     folder = output_folder(spark, "load_and_enrich", output_dir)
     load_entities(spark, tables_dir, folder, load_file)
-    lookup = E.keyed_numbers(spark.read.parquet(f"{folder}/snapshot"))
+    lookup = E.keyed_numbers(entity_store.read(spark, f"{folder}/store"))
     return publish_enriched(joins.enrich(source_rows(spark, tables_dir, input_file), lookup), folder,
                             single_file=single_file)
 

@@ -326,7 +326,7 @@ def entity_store_view(spark: SparkSession, changes_dir: str, base: DataFrame) ->
     """The entity store after the streamed changes: ``base`` with each
     ``(kind, key)`` replaced by its change from the greatest load file, then
     the greatest number.
-    Write it out (``plans.entity_jobs.write_store``) to compact the changes
+    Write it out (for example with :mod:`entity_store`) to compact the changes
     into a new base snapshot."""
     if not workspace.exists(spark, changes_dir):
         return base

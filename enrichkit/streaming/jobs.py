@@ -30,6 +30,7 @@ from ..sources import tables, workspace
 from ..sources.tables import LANDED_SCHEMA, LOAD_SCHEMA, SOURCE_FIELDS
 
 BATCH_COL = "batch"
+BUCKET_COL = "bucket"
 
 
 def landed(spark: SparkSession, landing_dir: str, schema: StructType = LANDED_SCHEMA,
@@ -41,14 +42,18 @@ def landed(spark: SparkSession, landing_dir: str, schema: StructType = LANDED_SC
             .parquet(landing_dir))
 
 
-def publish_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one micro-batch to ``out_dir/batch=<id>`` exactly once."""
+def publish_batch(batch: DataFrame, out_dir: str, batch_id: int, bucketed: bool = False) -> None:
+    """Write one micro-batch to ``out_dir/batch=<id>`` exactly once, if
+    ``bucketed`` with a folder for each value of its column ``bucket``."""
     spark = batch.sparkSession
     target = f"{out_dir}/{BATCH_COL}={batch_id}"
     if workspace.exists(spark, target):
         return
     attempt = f"{out_dir}/_attempts/{batch_id}-{uuid.uuid4().hex[:8]}"
-    batch.write.parquet(attempt)
+    if bucketed:  # rebalanced, so that a bucket is a few files and a large one is split
+        batch.hint("rebalance", BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(attempt)
+    else:
+        batch.write.parquet(attempt)
     workspace.rename(spark, attempt, target)
 
 
@@ -181,21 +186,23 @@ def stream_late_rows(spark: SparkSession, landing_dir: str, out_dir: str, checkp
     :func:`read_late_rows`.
 
     Usually a file's rows come in one micro-batch.  If more of them come
-    later, the file's late rows are worked out again from all that has landed
-    and published anew, since an earlier row makes others late.
+    later, the file's late rows are worked out again from all its rows and
+    published anew, since an earlier row makes others late.  A log of which
+    landed files carried which ``src_file`` keeps that to the files concerned.
     """
     files = f"{out_dir}-files"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        now = batch.select("src_file").distinct()
-        earlier = read_appended(spark, files, FILE_SCHEMA, with_batch=True).where(F.col(BATCH_COL) < batch_id)
-        again = now.join(earlier.select("src_file").distinct(), "src_file", "left_semi")
+        now = batch.select("src_file", "path").distinct()
+        again = (read_appended(spark, files, FILE_SCHEMA, with_batch=True).where(F.col(BATCH_COL) < batch_id)
+                 .join(now.select("src_file").distinct(), "src_file", "left_semi"))
+        paths = [r.path for r in again.select("path").distinct().collect()]
         rows = batch.select(*LANDED_SCHEMA.fieldNames())
-        if not again.isEmpty():
-            before = spark.read.schema(LANDED_SCHEMA).parquet(landing_dir)
-            rows = rows.join(again, "src_file", "left_anti").unionByName(before.join(again, "src_file", "left_semi")) \
-                .select(*LANDED_SCHEMA.fieldNames())
+        if paths:
+            before = (spark.read.schema(LANDED_SCHEMA).parquet(landing_dir)
+                      .where(F.col("_metadata.file_path").isin(paths)))
+            rows = rows.unionByName(before.join(now.select("src_file").distinct(), "src_file", "left_semi"))
         first = rows.groupBy("src_file").agg(F.min("landed_at").alias("_first"))
         gap = F.unix_micros("landed_at") - F.unix_micros("_first")
         late = (rows.join(first, "src_file").where(gap > lateness_seconds * 1_000_000)
@@ -204,11 +211,12 @@ def stream_late_rows(spark: SparkSession, landing_dir: str, out_dir: str, checkp
         publish_batch(late, out_dir, batch_id)
         publish_batch(now, files, batch_id)
 
-    return _start(landed(spark, landing_dir, files_per_trigger=files_per_trigger), each, checkpoint,
+    source = landed(spark, landing_dir, files_per_trigger=files_per_trigger)
+    return _start(source.select("*", F.col("_metadata.file_path").alias("path")), each, checkpoint,
                   continuous=continuous)
 
 
-FILE_SCHEMA = tables.schema("src_file string")
+FILE_SCHEMA = tables.schema("src_file string, path string")
 LATE_SCHEMA = tables.schema("src_file string, landed_at timestamp, state string, gender string, year bigint, "
                             "name string, number bigint, delay_seconds bigint")
 
@@ -337,12 +345,13 @@ def entity_store_view(spark: SparkSession, changes_dir: str, base: DataFrame) ->
     return E.upsert(base, latest)
 
 
-NUMBER_SCHEMA = tables.schema("name string, year bigint, src_file string, row_number bigint")
+NUMBER_SCHEMA = tables.schema("name string, year bigint, src_file string, row_number bigint, bucket int")
+WAITING_SCHEMA = tables.extend(tables.SOURCE_SCHEMA, "bucket int")
 VERSION_SCHEMA = tables.extend(tables.ENRICHED_SCHEMA, "replaces boolean")
 
 
 def stream_enrich_when_known(spark: SparkSession, landing_dir: str, load_dir: str, out_dir: str,
-                             checkpoint: str, *, files_per_trigger: int = 16,
+                             checkpoint: str, *, buckets: int = 64, files_per_trigger: int = 16,
                              continuous: bool = False) -> StreamingQuery:
     """Enrich landed rows from load files that are still arriving; read the
     output with :func:`read_when_known`.
@@ -352,24 +361,37 @@ def stream_enrich_when_known(spark: SparkSession, landing_dir: str, load_dir: st
     change a key's number, all rows of that key so far are published anew with
     a mark that voids the key's earlier ones.  The greatest load file, then the
     greatest number decides, in whatever order files arrive.
+
+    Both tables lie in ``buckets`` folders by key.  A micro-batch reads the
+    numbers in the buckets of its own keys, and earlier rows only in the
+    buckets of the keys its load files bring.  Keep ``buckets`` the same
+    for as long as the checkpoint is used.
     """
     rows_dir, numbers_dir = f"{out_dir}-rows", f"{out_dir}-numbers"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        publish_batch(batch.where(~F.col("is_load")).dropna(subset=joins.KEY).select(*SOURCE_FIELDS), rows_dir, batch_id)
-        publish_batch(E.latest_load_rows(batch.where("is_load")).select(*NUMBER_SCHEMA.fieldNames()), numbers_dir, batch_id)
+        bucket = F.pmod(F.xxhash64(*joins.KEY), F.lit(buckets)).cast("int")
+        waiting = batch.where(~F.col("is_load")).dropna(subset=joins.KEY).withColumn(BUCKET_COL, bucket)
+        brought = E.latest_load_rows(batch.where("is_load")).withColumn(BUCKET_COL, bucket)
+        publish_batch(waiting.select(*WAITING_SCHEMA.fieldNames()), rows_dir, batch_id, bucketed=True)
+        publish_batch(brought.select(*NUMBER_SCHEMA.fieldNames()), numbers_dir, batch_id, bucketed=True)
         if workspace.exists(spark, f"{out_dir}/{BATCH_COL}={batch_id}"):
             return
-        rows = read_appended(spark, rows_dir, tables.SOURCE_SCHEMA, with_batch=True)
+        is_new, is_earlier = F.col(BATCH_COL) == batch_id, F.col(BATCH_COL) < batch_id
+        rows = read_appended(spark, rows_dir, WAITING_SCHEMA, with_batch=True)
+        log = read_appended(spark, numbers_dir, NUMBER_SCHEMA, with_batch=True)
+        loaded, waited = ({r[0] for r in t.where(is_new).select(BUCKET_COL).distinct().collect()} for t in (log, rows))
+        keys = rows.where(is_new).select(*joins.KEY).unionByName(log.where(is_new).select(*joins.KEY)).distinct()
         order = F.struct("src_file", "row_number")
-        numbers = (read_appended(spark, numbers_dir, NUMBER_SCHEMA, with_batch=True).groupBy(*joins.KEY)
+        numbers = (log.where(F.col(BUCKET_COL).isin(loaded | waited)).join(keys, joins.KEY, "left_semi")
+                   .groupBy(*joins.KEY)
                    .agg(F.max(order)["row_number"].alias("ref"),
-                        F.max(F.when(F.col(BATCH_COL) < batch_id, order))["row_number"].alias("before")))
-        out = joins.project_enriched(rows.where(F.col(BATCH_COL) == batch_id).join(numbers, joins.KEY))
+                        F.max(F.when(is_earlier, order))["row_number"].alias("before")))
         changed = numbers.where(~F.col("ref").eqNullSafe(F.col("before")))
-        if not spark.read.parquet(f"{numbers_dir}/{BATCH_COL}={batch_id}").isEmpty():
-            again = rows.where(F.col(BATCH_COL) < batch_id).join(changed, joins.KEY)
+        out = joins.project_enriched(rows.where(is_new).join(numbers, joins.KEY))
+        if loaded:
+            again = rows.where(is_earlier & F.col(BUCKET_COL).isin(loaded)).join(changed, joins.KEY)
             out = out.unionByName(joins.project_enriched(again))
         marks = (changed.where("before is not null")
                  .select(*[F.col(f.name) if f.name in joins.KEY else F.lit(None).cast(f.dataType).alias(f.name)

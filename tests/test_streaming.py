@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 from enrichkit.sources import tables
 from enrichkit.streaming import jobs
@@ -90,3 +91,41 @@ def test_streamed_upserts_keep_the_later_file_and_apply_each_once(spark, scratch
     got = {(r.kind, r.key): (r.row_number, r.n_properties) for r in store.collect()}
     assert got == {("DistinctNames", "Ana|1990"): (9, 3), ("DistinctNames", "Bo|1991"): (6, 3),
                    ("NameNote", "Ana|1990"): (None, 1)}
+
+
+def _spoil(folder: str, keep: str = "") -> int:
+    """Overwrite the data files below ``folder`` with text made up for the test, so that reading one fails."""
+    paths = [p for p in Path(folder.removeprefix("file:")).rglob("*.parquet") if p.is_file() and not (keep and keep in str(p))]
+    for p in paths:
+        p.write_text("no Parquet file")
+    return len(paths)
+
+
+def test_late_rows_reads_only_landed_files_that_go_on(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/late"
+    start = dt.datetime(2026, 1, 1)
+    for wave, (file, hour) in enumerate((("a", 2), ("b", 0), ("a", 0))):
+        spark.createDataFrame([("CA", "F", 1990, "Ana", wave, file, start + dt.timedelta(hours=hour))],
+                              tables.LANDED_SCHEMA).coalesce(1).write.parquet(f"{landing}/wave={wave}")
+        jobs.stream_late_rows(spark, f"{landing}/*", out, f"{scratch}/chk").awaitTermination()
+        if file == "b":
+            assert _spoil(f"{landing}/wave={wave}") == 1
+    assert [(r.number, r.delay_seconds) for r in jobs.read_late_rows(spark, out).collect()] == [(0, 7200)]
+
+
+def test_a_correction_reads_only_the_buckets_of_its_keys(spark, scratch):
+    landing, loads, out, chk = (f"{scratch}/{n}" for n in ("landing", "loads", "out", "chk"))
+
+    def run(source, load):
+        spark.createDataFrame([("CA", "F", 1990, n, 1) for n in source], tables.SOURCE_SCHEMA) \
+            .write.mode("append").parquet(landing)
+        spark.createDataFrame([(n, 1990, v, f) for n, v, f in load], tables.LOAD_SCHEMA) \
+            .write.mode("append").parquet(loads)
+        jobs.stream_enrich_when_known(spark, landing, loads, out, chk).awaitTermination()
+
+    run(["Ana", "Bo", "Cy", "Di"], [(n, 1, "a") for n in ("Ana", "Bo", "Cy", "Di")])
+    bucket = spark.sql("SELECT pmod(xxhash64('Ana', 1990L), 64)").first()[0]
+    assert _spoil(f"{out}-rows", f"bucket={bucket}/") and _spoil(f"{out}-numbers", f"bucket={bucket}/")
+    run([], [("Ana", 2, "b")])
+    got = sorted((r.name, r.refNumber) for r in jobs.read_when_known(spark, out).collect())
+    assert got == [("Ana", 2), ("Bo", 1), ("Cy", 1), ("Di", 1)]

@@ -101,10 +101,12 @@ def identified(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
 
 
-def with_shared_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], Anchored]) -> DataFrame:
-    """``(doc_id, text, anchors, forks)``: those anchors of each text that occur twice or more in all.
+def with_shared_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], Anchored], mark: str = "forked") -> DataFrame:
+    """``(doc_id, text, anchors, marked)``: those anchors of each text that occur twice or more in all.
 
-    ``forks`` lists the ones among them around which texts differ.
+    ``marked`` lists the ones among them that meet the SQL condition ``mark``
+    over ``total``, the number of their places, and ``forked``, whether the
+    texts around them differ.
     """
     ship_package()
 
@@ -124,10 +126,10 @@ def with_shared_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], Anchor
 
     each = docs.mapInArrow(distinct, "doc_id bigint, anchor bigint, span bigint, n bigint")
     shared = (each.groupBy("anchor").agg(F.sum("n").alias("total"), (F.min("span") < F.max("span")).alias("forked"))
-              .where("total > 1").select("anchor", "forked"))
+              .where("total > 1").select("anchor", F.expr(mark).alias("mark")))
     lists = (each.select("doc_id", "anchor").join(shared, "anchor").groupBy("doc_id")
              .agg(F.collect_list("anchor").alias("anchors"),
-                  F.collect_list(F.when(F.col("forked"), F.col("anchor"))).alias("forks")))
+                  F.collect_list(F.when(F.col("mark"), F.col("anchor"))).alias("marked")))
     return docs.join(lists, "doc_id", "left")
 
 

@@ -2,7 +2,9 @@
 
 Suffixes are dealt into buckets by the anchor of their first 100 bytes and
 its distance, and each task sorts a few buckets at a time, so memory is
-bounded by a block and not by the corpus.  Inside a bucket, suffixes are
+bounded by a block and not by the corpus.  Anchors with more places than fill
+a block are split further, by the text that all suffixes of a few neighbouring
+distances hold.  Inside a bucket, suffixes are
 compared by their first 32 bytes.  Longer ties are resolved by a difference
 cover: ranks are computed beforehand for the suffixes at a sample of places,
 chosen so that any two places have a common small shift to sampled ones,
@@ -13,16 +15,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.service import ship_package
-from .hashing import byte_values, map_texts
+from .hashing import byte_values, map_texts, mix
 from .shared_runs import (NO_ID, Anchored, anchored,
-                          identified, joined_spans, shared_only, with_shared_anchors)
+                          identified, joined_spans, listed, shared_only, with_shared_anchors)
 from .statistics import covered
 
 SIZE = 100
@@ -32,6 +36,9 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 PREFIX = 32
 BLOCK_BYTES = 4 << 20
+#: Places of an anchor whose pieces surely fit in a block; anchors with more are split.
+CROWDED = BLOCK_BYTES // (2 * SIZE)
+STEP = 8
 
 
 def shifts() -> np.ndarray:
@@ -125,6 +132,29 @@ def byte_anchors(texts: list[bytes]) -> Anchored:
     return anchored(byte_values(np.frombuffer(b"".join(texts), np.uint8)), ends, SIZE, PIECE)
 
 
+def by_core(found: Anchored, texts: list[bytes]) -> Anchored:
+    """Rows split by distance to the anchor, and dealt into buckets of their own by their core.
+
+    A part holds runs whose distances lie between two multiples of ``STEP``.
+    All of them cover the same places around the anchor, the core: equal runs
+    have equal cores, so they still meet.
+    """
+    nearest = found.ahead - (found.last - found.first)
+    count = found.ahead // STEP - nearest // STEP + 1
+    row = np.repeat(np.arange(len(count)), count)
+    low = (found.ahead[row] // STEP - np.arange(len(row)) + np.repeat(np.cumsum(count) - count, count)) * STEP
+    part, at = found.take(row), (found.first + found.ahead)[row]
+    far, near = np.minimum(part.ahead, low + STEP - 1), np.maximum(nearest[row], low)
+
+    def hashes(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        places = zip(part.text.tolist(), start.tolist(), end.tolist())
+        return np.fromiter((xxhash.xxh64_intdigest(texts[n][a:b]) for n, a, b in places), np.uint64, len(row))
+
+    core = hashes(at - low, at - low - STEP + 1 + SIZE)
+    return replace(part, anchor=mix(part.anchor ^ core) + low.astype(np.uint64), first=at - far, last=at - near,
+                   ahead=far, span=hashes(at - far, at - near + SIZE))
+
+
 def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Text around shared anchors, to be sorted with all other text of that anchor.
 
@@ -134,6 +164,10 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         found, texts = shared_only(batch, byte_anchors)
+        crowded = listed(found.anchor, batch.column(3))
+        if crowded.any():
+            both = found.take(~crowded), by_core(found.take(crowded), texts)
+            found = Anchored(*(np.concatenate(columns) for columns in zip(*(vars(f).values() for f in both))))
         doc = batch.column(0).to_numpy()[found.text]
         order = np.lexsort((found.first, doc, found.span, found.anchor))
         found, doc = found.take(order), doc[order]
@@ -237,7 +271,13 @@ def blocks(bucket: np.ndarray, text: pa.ChunkedArray) -> list[tuple[int, int]]:
     return list(zip([0, *cuts[:-1].tolist()], cuts.tolist()))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def bucketed_pieces(docs: DataFrame, crowded: int) -> DataFrame:
+    """The pieces of all texts that have to be compared, each with its bucket."""
+    return (with_shared_anchors(docs, byte_anchors, f"forked and total > {crowded}")
+            .mapInArrow(pieces, "bucket bigint, doc_id bigint, first bigint, last bigint, ahead bigint, text binary"))
+
+
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept)`` of every document.
 
     Removes every byte covered by a run of 100 bytes that also begins earlier:
@@ -245,11 +285,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     holds the bytes that are left, which may split a character.  A null text
     is empty; a null doc_id comes before all others; rows that share a doc_id
     count as one place, so copies of a row don't remove each other.
+    ``crowded`` is the number of places from which on an anchor is split into
+    several buckets; it changes how work spreads, not the result.
     """
     ship_package()
     docs = identified(docs)
-    spans = (with_shared_anchors(docs, byte_anchors).drop("forks")
-             .mapInArrow(pieces, "bucket bigint, doc_id bigint, first bigint, last bigint, ahead bigint, text binary")
+    spans = (bucketed_pieces(docs, crowded)
              .repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(sort_blocks, "doc_id bigint, first bigint, last bigint"))
     lists = spans.groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))

@@ -10,8 +10,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from enrichkit.llm import (components, decontamination, mixing, quality_rules, rule_ensemble, secrets, sharding, simhash,
-                           substring_dedup, suffix_dedup, url_filter)
+from enrichkit.llm import (components, decontamination, mixing, quality_rules, rule_ensemble, secrets, sharding,
+                           shared_runs, simhash, substring_dedup, suffix_dedup, url_filter)
 
 SCHEMA = "doc_id long, text string, source string, anchor string, size string"
 rng = random.Random(5)
@@ -84,7 +84,21 @@ def test_suffix_dedup_equals_brute_force(docs, by_id):
         kept = bytes(b for b, g in zip(text, gone) if not g)
         runs = int(np.diff(gone.astype(int), prepend=0).clip(0).sum())
         want[i] = (len(text), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept)
-    assert {r[0]: tuple(r)[1:] for r in suffix_dedup.remove_repeats(docs).collect()} == want
+    for crowded in (suffix_dedup.CROWDED, 1):
+        assert {r[0]: tuple(r)[1:] for r in suffix_dedup.remove_repeats(docs, crowded).collect()} == want
+
+
+def test_suffix_dedup_spreads_the_text_around_a_common_line(spark):
+    line = "a line of fifty-three bytes that very many texts hold"
+    texts = [(i, hashlib.sha512(b"%d" % i).hexdigest() + line + hashlib.sha512(b"-%d" % i).hexdigest())
+             for i in range(500)]
+    docs = shared_runs.identified(spark.createDataFrame(texts, "doc_id long, text string"))
+
+    def largest(crowded):
+        return suffix_dedup.bucketed_pieces(docs, crowded).groupBy("bucket").count().agg(F.max("count")).first()[0]
+
+    assert largest(suffix_dedup.CROWDED) > 100
+    assert largest(100) <= 5
 
 
 def test_every_two_places_have_a_common_shift():

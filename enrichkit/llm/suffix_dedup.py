@@ -273,7 +273,7 @@ def blocks(bucket: np.ndarray, text: pa.ChunkedArray) -> list[tuple[int, int]]:
 
 def bucketed_pieces(docs: DataFrame, crowded: int) -> DataFrame:
     """The pieces of all texts that have to be compared, each with its bucket."""
-    return (with_shared_anchors(docs, byte_anchors, f"forked and total > {crowded}")
+    return (with_shared_anchors(docs, byte_anchors, f"total > {crowded}")
             .mapInArrow(pieces, "bucket bigint, doc_id bigint, first bigint, last bigint, ahead bigint, text binary"))
 
 

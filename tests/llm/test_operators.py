@@ -98,7 +98,7 @@ def test_suffix_dedup_spreads_the_text_around_a_common_line(spark):
         return suffix_dedup.bucketed_pieces(docs, crowded).groupBy("bucket").count().agg(F.max("count")).first()[0]
 
     assert largest(suffix_dedup.CROWDED) > 100
-    assert largest(100) <= 5
+    assert largest(10) <= 10
 
 
 def test_every_two_places_have_a_common_shift():

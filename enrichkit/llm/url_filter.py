@@ -87,9 +87,11 @@ def matching(urls: DataFrame, mined: DataFrame) -> DataFrame:
 
     The index lists each combination under its first token, so a URL is
     compared only with combinations that start with one of its own tokens.
+    It is what every task gets a copy of: the least support bounds its size,
+    while the URLs and their tokens grow without bound.
     """
     index = mined.select(F.col("needs")[0].alias("token"), "needs", "id", "confidence")
-    return (urls.select("*", F.explode("tokens").alias("token")).join(index, "token")
+    return (urls.select("*", F.explode("tokens").alias("token")).join(F.broadcast(index), "token")
             .where(F.size(F.array_except("needs", "tokens")) == 0))
 
 

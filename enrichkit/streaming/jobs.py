@@ -1,8 +1,11 @@
 """Streaming enrichment and checks over a folder where files land.
 
 Each job reads the landing folder with the file source (files in arrival
-order, ``files_per_trigger`` per micro-batch) and keeps its progress in a
-checkpoint folder, so a stopped job restarts where it left off.  Per-batch
+order) and keeps its progress in a checkpoint folder, so a stopped job
+restarts where it left off.  A micro-batch takes up to ``BYTES_PER_TRIGGER``
+of the files that wait, or ``files_per_trigger`` files if that is given.  Every
+micro-batch reads the lookup side or earlier output again, so their number
+must follow the volume that lands and not the number of files.  Per-batch
 work reuses the batch operators through ``foreachBatch``; every micro-batch
 is published as its own folder ``batch=<id>`` by an atomic rename, and an
 already published batch is skipped on replay, so a restart neither loses
@@ -31,15 +34,14 @@ from ..sources.tables import LANDED_SCHEMA, LOAD_SCHEMA, SOURCE_FIELDS
 
 BATCH_COL = "batch"
 BUCKET_COL = "bucket"
+BYTES_PER_TRIGGER = 4 << 30
 
 
 def landed(spark: SparkSession, landing_dir: str, schema: StructType = LANDED_SCHEMA,
-           files_per_trigger: int = 16) -> DataFrame:
+           files_per_trigger: int | None = None) -> DataFrame:
     """Streaming rows of the Parquet files landing in ``landing_dir``."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", "false")
-            .parquet(landing_dir))
+    most = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {"maxBytesPerTrigger": BYTES_PER_TRIGGER}
+    return spark.readStream.schema(schema).options(latestFirst="false", **most).parquet(landing_dir)
 
 
 def publish_batch(batch: DataFrame, out_dir: str, batch_id: int, bucketed: bool = False) -> None:
@@ -99,7 +101,7 @@ def read_latest(spark: SparkSession, out_dir: str, schema: StructType, key: list
 # ------------------------------------------------------------ enrichment
 
 def enrich_with_lookup(spark: SparkSession, landing_dir: str, lookup: DataFrame, out_dir: str,
-                       checkpoint: str, *, files_per_trigger: int = 16,
+                       checkpoint: str, *, files_per_trigger: int | None = None,
                        continuous: bool = False) -> StreamingQuery:
     """Enrich landed rows with a ``(name, year, ref)`` lookup table, keeping
     every source row that matches.  Pass a materialised lookup (a table
@@ -123,7 +125,7 @@ def materialise_lookup(lookup: DataFrame, folder: str) -> DataFrame:
 
 
 def stream_enrich_cells(spark: SparkSession, landing_dir: str, cells: DataFrame, out_dir: str,
-                        checkpoint: str, *, files_per_trigger: int = 16,
+                        checkpoint: str, *, files_per_trigger: int | None = None,
                         continuous: bool = False) -> StreamingQuery:
     """Row-key enrichment from the wide-column store as files land."""
     lookup = materialise_lookup(C.row_key_lookup(cells), f"{checkpoint}/lookup")
@@ -132,7 +134,7 @@ def stream_enrich_cells(spark: SparkSession, landing_dir: str, cells: DataFrame,
 
 
 def stream_enrich_entities(spark: SparkSession, landing_dir: str, entities: DataFrame,
-                           out_dir: str, checkpoint: str, *, files_per_trigger: int = 16,
+                           out_dir: str, checkpoint: str, *, files_per_trigger: int | None = None,
                            continuous: bool = False) -> StreamingQuery:
     """Entity-store enrichment (every source row kept) as files land."""
     lookup = materialise_lookup(E.keyed_numbers(entities), f"{checkpoint}/lookup")
@@ -141,7 +143,7 @@ def stream_enrich_entities(spark: SparkSession, landing_dir: str, entities: Data
 
 
 def stream_enrich_service(spark: SparkSession, landing_dir: str, client_factory, out_dir: str,
-                          checkpoint: str, batch_size: int = 1000, *, files_per_trigger: int = 16,
+                          checkpoint: str, batch_size: int = 1000, *, files_per_trigger: int | None = None,
                           continuous: bool = False) -> StreamingQuery:
     """Enrichment through the batched lookup service (at most ``batch_size``
     keys a call) as files land."""
@@ -155,7 +157,7 @@ def stream_enrich_service(spark: SparkSession, landing_dir: str, client_factory,
 # ---------------------------------------------------------------- checks
 
 def stream_validate(spark: SparkSession, landing_dir: str, valid_dir: str, quarantine_dir: str,
-                    checkpoint: str, *, files_per_trigger: int = 16,
+                    checkpoint: str, *, files_per_trigger: int | None = None,
                     continuous: bool = False) -> list[StreamingQuery]:
     """Route valid rows and quarantined rows (with their reason) to two sinks.
 
@@ -179,7 +181,7 @@ def stream_validate(spark: SparkSession, landing_dir: str, valid_dir: str, quara
 
 
 def stream_late_rows(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                     lateness_seconds: int = 3600, *, files_per_trigger: int = 16,
+                     lateness_seconds: int = 3600, *, files_per_trigger: int | None = None,
                      continuous: bool = False) -> StreamingQuery:
     """Rows that landed more than ``lateness_seconds`` after the earliest row of
     their file, with the delay in whole seconds; read them with
@@ -229,7 +231,7 @@ def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, *,
-                 files_per_trigger: int = 16, continuous: bool = False) -> StreamingQuery:
+                 files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
     """Pass each distinct landed row on once, across micro-batches and restarts.
 
     The rows already passed on are the output itself, so no separate state is
@@ -258,7 +260,7 @@ def stream_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
 
 
 def stream_hourly_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, *,
-                         files_per_trigger: int = 16, continuous: bool = False) -> StreamingQuery:
+                         files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
     """Rows and number totals per state and UTC landing hour, kept as state and
     published as updates; late rows update their own hour."""
     counts = (landed(spark, landing_dir, files_per_trigger=files_per_trigger)
@@ -268,7 +270,7 @@ def stream_hourly_counts(spark: SparkSession, landing_dir: str, out_dir: str, ch
 
 
 def stream_match_rate_by_file(spark: SparkSession, landing_dir: str, cells: DataFrame,
-                              out_dir: str, checkpoint: str, *, files_per_trigger: int = 16,
+                              out_dir: str, checkpoint: str, *, files_per_trigger: int | None = None,
                               continuous: bool = False) -> StreamingQuery:
     """Per landed file: rows, rows the wide-column store enriches, and first and
     last landing time.
@@ -308,7 +310,7 @@ def read_file_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_entity_upsert(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint: str, *,
-                         files_per_trigger: int = 1, continuous: bool = False) -> StreamingQuery:
+                         files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
     """Apply load files to the entity store as they land.
 
     Each micro-batch publishes only the entities its files bring (one per
@@ -351,7 +353,7 @@ VERSION_SCHEMA = tables.extend(tables.ENRICHED_SCHEMA, "replaces boolean")
 
 
 def stream_enrich_when_known(spark: SparkSession, landing_dir: str, load_dir: str, out_dir: str,
-                             checkpoint: str, *, buckets: int = 64, files_per_trigger: int = 16,
+                             checkpoint: str, *, buckets: int = 64, files_per_trigger: int | None = None,
                              continuous: bool = False) -> StreamingQuery:
     """Enrich landed rows from load files that are still arriving; read the
     output with :func:`read_when_known`.

@@ -4,7 +4,7 @@ import datetime as dt
 from collections import Counter
 from pathlib import Path
 
-from enrichkit.sources import tables
+from enrichkit.sources import tables, workspace
 from enrichkit.streaming import jobs
 
 ENRICHED = tables.ENRICHED_SCHEMA
@@ -129,3 +129,22 @@ def test_a_correction_reads_only_the_buckets_of_its_keys(spark, scratch):
     run([], [("Ana", 2, "b")])
     got = sorted((r.name, r.refNumber) for r in jobs.read_when_known(spark, out).collect())
     assert got == [("Ana", 2), ("Bo", 1), ("Cy", 1), ("Di", 1)]
+
+
+def test_many_small_files_make_one_micro_batch(spark, scratch):
+    rows = [r for f in range(3) for r in _file_rows(f)]
+    spark.createDataFrame(rows, tables.LANDED_SCHEMA).repartition(20).write.parquet(f"{scratch}/landing")
+    jobs.stream_dedup(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/c1").awaitTermination()
+    assert sorted(map(tuple, jobs.read_appended(spark, f"{scratch}/out", tables.LANDED_SCHEMA).collect())) == sorted(set(rows))
+    load = spark.createDataFrame([("Ana", 1990, i, f"loads/{i}") for i in range(4)], tables.LOAD_SCHEMA)
+    load.repartition(4, "src_file").write.parquet(f"{scratch}/loads")
+    jobs.stream_entity_upsert(spark, f"{scratch}/loads", f"{scratch}/changes", f"{scratch}/c2").awaitTermination()
+    for out in ("out", "changes"):
+        assert len([p for p in workspace.list_folders(spark, f"{scratch}/{out}") if "/batch=" in p]) == 1
+
+
+def test_a_caller_may_bound_a_micro_batch_by_files(spark, scratch):
+    for f in (0, 1):
+        _land(spark, f"{scratch}/landing", f)
+    jobs.stream_dedup(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/chk", files_per_trigger=1).awaitTermination()
+    assert len([p for p in workspace.list_folders(spark, f"{scratch}/out") if "/batch=" in p]) == 2

@@ -18,8 +18,8 @@ NUMBER_PROPERTY = "rowNumber"
 
 def to_entities(df: DataFrame, kind: str = DISTINCT_NAMES,
                 props: dict[str, str] | None = None,
-                unindexed: tuple[str, ...] = (NUMBER_PROPERTY,)) -> DataFrame:
-    """Records to entities keyed by ``name|year``.
+                unindexed: tuple[str, ...] = (NUMBER_PROPERTY,), more: tuple[str, ...] = ()) -> DataFrame:
+    """Records to entities keyed by ``name|year``, with the columns ``more``.
 
     ``props`` maps property names to source columns (default: name, year and
     ``rowNumber`` from ``row_number``).  Null values stay present as JSON
@@ -31,7 +31,7 @@ def to_entities(df: DataFrame, kind: str = DISTINCT_NAMES,
         F.lit(kind).alias("kind"),
         keys.composite_key("name", "year").alias("key"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("properties"),
-        F.array(*[F.lit(u) for u in unindexed]).cast("array<string>").alias("unindexed"))
+        F.array(*[F.lit(u) for u in unindexed]).cast("array<string>").alias("unindexed"), *more)
 
 
 def flat_entities(entities: DataFrame, *more: str) -> DataFrame:
@@ -77,8 +77,8 @@ def keyed_numbers(entities: DataFrame, kind: str = DISTINCT_NAMES) -> DataFrame:
             .where(F.col("year").isNotNull()))
 
 
-def latest_load_rows(load: DataFrame) -> DataFrame:
-    """One winning load row per key ``name|year``.
+def latest_load_rows(load: DataFrame, *by: str) -> DataFrame:
+    """One winning load row per key ``name|year``, and per value of ``by`` if given.
 
     The row from the greatest ``src_file`` wins, then the greatest
     ``row_number`` with null least: the order of a struct comparison, so a
@@ -86,7 +86,7 @@ def latest_load_rows(load: DataFrame) -> DataFrame:
     Columns: key, name, year, row_number, src_file.
     """
     best = F.max(F.struct("src_file", "row_number", "name", "year")).alias("w")
-    return (load.groupBy("name", "year").agg(best)
+    return (load.groupBy("name", "year", *by).agg(best)
             .select(keys.composite_key("name", "year").alias("key"),
                     "name", "year", F.col("w.row_number").alias("row_number"),
                     F.col("w.src_file").alias("src_file")))

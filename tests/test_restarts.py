@@ -156,3 +156,20 @@ def test_scratch_copies_go_even_if_a_job_fails(spark):
 def test_skew_report_needs_a_task(spark, scratch):
     with pytest.raises(ValueError):
         source_reports.lookup_key_skew_report(spark, scratch, tasks=0)
+
+
+def test_a_replay_snapshot_holds_only_what_its_file_sets(spark, scratch):
+    base = spark.createDataFrame([("DistinctNames", f"Old{i}|1990", "{}", []) for i in range(50)], tables.ENTITY_SCHEMA)
+    base.write.parquet(f"{scratch}/name_entities.parquet")
+    load = [("Ana", 1990, 1, "a"), ("Ana", 1990, 2, "b"), ("Bo", 1991, 3, "b"), ("Ana", 1990, None, "c")]
+    spark.createDataFrame(load, tables.LOAD_SCHEMA).write.parquet(f"{scratch}/ref_names.parquet")
+    report = entity_jobs.entity_load_replay(spark, scratch, f"{scratch}/replay").orderBy("src_file").collect()
+    assert [tuple(r) for r in report] == [("a", 1, 0, 51), ("b", 2, 1, 52), ("c", 1, 1, 52)]
+    changes = workspace.list_folders(spark, f"{scratch}/replay/changes")
+    assert sorted(spark.read.parquet(p).count() for p in changes) == [1, 1, 2]
+    assert len([p for p in workspace.list_folders(spark, f"{scratch}/replay") if "/after-" in p]) == 1
+    for files, want in ((["a"], {"Ana|1990": 1}), (["a", "b"], {"Ana|1990": 2, "Bo|1991": 3}),
+                        (["a", "b", "c"], {"Ana|1990": None, "Bo|1991": 3})):
+        store = E.flat_entities(entity_jobs.replayed_store(base, f"{scratch}/replay", files)).collect()
+        assert len(store) == 50 + len(want)
+        assert {r.key: r.row_number for r in store if not r.key.startswith("Old")} == want

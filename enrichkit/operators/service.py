@@ -17,6 +17,7 @@ from __future__ import annotations
 import atexit
 import sys
 import types
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
@@ -30,6 +31,8 @@ from pyspark.sql.types import StructType
 INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1
 SHIP_BYTES = 1 << 30
+#: The size of a row group of a lookup table: some ten thousand keys, read together.
+PIECE_BYTES = 1 << 18
 
 _CACHE_MODULE = "_enrichkit_worker_clients"
 
@@ -163,17 +166,25 @@ def by_key(rows: DataFrame) -> DataFrame:
             .repartitionByRange("name", "year", "_tie").sortWithinPartitions("name", "year").drop("_tie"))
 
 
+def write_lookup_table(lookup: DataFrame, path: str) -> str:
+    """Write ``(name, year, ref)`` rows for :class:`TableLookupService`: by key, in small row groups."""
+    (lookup.repartitionByRange("name", "year").sortWithinPartitions("name", "year")
+     .write.option("parquet.block.size", PIECE_BYTES).parquet(path))
+    return path
+
+
 class TableLookupService:
     """Client factory for a lookup service backed by a Parquet table
-    ``(name string, year int|bigint, ref bigint)``, sorted by unique ``(name, year)``.
+    ``(name string, year int|bigint, ref bigint)``, sorted by unique ``(name, year)``
+    (:func:`write_lookup_table`).
 
     It stands in for a remote key-value service.  Tables of up to ``SHIP_BYTES``
     may lie on any file system Spark reads: their files are sent to every
     executor.  Larger ones are read where they are, which takes a local or
     shared path or a scheme that Arrow knows.  A call reads only the row
-    groups between its smallest and greatest name and keeps only the keys
-    asked for, so memory depends on the call and not on the table.  Requests
-    should come in key order (:func:`by_key`).
+    groups that can hold its names, one at a time, and the last one is kept
+    for the next call.  So if requests come in key order (:func:`by_key`), a
+    task reads its part of the table once, however large the table is.
     """
 
     def __init__(self, path: str):
@@ -195,21 +206,40 @@ class TableLookupService:
 class _TableLookupClient:
     def __init__(self, source: str | list[str]):
         import pyarrow.dataset as ds
-        self.dataset = ds.dataset(source, format="parquet")
+        pieces = [(*_name_range(piece), piece) for file in ds.dataset(source, format="parquet").get_fragments()
+                  for piece in file.split_by_row_group()]
+        pieces = sorted((p for p in pieces if p[0] is not None), key=lambda p: p[:2])
+        self.first, self.last, self.pieces = map(list, zip(*pieces)) if pieces else ([], [], [])
+        self.at, self.rows = None, None
+
+    def _read(self, at: int) -> pa.Table:
+        if at != self.at:
+            self.at, self.rows = at, self.pieces[at].to_table(columns=["name", "year", "ref"])
+        return self.rows
 
     def lookup(self, keys: list[tuple[str, int]]) -> list[int | None]:
-        import pyarrow.dataset as ds
-        if not keys:
-            return []
-        names = {n for n, _ in keys}
-        name = ds.field("name")
-        wanted = (name >= min(names)) & (name <= max(names)) & name.isin(sorted(names))
-        found, asked = {}, set(keys)
-        for batch in self.dataset.to_batches(columns=["name", "year", "ref"], filter=wanted):
-            for n, y, ref in zip(*(c.to_pylist() for c in batch.columns)):
-                if (n, y) in asked:
-                    found[n, y] = ref
+        asked: dict[int, list[str]] = {}
+        for name in sorted({n for n, _ in keys}):
+            at = bisect_left(self.last, name)
+            while at < len(self.pieces) and self.first[at] <= name:  # the years of a name may go on in the next piece
+                asked.setdefault(at, []).append(name)
+                at += 1
+        found = {}
+        for at in sorted(asked):
+            rows = self._read(at)
+            names = pa.array(asked[at], rows.schema.field("name").type)
+            rows = rows.filter(pc.is_in(rows.column("name"), value_set=names))
+            found.update(zip(zip(*(rows.column(c).to_pylist() for c in ("name", "year"))), rows.column("ref").to_pylist()))
         return [found.get(k) for k in keys]
 
     def close(self) -> None:
-        self.dataset = None
+        self.pieces, self.rows = [], None
+
+
+def _name_range(piece: Any) -> tuple[str | None, str | None]:
+    """The least and greatest name of a row group; None if it has none."""
+    known = piece.row_groups[0].statistics or {}
+    if "name" in known:
+        return known["name"]["min"], known["name"]["max"]
+    found = pc.min_max(piece.to_table(columns=["name"]).column("name"))
+    return found["min"].as_py(), found["max"].as_py()

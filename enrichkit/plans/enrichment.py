@@ -157,12 +157,8 @@ def enrich_entities_keep_all(spark: SparkSession, tables_dir: str,
 
 def service_table(spark: SparkSession, tables_dir: str, folder: str) -> str:
     """Materialise what the stand-in lookup service serves: the row-key lookup
-    rows of the wide-column store, sorted by key so filtered reads prune."""
-    path = f"{folder}/service_table"
-    lookup = C.row_key_lookup(tables.name_cells(spark, tables_dir))
-    lookup.repartitionByRange("name", "year").sortWithinPartitions("name", "year") \
-        .write.parquet(path)
-    return path
+    rows of the wide-column store."""
+    return service.write_lookup_table(C.row_key_lookup(tables.name_cells(spark, tables_dir)), f"{folder}/service_table")
 
 
 def enrich_service(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

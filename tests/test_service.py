@@ -95,3 +95,23 @@ def test_the_stand_in_works_with_a_folder_that_only_spark_can_open(spark, sf001,
     workspace.write_text(spark, f"{scratch}/made", "")
     rows = enrichment.enrich_service(spark, sf001, "viewfs://remote/work/out")
     assert rows.count() == enrichment.enrich_batch_cells_keep_all(spark, sf001).where("year < 2147483648").count() > 0
+
+
+def test_calls_in_key_order_read_the_table_once(spark, scratch):
+    keys = [(f"Name{i // 3:05d}", 1990 + i % 3) for i in range(60_000)]
+    table = spark.createDataFrame([(n, y, i) for i, (n, y) in enumerate(keys)], "name string, year long, ref long")
+    client = service.TableLookupService(service.write_lookup_table(table, f"{scratch}/table"))()
+    reads = []
+
+    class Piece:
+        def __init__(self, at, piece):
+            self.at, self.piece = at, piece
+
+        def to_table(self, columns):
+            reads.append(self.at)
+            return self.piece.to_table(columns=columns)
+
+    client.pieces = [Piece(i, p) for i, p in enumerate(client.pieces)]
+    answers = [a for i in range(0, len(keys), 500) for a in client.lookup(keys[i:i + 500])]
+    assert answers == list(range(len(keys)))
+    assert len(client.pieces) > 1 and len(reads) <= 2 * len(client.pieces)

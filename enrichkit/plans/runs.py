@@ -207,15 +207,28 @@ def _read_parts(log: DataFrame, parts: str) -> DataFrame:
     return spark.read.schema(ENRICHED_SCHEMA).parquet(*[f"{parts}/{n}" for n in sorted(names)])
 
 
+def _jobs(files: list[tuple[str, int]], units_per_job: int | None, least_rows: int) -> list[list[str]]:
+    """Cut ``files`` and their row counts into jobs of ``units_per_job`` files, or else of ``least_rows`` rows or more."""
+    jobs, rows = [], 0
+    for unit, n in files:
+        if not jobs or (len(jobs[-1]) >= units_per_job if units_per_job else rows >= least_rows):
+            jobs.append([])
+            rows = 0
+        jobs[-1].append(unit)
+        rows += n
+    return jobs
+
+
 def resumable_enrich(spark: SparkSession, source: DataFrame, lookup: DataFrame, work_dir: str,
                      units_per_job: int | None = None, max_units: int | None = None,
                      max_jobs: int = 64) -> DataFrame | None:
     """Row-key enrichment in units of landed files that survives stops.
 
-    Pending files are enriched ``units_per_job`` at a time (default: enough
-    that a whole run takes at most ``max_jobs`` jobs); each job takes the
-    pending files of a range of file names, which Parquet statistics can
-    prune.  A job writes a new part and then names it in a durable progress
+    Pending files are enriched ``units_per_job`` at a time.  By default a job
+    takes files with at least as many rows as the lookup has, since each job
+    reads the lookup once, and a whole run takes at most ``max_jobs`` jobs.  Each
+    job takes the pending files of a range of file names, which Parquet
+    statistics can prune.  A job writes a new part and then names it in a durable progress
     log; a restart skips logged files.  The lookup is written once per run.
     ``max_units`` bounds the files done in this call.  Once every file is done
     the single ``out.avro`` is published and returned; until then the result
@@ -225,16 +238,14 @@ def resumable_enrich(spark: SparkSession, source: DataFrame, lookup: DataFrame,
     final = f"{work_dir}/out.avro"
     if workspace.exists(spark, final):
         return avro.read_avro(spark, final, ENRICHED_SCHEMA, "SourceWithRef")
-    files = source.select(UNIT).distinct()
-    pending = [r[0] for r in files.join(_log(spark, progress), UNIT, "left_anti").orderBy(UNIT).collect()]
+    files = source.groupBy(UNIT).agg(F.count("*").alias("rows"))
+    pending = [tuple(r) for r in files.join(_log(spark, progress), UNIT, "left_anti").orderBy(UNIT).collect()]
     lookup = materialise_lookup(lookup, f"{work_dir}/lookup")
-    per_job = units_per_job or max(1, -(-len(pending) // max_jobs))
     todo = pending[:max_units]
-    for i in range(0, len(todo), per_job):
-        first, last = todo[i], todo[min(i + per_job, len(todo)) - 1]
-        rows = source.where(F.col(UNIT).between(first, last)).join(_log(spark, progress), UNIT, "left_anti")
+    for units in _jobs(todo, units_per_job, max(lookup.count(), -(-sum(n for _, n in pending) // max_jobs))):
+        rows = source.where(F.col(UNIT).between(units[0], units[-1])).join(_log(spark, progress), UNIT, "left_anti")
         part = _write_part(rows, lookup, parts)
-        spark.createDataFrame([(u, part) for u in todo[i:i + per_job]], LOG_SCHEMA).coalesce(1) \
+        spark.createDataFrame([(u, part) for u in units], LOG_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(progress)
     if len(todo) < len(pending):
         return None

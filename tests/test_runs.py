@@ -134,3 +134,11 @@ def test_load_flag_loads_the_store_and_returns_no_rows(spark, data_dir, scratch)
     assert runs.run(spark, opts).count() == 0
     loaded = entity_store.read(spark, f"{scratch}/store")
     assert loaded.count() == entity_jobs.load_entities(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_a_job_takes_as_many_rows_as_the_lookup_has(spark, scratch):
+    from enrichkit.sources import workspace
+    src = _landed(spark)  # 6 files of 40 rows, one of them with 41
+    lookup = spark.range(100).selectExpr("'Ana' AS name", "1990 + id AS year", "id AS ref")
+    assert runs.resumable_enrich(spark, src, lookup, scratch).count() == src.where("name = 'Ana'").count()
+    assert len(workspace.list_folders(spark, f"{scratch}/parts")) == 2

@@ -33,6 +33,8 @@ INT32_MAX = 2 ** 31 - 1
 SHIP_BYTES = 1 << 30
 #: The size of a row group of a lookup table: some ten thousand keys, read together.
 PIECE_BYTES = 1 << 18
+#: How many row groups a client keeps, of a few megabytes each.
+KEPT_PIECES = 16
 
 _CACHE_MODULE = "_enrichkit_worker_clients"
 
@@ -182,9 +184,10 @@ class TableLookupService:
     may lie on any file system Spark reads: their files are sent to every
     executor.  Larger ones are read where they are, which takes a local or
     shared path or a scheme that Arrow knows.  A call reads only the row
-    groups that can hold its names, one at a time, and the last one is kept
-    for the next call.  So if requests come in key order (:func:`by_key`), a
-    task reads its part of the table once, however large the table is.
+    groups that can hold its names, one at a time, and the last ones are kept
+    for the next calls.  So if requests come in key order (:func:`by_key`) or
+    close to it, a task reads its part of the table once, however large the
+    table is.
     """
 
     def __init__(self, path: str):
@@ -210,30 +213,34 @@ class _TableLookupClient:
                   for piece in file.split_by_row_group()]
         pieces = sorted((p for p in pieces if p[0] is not None), key=lambda p: p[:2])
         self.first, self.last, self.pieces = map(list, zip(*pieces)) if pieces else ([], [], [])
-        self.at, self.rows = None, None
-
-    def _read(self, at: int) -> pa.Table:
-        if at != self.at:
-            self.at, self.rows = at, self.pieces[at].to_table(columns=["name", "year", "ref"])
-        return self.rows
+        self.kept: dict[int, dict] = {}  # answers by piece, in the order of last use
+
+    def _read(self, at: int) -> dict[tuple[str, int], int]:
+        answers = self.kept.pop(at, None)
+        if answers is None:
+            rows = self.pieces[at].to_table(columns=["name", "year", "ref"])
+            names, years, refs = (rows.column(c).to_pylist() for c in ("name", "year", "ref"))
+            answers = dict(zip(zip(names, years), refs))
+            if len(self.kept) >= KEPT_PIECES:
+                del self.kept[next(iter(self.kept))]
+        self.kept[at] = answers
+        return answers
 
     def lookup(self, keys: list[tuple[str, int]]) -> list[int | None]:
-        asked: dict[int, list[str]] = {}
-        for name in sorted({n for n, _ in keys}):
-            at = bisect_left(self.last, name)
-            while at < len(self.pieces) and self.first[at] <= name:  # the years of a name may go on in the next piece
-                asked.setdefault(at, []).append(name)
+        asked: dict[int, list[tuple[str, int]]] = {}
+        for key in set(keys):
+            at = bisect_left(self.last, key[0])
+            while at < len(self.pieces) and self.first[at] <= key[0]:  # the years of a name may go on in the next piece
+                asked.setdefault(at, []).append(key)
                 at += 1
         found = {}
         for at in sorted(asked):
-            rows = self._read(at)
-            names = pa.array(asked[at], rows.schema.field("name").type)
-            rows = rows.filter(pc.is_in(rows.column("name"), value_set=names))
-            found.update(zip(zip(*(rows.column(c).to_pylist() for c in ("name", "year"))), rows.column("ref").to_pylist()))
+            answers = self._read(at)
+            found.update((key, answers[key]) for key in asked[at] if key in answers)
         return [found.get(k) for k in keys]
 
     def close(self) -> None:
-        self.pieces, self.rows = [], None
+        self.pieces, self.kept = [], {}
 
 
 def _name_range(piece: Any) -> tuple[str | None, str | None]:

@@ -11,11 +11,10 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,27 +38,31 @@ def service_batch_calls(spark: SparkSession, tables_dir: str, output_dir: str |
     batch holding its sendable rows, with keys sent and answers found.
 
     Each batch is one group of at most ``batch_size`` rows, so one call per
-    group keeps every call within the limit.
+    group keeps every call within the limit.  Batches are called in the order of
+    their first names: neighbouring batches of all states ask for neighbouring
+    keys, so a task needs only its part of what is served.
     """
     folder = output_folder(spark, "service_batch_calls", output_dir)
     factory = _stand_in(spark, tables_dir, folder, client_factory)
     source = tables.name_counts(spark, tables_dir, landed=False)
     service.ship_package()
 
-    def call(pdf: pd.DataFrame) -> pd.DataFrame:
+    def call(batch: pa.Table) -> pa.Table:
         client = service.shared_client(factory)
-        request = list(zip(pdf["name"], (int(y) for y in pdf["year"])))
+        names, years, rows = (batch.column(c).to_pylist() for c in ("name", "year", "rows"))
+        request = [key for *key, n in zip(names, years, rows) for key in [tuple(key)] * n]
         answers = list(client.lookup(request))
         if len(answers) != len(request):
             raise ValueError(f"service answered {len(answers)} values for {len(request)} keys")
-        return pd.DataFrame({"state": [pdf["state"].iloc[0]], "batch_id": [int(pdf["batch_id"].iloc[0])],
-                             "keys": [len(request)], "hits": [sum(a is not None for a in answers)]})
+        return pa.table({"state": batch.column("state")[:1], "batch_id": batch.column("batch_id")[:1],
+                         "keys": [len(request)], "hits": [sum(a is not None for a in answers)]})
 
     with workspace.scratch_folder(spark, "batches") as scratch:
-        batched = batching.assign_batches(source, batch_size, scratch=scratch).where(service.sendable())
-        calls = (batched.select("state", "batch_id", "name", "year")
-                 .groupBy("state", "batch_id")
-                 .applyInPandas(call, "state string, batch_id bigint, keys bigint, hits bigint"))
+        first = F.min("name").over(Window.partitionBy("state", "batch_id"))
+        calls = (batching.batch_counts(source, batch_size, scratch).where(service.sendable())
+                 .select(first.alias("first"), "state", "batch_id", "name", "year", "rows")
+                 .repartitionByRange("first", "state", "batch_id").groupBy("first", "state", "batch_id")
+                 .applyInArrow(call, "state string, batch_id bigint, keys bigint, hits bigint"))
         return publish_table(calls, folder, "calls")
 
 

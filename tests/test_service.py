@@ -115,3 +115,24 @@ def test_calls_in_key_order_read_the_table_once(spark, scratch):
     answers = [a for i in range(0, len(keys), 500) for a in client.lookup(keys[i:i + 500])]
     assert answers == list(range(len(keys)))
     assert len(client.pieces) > 1 and len(reads) <= 2 * len(client.pieces)
+
+
+def test_calls_that_take_turns_between_parts_read_the_table_once(spark, scratch):
+    keys = [(f"Name{i:05d}", 1990) for i in range(60_000)]
+    table = spark.createDataFrame([(n, y, i) for i, (n, y) in enumerate(keys)], "name string, year long, ref long")
+    client = service.TableLookupService(service.write_lookup_table(table, f"{scratch}/table"))()
+    reads, read = [], client.pieces[0].__class__.to_table
+
+    class Piece:
+        def __init__(self, piece):
+            self.piece = piece
+
+        def to_table(self, columns):
+            reads.append(self.piece)
+            return read(self.piece, columns=columns)
+
+    client.pieces = [Piece(p) for p in client.pieces]
+    for i in range(0, 1000, 100):
+        assert client.lookup(keys[i:i + 100]) == list(range(i, i + 100))
+        assert client.lookup(keys[-i - 100:][:100]) == list(range(len(keys) - i - 100, len(keys) - i))
+    assert len(client.pieces) > 1 and len(reads) == 2

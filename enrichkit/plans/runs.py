@@ -4,6 +4,7 @@ enrichment, per-batch user functions and the option-driven entry point."""
 from __future__ import annotations
 
 import argparse
+import heapq
 import importlib
 import sys
 import time
@@ -94,13 +95,16 @@ def batch_function_apply(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 ATTEMPT_SCHEMA = "call_id string, keys bigint, attempts int"
+#: How many failed calls of a task may wait for their next attempt while it goes on with others.
+WAITING_CALLS = 32
 
 
 def lookup_with_retries(source: DataFrame, client_factory, batch_size: int,
                         max_attempts: int, pause: float = 0.1) -> DataFrame:
     """Service lookups where a failed call is sent again, up to
     ``max_attempts`` times, before the task fails.  It waits ``pause`` seconds
-    before the second attempt and twice as long before each further one.
+    before the second attempt and twice as long before each further one; the
+    task goes on with other calls meanwhile.
 
     Returns enriched rows and one attempt-log row per call in one frame
     (``record`` is 'row' or 'call') so both come from a single pass; a task
@@ -118,41 +122,52 @@ def lookup_with_retries(source: DataFrame, client_factory, batch_size: int,
         client = None
         part = TaskContext.get().partitionId()
         n = 0
+        waiting = []  # failed calls: when to send each again, its number, attempts so far, rows
+
+        def send(n, attempts, chunk):
+            request = list(zip(chunk.column("name").to_pylist(),
+                               (int(y) for y in chunk.column("year").to_pylist())))
+            attempts += 1
+            try:
+                answers = list(client.lookup(request))
+                if len(answers) != len(request):
+                    raise ValueError(f"service answered {len(answers)} values "
+                                     f"for {len(request)} keys")
+            except Exception as err:
+                if attempts >= max_attempts:
+                    raise RuntimeError(f"call {part}-{n} failed after {attempts} attempts") from err
+                heapq.heappush(waiting, (time.monotonic() + pause * 2 ** (attempts - 1), n, attempts, chunk))
+                return
+            col = pa.array(answers, type=pa.int64())
+            hits = chunk.append_column("refNumber", col).filter(pc.is_valid(col))
+            size = hits.num_rows
+            rows = pa.table({
+                "record": pa.array(["row"] * size, pa.string()),
+                **{c: hits.column(c) for c in ENRICHED_FIELDS},
+                "call_id": pa.nulls(size, pa.string()), "keys": pa.nulls(size, pa.int64()),
+                "attempts": pa.nulls(size, pa.int32())})
+            call = pa.table({
+                "record": ["call"], **{c: pa.nulls(1, f.type) for c, f in
+                                      zip(ENRICHED_FIELDS, rows.select(ENRICHED_FIELDS).schema)},
+                "call_id": [f"{part}-{n}"], "keys": pa.array([len(request)], pa.int64()),
+                "attempts": pa.array([attempts], pa.int32())})
+            yield from pa.concat_tables([rows, call]).to_batches()
+
+        def send_again(most):
+            """Send failed calls that are due, and wait for others while more than ``most`` are left."""
+            while waiting and (len(waiting) > most or waiting[0][0] <= time.monotonic()):
+                due, *call = heapq.heappop(waiting)
+                time.sleep(max(0, due - time.monotonic()))
+                yield from send(*call)
+
         for rb in batches:
             for start in range(0, rb.num_rows, batch_size):
                 if client is None:
                     client = service.shared_client(client_factory)
-                chunk = pa.Table.from_batches([rb.slice(start, batch_size)])
-                request = list(zip(chunk.column("name").to_pylist(),
-                                   (int(y) for y in chunk.column("year").to_pylist())))
-                attempts = 0
-                while True:
-                    attempts += 1
-                    try:
-                        answers = list(client.lookup(request))
-                        if len(answers) != len(request):
-                            raise ValueError(f"service answered {len(answers)} values "
-                                             f"for {len(request)} keys")
-                        break
-                    except Exception as err:
-                        if attempts >= max_attempts:
-                            raise RuntimeError(f"call {part}-{n} failed after {attempts} attempts") from err
-                        time.sleep(pause * 2 ** (attempts - 1))
-                col = pa.array(answers, type=pa.int64())
-                hits = chunk.append_column("refNumber", col).filter(pc.is_valid(col))
-                size = hits.num_rows
-                rows = pa.table({
-                    "record": pa.array(["row"] * size, pa.string()),
-                    **{c: hits.column(c) for c in ENRICHED_FIELDS},
-                    "call_id": pa.nulls(size, pa.string()), "keys": pa.nulls(size, pa.int64()),
-                    "attempts": pa.nulls(size, pa.int32())})
-                call = pa.table({
-                    "record": ["call"], **{c: pa.nulls(1, f.type) for c, f in
-                                          zip(ENRICHED_FIELDS, rows.select(ENRICHED_FIELDS).schema)},
-                    "call_id": [f"{part}-{n}"], "keys": pa.array([len(request)], pa.int64()),
-                    "attempts": pa.array([attempts], pa.int32())})
+                yield from send(n, 0, pa.Table.from_batches([rb.slice(start, batch_size)]))
                 n += 1
-                yield from pa.concat_tables([rows, call]).to_batches()
+                yield from send_again(WAITING_CALLS)
+        yield from send_again(0)
 
     rows = source.where(service.sendable()).select(*SOURCE_FIELDS)
     return rows.mapInArrow(run, out_schema)

@@ -1,6 +1,7 @@
 # Names, numbers and files in these rows are made up for the tests.
 
 import sys
+import time
 import uuid
 
 import pytest
@@ -95,6 +96,16 @@ def test_retries_recover_and_record_attempts(spark):
         runs.lookup_with_retries(src, FlakyDict(), batch_size=25, max_attempts=2).collect()
 
 
+def test_a_task_goes_on_with_other_calls_while_failed_ones_wait(spark):
+    src = spark.range(0, 60, numPartitions=1).selectExpr(
+        "'CA' AS state", "'F' AS gender", "id AS year", "'Bo' AS name", "id AS number")
+    began = time.monotonic()
+    mixed = runs.lookup_with_retries(src, FlakyDict(fails=1), batch_size=2, max_attempts=2, pause=1).collect()
+    calls = [r for r in mixed if r.record == "call"]
+    assert len(calls) == 30 and all(r.attempts == 2 for r in calls)
+    assert time.monotonic() - began < len(calls) / 2
+
+
 def test_retries_log_calls_that_find_nothing(spark):
     src = _landed(spark).where("name = 'Bo' AND year = 1990")
     mixed = runs.lookup_with_retries(src, FlakyDict(fails=0), batch_size=7, max_attempts=1).collect()

@@ -61,20 +61,23 @@ def write_single_avro(df: DataFrame, folder: str, file_name: str = "out.avro",
                       record_name: str = "SourceWithRef") -> str:
     """Write all rows of ``df`` to the single file ``<folder>/<file_name>``.
 
-    The upstream plan runs at full parallelism; only the final encode happens
-    in one task (an exchange to one partition, not ``coalesce(1)``, which
-    would pull the whole upstream plan into that task).  The part file is
-    written to a staging folder and then renamed, so the named file appears
-    only once complete.  An empty result still gives a readable file.
+    All tasks write the rows as compressed columns first; one task then reads
+    those and encodes the file.  Columns take a fraction of the bytes that the
+    same rows take in a shuffle, above all if equal keys stand together, as
+    they do after a join.  The part file is written to a staging folder and
+    then renamed, so the named file appears only once complete.  An empty
+    result still gives a readable file.
     """
     spark = df.sparkSession
     target = f"{folder.rstrip('/')}/{file_name}"
     if workspace.exists(spark, target):
         raise FileExistsError(target)
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex[:8]}"
-    (df.repartition(1).write.format(AVRO_FORMAT)
-       .option("recordName", record_name).option("recordNamespace", "enrichkit")
-       .mode("errorifexists").save(staging))
+    with workspace.scratch_folder(spark, "encode") as columns:
+        df.write.option("compression", "zstd").parquet(columns)
+        (spark.read.schema(df.schema).parquet(columns).coalesce(1).write.format(AVRO_FORMAT)
+         .option("recordName", record_name).option("recordNamespace", "enrichkit")
+         .mode("errorifexists").save(staging))
     parts = workspace.list_files(spark, staging, ".avro")
     if len(parts) != 1:
         raise RuntimeError(f"expected one Avro part file in {staging}, found {len(parts)}")

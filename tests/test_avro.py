@@ -1,6 +1,7 @@
 # Names, numbers and files in these rows are made up for the tests.
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from enrichkit.sources import avro, tables
 
@@ -16,6 +17,22 @@ def test_single_file_round_trip(spark, scratch):
         avro.write_single_avro(df, scratch)
 
 
+def test_the_task_that_writes_a_single_file_gets_no_shuffled_rows(spark, scratch):
+    joined = spark.range(0, 2000, numPartitions=4).selectExpr("concat('Name', id % 50) AS name", "id AS number")
+    plans, write = [], DataFrameWriter.save
+
+    def save(writer, *args):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "save", save)
+        path = avro.write_single_avro(joined, scratch)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    back = spark.read.format(avro.AVRO_FORMAT).load(path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, joined.collect()))
+
+
 def test_sharded_output_reads_back_whole(spark, scratch):
     df = spark.range(0, 500, numPartitions=5).selectExpr(
         "'CA' AS state", "'F' AS gender", "1990L AS year", "cast(id AS string) AS name",

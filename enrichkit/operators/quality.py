@@ -96,7 +96,11 @@ def column_profile(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def exact_duplicates(df: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (nulls equal), with ``copies``."""
+    """Groups of rows equal in every column (nulls equal), with ``copies``.
+
+    Nearly all rows are distinct, so a task holds all of its own in memory;
+    rebalancing keeps that small however many rows a file packs together.
+    """
     cols = df.columns
-    return (df.groupBy(*cols).agg(F.count("*").alias("copies"))
+    return (df.hint("rebalance").groupBy(*cols).agg(F.count("*").alias("copies"))
             .where(F.col("copies") >= 2))

@@ -1,6 +1,6 @@
 """Physical plans: pushdown, one scan per table, Python only where needed."""
 
-from enrichkit.operators import batching, cells as C, joins, service
+from enrichkit.operators import batching, cells as C, joins, quality, service
 from enrichkit.sources import tables
 
 
@@ -39,3 +39,15 @@ def test_batches_sort_counted_values_never_rows(spark, sf001):
         for i in windows:  # below each window: its sort, its exchange, then an aggregation, not the scan
             below = [line for line in lines[i + 1:] if not any(n in line for n in ("Sort [", "Exchange", "Project ["))]
             assert "HashAggregate" in below[0] or "SortAggregate" in below[0]
+
+
+def _first_aggregation_input(df) -> str:
+    """What the aggregation next to the scan reads."""
+    lines = _plan(df).splitlines()
+    last = max(i for i, line in enumerate(lines) if "HashAggregate" in line or "SortAggregate" in line)
+    return lines[last + 1]
+
+
+def test_duplicate_rows_are_counted_in_tasks_of_bounded_size(spark, sf001):
+    plan = _first_aggregation_input(quality.exact_duplicates(tables.name_counts(spark, sf001)))
+    assert "REBALANCE_PARTITIONS" in plan

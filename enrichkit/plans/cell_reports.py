@@ -39,10 +39,14 @@ def cells_decode_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cells_profile_by_qualifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per family and qualifier: distinct cells, row keys, empty cells and value
-    lengths.  Repeated identical cell rows count once."""
+    lengths.  Repeated identical cell rows count once.
+
+    Nearly all cells are distinct, so a task holds all of its own in memory;
+    rebalancing keeps that small however many cells a file packs together."""
     distinct_cells = (_cells(spark, tables_dir)
+                      .select("family", "qualifier", "row_key", "ts", F.length("value").alias("len")).hint("rebalance")
                       .groupBy("family", "qualifier", "row_key", "ts")
-                      .agg(F.min(F.length("value")).alias("len")))
+                      .agg(F.min("len").alias("len")))
     return (distinct_cells.groupBy("family", "qualifier")
             .agg(F.count("*").alias("cells"),
                  F.count_distinct("row_key").alias("row_keys"),

@@ -1,6 +1,7 @@
 """Physical plans: pushdown, one scan per table, Python only where needed."""
 
 from enrichkit.operators import batching, cells as C, joins, quality, service
+from enrichkit.plans import cell_reports
 from enrichkit.sources import tables
 
 
@@ -51,3 +52,7 @@ def _first_aggregation_input(df) -> str:
 def test_duplicate_rows_are_counted_in_tasks_of_bounded_size(spark, sf001):
     plan = _first_aggregation_input(quality.exact_duplicates(tables.name_counts(spark, sf001)))
     assert "REBALANCE_PARTITIONS" in plan
+
+
+def test_cells_are_profiled_in_tasks_of_bounded_size(spark, sf001):
+    assert "REBALANCE_PARTITIONS" in _first_aggregation_input(cell_reports.cells_profile_by_qualifier(spark, sf001))

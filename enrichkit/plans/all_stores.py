@@ -45,7 +45,8 @@ def enrich_with_fallback(spark: SparkSession, tables_dir: str, output_dir: str |
     first = (reduce(DataFrame.unionByName, answers).groupBy(*joins.KEY)
              .agg(F.min(F.struct("place", "ref", "store")).alias("first")).select(*joins.KEY, "first.ref", "first.store"))
     rows = tables.name_counts(spark, tables_dir, landed=False).join(first, joins.KEY)
-    path = avro.write_single_avro(rows.select(*tables.SOURCE_FIELDS, F.col("ref").alias("refNumber"), "store"), folder)
+    path = avro.write_single_avro(rows.select(*tables.SOURCE_FIELDS, F.col("ref").alias("refNumber"), "store"), folder,
+                                  sort_by=tables.ENRICHED_ORDER)
     return avro.read_avro(spark, path, StructType([*tables.ENRICHED_SCHEMA]).add("store", StringType()), "SourceWithRef")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import avro, workspace
-from ..sources.tables import ENRICHED_SCHEMA
+from ..sources.tables import ENRICHED_ORDER, ENRICHED_SCHEMA
 
 
 def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
@@ -27,7 +27,7 @@ def publish_enriched(enriched: DataFrame, folder: str, file_name: str = "out.avr
     is a folder to which all tasks write.
     """
     if single_file:
-        path = avro.write_single_avro(enriched, folder, file_name)
+        path = avro.write_single_avro(enriched, folder, file_name, sort_by=ENRICHED_ORDER)
     else:
         path = avro.write_avro(enriched, f"{folder.rstrip('/')}/{file_name}")
     return avro.read_avro(enriched.sparkSession, path, ENRICHED_SCHEMA, "SourceWithRef")

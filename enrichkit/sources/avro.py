@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (BinaryType, BooleanType, DataType, DoubleType, IntegerType,
@@ -58,15 +59,15 @@ def read_avro(spark: SparkSession, path: str | list[str], schema: StructType,
 
 
 def write_single_avro(df: DataFrame, folder: str, file_name: str = "out.avro",
-                      record_name: str = "SourceWithRef") -> str:
+                      record_name: str = "SourceWithRef", sort_by: Sequence[str] = ()) -> str:
     """Write all rows of ``df`` to the single file ``<folder>/<file_name>``.
 
     All tasks write the rows as compressed columns first; one task then reads
     those and encodes the file.  Columns take a fraction of the bytes that the
-    same rows take in a shuffle, above all if equal keys stand together, as
-    they do after a join.  The part file is written to a staging folder and
-    then renamed, so the named file appears only once complete.  An empty
-    result still gives a readable file.
+    same rows take in a shuffle, above all if equal values stand together: each
+    task sorts its rows by ``sort_by``.  The part file is written to a staging
+    folder and then renamed, so the named file appears only once complete.  An
+    empty result still gives a readable file.
     """
     spark = df.sparkSession
     target = f"{folder.rstrip('/')}/{file_name}"
@@ -74,7 +75,8 @@ def write_single_avro(df: DataFrame, folder: str, file_name: str = "out.avro",
         raise FileExistsError(target)
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex[:8]}"
     with workspace.scratch_folder(spark, "encode") as columns:
-        df.write.option("compression", "zstd").parquet(columns)
+        rows = df.sortWithinPartitions(*sort_by) if sort_by else df
+        rows.write.option("compression", "zstd").parquet(columns)
         (spark.read.schema(df.schema).parquet(columns).coalesce(1).write.format(AVRO_FORMAT)
          .option("recordName", record_name).option("recordNamespace", "enrichkit")
          .mode("errorifexists").save(staging))

@@ -54,6 +54,8 @@ ENRICHED_SCHEMA = schema(
 
 SOURCE_FIELDS = [f.name for f in SOURCE_SCHEMA.fields]
 ENRICHED_FIELDS = [f.name for f in ENRICHED_SCHEMA.fields]
+#: In this order, neighbouring enriched rows have most in common.
+ENRICHED_ORDER = ["name", "year", "gender", "state", "number"]
 
 
 class MissingFieldError(ValueError):

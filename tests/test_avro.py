@@ -33,6 +33,13 @@ def test_the_task_that_writes_a_single_file_gets_no_shuffled_rows(spark, scratch
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, joined.collect()))
 
 
+def test_equal_values_stand_together_in_a_single_file(spark, scratch):
+    rows = spark.range(0, 400, numPartitions=1).selectExpr("concat('Name', id % 7) AS name", "id % 5 AS year", "id AS number")
+    path = avro.write_single_avro(rows, scratch, sort_by=("name", "year"))
+    names = [tuple(r) for r in spark.read.format(avro.AVRO_FORMAT).load(path).select("name", "year").collect()]
+    assert len(names) == 400 and names == sorted(names)
+
+
 def test_sharded_output_reads_back_whole(spark, scratch):
     df = spark.range(0, 500, numPartitions=5).selectExpr(
         "'CA' AS state", "'F' AS gender", "1990L AS year", "cast(id AS string) AS name",

@@ -21,6 +21,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
@@ -130,13 +131,16 @@ def map_batches(df: DataFrame, fn: Callable[[pa.Table, Any], pa.Table | None],
 
 def _lookup_chunk(value: str) -> Callable[[pa.Table, Any], pa.Table]:
     def call(chunk: pa.Table, client: Any) -> pa.Table:
-        names = chunk.column("name").to_pylist()
-        years = chunk.column("year").to_pylist()
-        request = [(n, int(y)) for n, y in zip(names, years)]
+        names, years = (chunk.column(c).combine_chunks().dictionary_encode() for c in ("name", "year"))
+        width = len(years.dictionary)
+        codes, row = np.unique(names.indices.to_numpy().astype("int64") * width + years.indices.to_numpy(),
+                               return_inverse=True)
+        request = list(zip(names.dictionary.take(pa.array(codes // width)).to_pylist(),
+                           years.dictionary.take(pa.array(codes % width)).to_pylist()))
         answers = list(client.lookup(request))
         if len(answers) != len(request):
             raise ValueError(f"service answered {len(answers)} values for {len(request)} keys")
-        col = pa.array(answers, type=pa.int64())
+        col = pa.array(answers, type=pa.int64()).take(pa.array(row))
         out = chunk.append_column(value, col)
         return out.filter(pc.is_valid(col))
     return call
@@ -146,6 +150,7 @@ def lookup_join_service(source: DataFrame, client_factory: Callable[[], Any],
                         batch_size: int = 1000, value: str = "refNumber") -> DataFrame:
     """Enrich rows by asking the service, at most ``batch_size`` keys a call.
 
+    Each call is for ``batch_size`` rows and asks for each of their keys once.
     Rows that cannot be sent (null name or year, year outside 32 bits) never
     match; rows answered ``None`` are dropped; every other row keeps its five
     fields and gains ``value``.

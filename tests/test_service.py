@@ -46,6 +46,23 @@ def test_service_join_sends_only_sendable_rows_and_drops_misses(spark):
     assert sorted((r.state, r.number, r.refNumber) for r in got.collect()) == [("CA", 10, 7), ("CA", 20, 7)]
 
 
+class OnceService(DictService):
+    """Refuses calls that name a key more than once."""
+
+    def lookup(self, keys):
+        if len(set(keys)) < len(keys):
+            raise AssertionError("a call repeats a key")
+        return super().lookup(keys)
+
+
+def test_a_call_asks_for_each_key_once(spark):
+    rows = [("CA", "F", 1990 + i % 2, "AlexBo"[i % 3:], i) for i in range(60)]
+    src = spark.createDataFrame(rows, SOURCE).coalesce(1)
+    answers = {("AlexBo", 1990): 7, ("lexBo", 1991): 8, ("exBo", 1991): 9}
+    got = service.lookup_join_service(src, OnceService(answers), batch_size=25).collect()
+    assert sorted(map(tuple, got)) == sorted((*r, answers[r[3], r[2]]) for r in rows if (r[3], r[2]) in answers)
+
+
 @pytest.mark.parametrize("kind", ["wrong_length", "fail"])
 def test_service_errors_fail_the_job(spark, kind):
     src = spark.createDataFrame(ROWS, SOURCE)

@@ -120,6 +120,12 @@ def local_path(path: str) -> str:
     return path
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether Python file APIs can reach ``path`` (see :func:`local_path`)."""
+    fs, _ = _hadoop(spark, path)
+    return fs.getUri().getScheme() == "file"
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """Sub-folders directly inside ``folder``."""
     fs, p = _hadoop(spark, folder)

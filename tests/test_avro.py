@@ -40,6 +40,25 @@ def test_equal_values_stand_together_in_a_single_file(spark, scratch):
     assert len(names) == 400 and names == sorted(names)
 
 
+@pytest.mark.parametrize("local, writers", [(True, 5), (False, 1)])
+def test_all_tasks_encode_a_single_file_in_a_local_folder(spark, scratch, monkeypatch, local, writers):
+    rows = spark.range(0, 3000, numPartitions=5).selectExpr("concat('Name', id) AS name", "id AS number").where("number > 700")
+    tasks, write = [], DataFrameWriter.save
+
+    def save(writer, *args):
+        tasks.append(writer._df.rdd.getNumPartitions())
+        return write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    monkeypatch.setattr(avro.workspace, "is_local", lambda *_: local)
+    monkeypatch.setattr(avro, "COPY_BYTES", 23)  # so that the marks between blocks lie across pieces
+    path = avro.write_single_avro(rows, scratch, sort_by=["number"])
+    assert tasks == [writers]
+    back = spark.read.format(avro.AVRO_FORMAT).load(path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    assert avro.workspace.list_folders(spark, scratch) == []
+
+
 def test_sharded_output_reads_back_whole(spark, scratch):
     df = spark.range(0, 500, numPartitions=5).selectExpr(
         "'CA' AS state", "'F' AS gender", "1990L AS year", "cast(id AS string) AS name",

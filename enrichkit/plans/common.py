@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import avro, workspace
@@ -20,14 +22,15 @@ def publish_table(df: DataFrame, folder: str, name: str = "result") -> DataFrame
 
 
 def publish_enriched(enriched: DataFrame, folder: str, file_name: str = "out.avro",
-                     single_file: bool = True) -> DataFrame:
+                     single_file: bool = True, sort_by: Sequence[str] = tuple(ENRICHED_ORDER)) -> DataFrame:
     """Write enriched rows as Avro and return them read back.
 
-    One task writes a single file.  With ``single_file=False``, ``file_name``
-    is a folder to which all tasks write.
+    In a single file, each task's rows are sorted by ``sort_by``, which makes
+    it smaller; rows that come in order by key need no other order.  With
+    ``single_file=False``, ``file_name`` is a folder to which all tasks write.
     """
     if single_file:
-        path = avro.write_single_avro(enriched, folder, file_name, sort_by=ENRICHED_ORDER)
+        path = avro.write_single_avro(enriched, folder, file_name, sort_by=sort_by)
     else:
         path = avro.write_avro(enriched, f"{folder.rstrip('/')}/{file_name}")
     return avro.read_avro(enriched.sparkSession, path, ENRICHED_SCHEMA, "SourceWithRef")

@@ -177,7 +177,7 @@ def enrich_service(spark: SparkSession, tables_dir: str, output_dir: str | None
     source = source_rows(spark, tables_dir, input_file)
     source.where(year_out_of_range("year")).write.parquet(f"{folder}/year_out_of_range")
     enriched = service.lookup_join_service(service.by_key(source), client_factory, batch_size)
-    return publish_enriched(enriched, folder, single_file=single_file)
+    return publish_enriched(enriched, folder, single_file=single_file, sort_by=())
 
 
 def enrich_with_counters(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

@@ -12,9 +12,11 @@ import math
 import re
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +65,27 @@ def holds(conditions: tuple[tuple[str, bool, float], ...], prefix: str = "") ->
     return out
 
 
+def rule_marks(rules: list[tuple[tuple[str, bool, float], ...]]) -> Column:
+    """An array with 1 for each of ``rules`` that holds and else 0, over the columns ``FEATURES``.
+
+    There are hundreds of rules.  As one column of arrays they cost the driver
+    far less to plan than as columns of their own.
+    """
+    ship_package()
+
+    @F.arrow_udf("array<double>")
+    def marks(*columns: pa.Array) -> pa.Array:
+        values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(FEATURES, columns)}
+        out = np.ones((len(columns[0]), len(rules)), bool)
+        for i, conditions in enumerate(rules):
+            for feature, above, threshold in conditions:
+                out[:, i] &= values[feature] > threshold if above else values[feature] <= threshold
+        ends = np.arange(len(out) + 1, dtype=np.int32) * len(rules)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(out.ravel().astype(float)))
+
+    return marks(*FEATURES)
+
+
 def with_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` with the ``FEATURES`` of its texts in the struct ``_stats``; shares of nothing are 0."""
     ship_package()
@@ -116,10 +139,9 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Rules:
     if not conditions:
         share = rows.agg(F.avg("label")).first()[0]
         return Rules((), (), math.log(share / (1 - share)))
-    names = [f"rule_{i}" for i in range(len(conditions))]
-    marked = rows.select("label", *[holds(c).cast("double").alias(n) for c, n in zip(conditions, names)])
+    marked = rows.select("label", array_to_vector(rule_marks(conditions)).alias("features"))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=60)
-    model = lasso.fit(VectorAssembler(inputCols=names, outputCol="features").transform(marked))
+    model = lasso.fit(marked)
     chosen = [(c, float(w)) for c, w in zip(conditions, model.coefficients.toArray()) if w]
     return Rules(tuple(c for c, _ in chosen), tuple(w for _, w in chosen), float(model.intercept))
 
